@@ -7,6 +7,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -45,8 +46,10 @@ def _norm(value):
         if value.tzinfo is not None:
             value = value.tz_convert("UTC").tz_localize(None)
         return value.to_pydatetime()
-    if hasattr(value, "tolist"):
+    if isinstance(value, np.ndarray):
         return [_norm(v) for v in value.tolist()]
+    if isinstance(value, np.generic):
+        return _norm(value.item())
     if isinstance(value, list):
         return [_norm(v) for v in value]
     if pd.isna(value) if not isinstance(value, (list, tuple)) else False:
@@ -64,7 +67,12 @@ def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((v is None, str(v)) for v in row)
+    def text(v):
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return repr(float(v))
+        return str(v)
+
+    return tuple((v is None, text(v)) for v in row)
 
 
 def _close(a, b, rel=1e-9, abs_tol=1e-6):

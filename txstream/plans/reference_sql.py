@@ -13,7 +13,7 @@ import re
 from pathlib import Path
 
 _SQL_DIR = Path(__file__).parent / "sql"
-_USES_DECODED = re.compile(r"\b(accepted|classified)\b")
+_USES_DECODED = re.compile(r"\b(accepted|classified|latest|merged_transactions)\b")
 
 
 def available() -> list[str]:
@@ -25,6 +25,9 @@ def reference_sql(name: str) -> str:
     body = (_SQL_DIR / f"{name}.sql").read_text()
     if _USES_DECODED.search(body):
         prefix = (_SQL_DIR / "decoded_messages.sql").read_text()
-        lines = [ln for ln in prefix.splitlines() if not ln.startswith("--")]
-        return "WITH " + "\n".join(lines) + "\n" + body
+        lines = "\n".join(ln for ln in prefix.splitlines() if not ln.startswith("--"))
+        stripped = body.lstrip()
+        if stripped[:5].upper() == "WITH ":
+            return "WITH " + lines + ",\n" + stripped[5:]
+        return "WITH " + lines + "\n" + body
     return body

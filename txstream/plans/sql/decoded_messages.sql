@@ -1,6 +1,7 @@
 -- Decoded sales-topic messages, written for DuckDB as an independent statement of
 -- the decoding rules. Defines the views `classified` (every message of the sales
--- topic with typed fields, `skipped` and `reject_reason`) and `accepted`.
+-- topic with typed fields, `skipped` and `reject_reason`), `accepted`, `latest` (the last
+-- accepted version of each id) and `merged_transactions` (stored rows merged with `latest`).
 bodies AS (
     SELECT topic_name, topic_partition, msg_offset, msg_time, msg_key, msg_value,
            CASE WHEN msg_value IS NOT NULL THEN try(decode(msg_value)) END AS body
@@ -79,3 +80,22 @@ classified AS (
 accepted AS (
     SELECT * FROM classified WHERE NOT skipped AND reject_reason IS NULL
 )
+,
+latest AS (
+    SELECT transaction_id, customer_id, transaction_date, product_id, product_name, product_category,
+           product_price, product_quantity, product_brand, currency, payment_method, total_amount
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY transaction_id
+                                     ORDER BY msg_offset DESC, topic_partition DESC) AS rn
+        FROM accepted
+    ) WHERE rn = 1
+),
+merged_transactions AS (
+    SELECT * FROM latest
+    UNION ALL
+    SELECT transaction_id, customer_id, CAST(transaction_date AS TIMESTAMP), product_id, product_name,
+           product_category, product_price, product_quantity, product_brand, currency, payment_method,
+           total_amount
+    FROM stored_transactions
+    WHERE transaction_id NOT IN (SELECT transaction_id FROM latest)
+)

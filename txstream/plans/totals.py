@@ -61,3 +61,20 @@ def latest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_per_category_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales per day and category, each transaction once in its latest version."""
     return totals.sales_per_category(latest.latest_transactions(accepted(spark, tables_dir)))
+
+
+def day_totals_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored day totals against totals recomputed from the topic."""
+    from txstream.operators.quality import day_totals_reconciliation as reconcile
+    from txstream.sources.tables import read_table
+
+    recomputed = totals.sales_per_day(accepted(spark, tables_dir))
+    return reconcile(read_table(spark, tables_dir, "prior_sales_per_day"), recomputed)
+
+
+def double_count_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how much repeated ids inflate the totals."""
+    from txstream.operators.quality import double_count_by_day as compare
+
+    rows = accepted(spark, tables_dir)
+    return compare(totals.sales_per_day(rows), totals.sales_per_day(latest.latest_transactions(rows)))

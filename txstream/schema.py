@@ -104,3 +104,8 @@ SINK_TABLES = {
 }
 
 DOCUMENT_COLUMNS = ["doc_id", "source_json"]
+
+# The document index: one JSON document per transaction id.
+INDEX_SCHEMA = StructType(
+    [StructField("doc_id", StringType(), False), StructField("source_json", StringType(), True)]
+)
