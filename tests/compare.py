@@ -83,15 +83,30 @@ def _close(a, b, rel=1e-9, abs_tol=1e-6):
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
         except (TypeError, ValueError):
             return False
-    if isinstance(a, list) and isinstance(b, list):
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     return a == b
 
 
-def assert_same_rows(spark_df, ref: pd.DataFrame, key: list[str]):
+def _parsed(text):
+    import json
+
+    if text is None:
+        return None
+    doc = json.loads(text)
+    if isinstance(doc, dict):
+        return sorted((k, float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else v)
+                      for k, v in doc.items())
+    return doc
+
+
+def assert_same_rows(spark_df, ref: pd.DataFrame, key: list[str], json_columns: tuple = ()):
     columns = list(spark_df.columns)
     assert columns == list(ref.columns), (columns, list(ref.columns))
     got = spark_df.toPandas()
+    for c in json_columns:
+        got[c] = got[c].map(_parsed)
+        ref = ref.assign(**{c: ref[c].map(_parsed)})
     got_rows = rows_of(got, columns)
     ref_rows = rows_of(ref, columns)
     assert len(got_rows) == len(ref_rows), (len(got_rows), len(ref_rows))

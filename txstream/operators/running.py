@@ -114,3 +114,29 @@ def running_month(accepted: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH) -
     )
     out = running_sum(staged, ["month"], "total_amount", "total_sales", {"year": F.col("_year")}, slice_width)
     return out.select("topic_partition", "msg_offset", "year", "month", "total_sales")
+
+
+def prefix_max_before(
+    rows: DataFrame, value: str, out: str, initial=None, slice_width: int = DEFAULT_SLICE_WIDTH
+) -> DataFrame:
+    """Add ``out``: the largest ``value`` among rows strictly before this one in arrival order.
+
+    ``initial`` is the largest value seen before these rows (a column expression
+    or None). Arrival order is cut into offset slices; each slice is windowed
+    on its own and the maxima of earlier slices are carried in from a small
+    per-slice aggregate, so no task holds more than one slice.
+    """
+    staged = rows.withColumn("_slice", F.floor(F.col("msg_offset").cast("long") / F.lit(slice_width)))
+    local_window = (
+        Window.partitionBy("_slice").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    staged = staged.withColumn("_local", F.max(value).over(local_window))
+    per_slice = staged.groupBy("_slice").agg(F.max(value).alias("_slice_max"))
+    # One row per slice: a window without partitioning stays small.
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_slice.select("_slice", F.max("_slice_max").over(earlier).alias("_carry"))
+    joined = staged.join(carry, "_slice", "inner")
+    parts = [F.col("_carry"), F.col("_local")]
+    if initial is not None:
+        parts.append(initial)
+    return joined.withColumn(out, F.greatest(*parts)).drop("_slice", "_local", "_carry")

@@ -13,16 +13,27 @@ import re
 from pathlib import Path
 
 _SQL_DIR = Path(__file__).parent / "sql"
+
+# Streaming jobs whose final table equals a batch job's result.
+SAME_AS = {
+    "stream_transactions_upsert": "transactions_upsert",
+    "stream_sales_per_category": "category_upsert",
+    "stream_sales_per_month": "month_upsert",
+    "stream_sales_per_day": "day_additive_upsert",
+    "restart_from_checkpoint": "day_additive_upsert",
+    "stream_decode_quarantine": "decode_rejects",
+}
 _USES_DECODED = re.compile(r"\b(accepted|classified|latest|merged_transactions)\b")
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _SQL_DIR.glob("*.sql") if p.stem != "decoded_messages")
+    own = {p.stem for p in _SQL_DIR.glob("*.sql") if p.stem != "decoded_messages"}
+    return sorted(own | set(SAME_AS))
 
 
 def reference_sql(name: str) -> str:
     """The DuckDB query stating the result of job ``name``."""
-    body = (_SQL_DIR / f"{name}.sql").read_text()
+    body = (_SQL_DIR / f"{SAME_AS.get(name, name)}.sql").read_text()
     if _USES_DECODED.search(body):
         prefix = (_SQL_DIR / "decoded_messages.sql").read_text()
         lines = "\n".join(ln for ln in prefix.splitlines() if not ln.startswith("--"))

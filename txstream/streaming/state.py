@@ -1,0 +1,69 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Each function receives all rows of one key in a micro-batch (in no particular
+order), sorts them by arrival (offset, then partition), and folds them into the
+key's state. A micro-batch's rows for one key are held in one task, so the
+micro-batch size bounds the memory a hot key needs.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+from pyspark import cloudpickle
+
+from txstream.schema import DECODED_COLUMNS
+
+# Executors run these functions without this package installed: ship them by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+RUNNING_OUTPUT = (
+    "topic_partition int, msg_offset long, kind string, key string, "
+    "total double, first_date date, first_year int"
+)
+RUNNING_STATE = "total double, first_date date, first_year int"
+
+
+def running_totals(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Fold one key's rows into its running total, emitting the total after each row."""
+    pdf = pd.concat(list(frames), ignore_index=True)
+    if pdf.empty:
+        return
+    pdf = pdf.sort_values(["msg_offset", "topic_partition"], kind="stable").reset_index(drop=True)
+    if state.exists:
+        total, first_date, first_year = state.get
+    else:
+        total, first_date, first_year = 0.0, pdf["first_date"].iloc[0], pdf["first_year"].iloc[0]
+    # A sequential fold from the stored total, as the keyed reduce adds one record at a time.
+    running = np.cumsum(np.concatenate([[float(total)], pdf["amount"].to_numpy(dtype="float64")]))[1:]
+    first_year = None if first_year is None or pd.isna(first_year) else int(first_year)
+    first_date = None if first_date is None or pd.isna(first_date) else first_date
+    state.update((float(running[-1]), first_date, first_year))
+    yield pd.DataFrame(
+        {
+            "topic_partition": pdf["topic_partition"].astype("int32"),
+            "msg_offset": pdf["msg_offset"].astype("int64"),
+            "kind": key[0],
+            "key": key[1],
+            "total": running,
+            "first_date": [first_date] * len(pdf),
+            "first_year": pd.array([first_year] * len(pdf), dtype="Int32"),
+        }
+    )
+
+
+SEEN_STATE = "seen boolean"
+
+
+def first_delivery(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit the first delivery of a message body ever seen; drop every later copy."""
+    pdf = pd.concat(list(frames), ignore_index=True)
+    if pdf.empty or state.exists:
+        return
+    first = pdf.sort_values(["msg_offset", "topic_partition"], kind="stable").head(1)
+    state.update((True,))
+    yield first[DECODED_COLUMNS]
