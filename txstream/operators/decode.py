@@ -68,11 +68,20 @@ def classify_messages(messages: DataFrame, topic: str | None = SALES_TOPIC) -> D
         ),
         body.alias("_body"),
     )
+    # The body is parsed once per message, inside a generator: the optimizer
+    # cannot push the accept/reject filters below a generator, so they read the
+    # parsed fields instead of copying (and re-running) the JSON parse.
     parsed = staged.select(
         *MESSAGE_COLUMNS,
-        (F.col("_valid") & F.col("_body").rlike(_NULL_BODY)).alias("skipped"),
-        F.when(F.col("_valid"), F.json_object_keys("_body")).alias("_keys"),
-        F.when(F.col("_valid"), F.from_json("_body", _RAW_SCHEMA)).alias("_raw"),
+        F.inline(
+            F.array(
+                F.struct(
+                    (F.col("_valid") & F.col("_body").rlike(_NULL_BODY)).alias("skipped"),
+                    F.when(F.col("_valid"), F.json_object_keys("_body")).alias("_keys"),
+                    F.when(F.col("_valid"), F.from_json("_body", _RAW_SCHEMA)).alias("_raw"),
+                )
+            )
+        ),
     )
 
     typed = {}
