@@ -14,7 +14,7 @@ from pathlib import Path
 
 _SQL_DIR = Path(__file__).parent / "sql"
 
-# Streaming jobs whose final table equals a batch job's result.
+# Jobs whose result equals another job's result.
 SAME_AS = {
     "stream_transactions_upsert": "transactions_upsert",
     "stream_sales_per_category": "category_upsert",
@@ -22,6 +22,7 @@ SAME_AS = {
     "stream_sales_per_day": "day_additive_upsert",
     "restart_from_checkpoint": "day_additive_upsert",
     "stream_decode_quarantine": "decode_rejects",
+    "late_records_by_day": "stream_late_records",
 }
 _USES_DECODED = re.compile(r"\b(accepted|classified|latest|merged_transactions)\b")
 

@@ -81,3 +81,24 @@ def weekday_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quantity_distribution_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions per category and quantity."""
     return reports.quantity_distribution_by_category(merged_transactions(spark, tables_dir))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers grouped by recency, frequency and spend with k-means."""
+    from txstream.operators.models import customer_segments as segments
+
+    return segments(merged_transactions(spark, tables_dir))
+
+
+def daily_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's daily sales for the next 14 days, with a 95% band."""
+    from txstream.operators.models import daily_sales_forecast as forecast
+
+    return forecast(merged_transactions(spark, tables_dir))
+
+
+def daily_sales_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category days whose sales depart from the recent normal."""
+    from txstream.operators.models import daily_sales_anomalies as anomalies
+
+    return anomalies(merged_transactions(spark, tables_dir))
