@@ -132,3 +132,24 @@ def test_prefix_max_matches_a_sequential_scan(spark, width):
         expected[r["msg_offset"]] = best
         best = r["transaction_date"] if best is None else max(best, r["transaction_date"])
     assert {r["msg_offset"]: r["before"] for r in flagged} == expected
+
+
+def test_change_log_replay_and_compaction_keep_the_table(spark):
+    from txstream.operators.latest import latest_by_key
+    from txstream.sources.change_log import ChangeLogTable
+
+    rows = _stream(spark, 50, seed=21)
+    expected = _sorted(upsert_transactions(_stored(spark), rows))
+    table = ChangeLogTable(spark, new_run_dir(spark, "test-changes")).create_if_absent(
+        KEYED_TRANSACTION_SCHEMA, ["transaction_id"], _stored(spark)
+    )
+    columns = [*KEYED_TRANSACTION_SCHEMA.names, "msg_offset", "topic_partition"]
+    for b, (lo, hi) in enumerate([(0, 20), (20, 35), (35, 1000)]):
+        part = rows.filter((F.col("msg_offset") >= lo) & (F.col("msg_offset") < hi))
+        table.write_batch(latest_by_key(part, "transaction_id", columns), b)
+        if b == 1:
+            table.write_batch(latest_by_key(part, "transaction_id", columns), b)  # a replay
+    assert _sorted(table.read()) == expected
+    table.compact()
+    assert _sorted(table.read()) == expected
+    assert table.base.state()["folded_through"] == 2

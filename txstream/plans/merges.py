@@ -34,9 +34,7 @@ def open_sink_table(spark: SparkSession, root: str, name: str, tables_dir: str |
     fresh = table.latest_commit() is None
     table.create_if_absent(schema, key)
     if fresh and tables_dir is not None:
-        seed = read_table(spark, tables_dir, SEED_TABLES[name])
-        seed = seed.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).dropDuplicates(key)
-        table.commit(seed, writer="seed", batch_id=SEED_TABLES[name])
+        table.commit(_stored(spark, tables_dir, name), writer="seed", batch_id=SEED_TABLES[name])
     return table
 
 
@@ -67,29 +65,46 @@ def create_sink_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def _stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The stored table that a sink table starts from, typed as the sink table."""
+    schema, key = SINK_TABLES[name]
+    seed = read_table(spark, tables_dir, SEED_TABLES[name])
+    return seed.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).dropDuplicates(key)
+
+
+def _new_table(spark: SparkSession, name: str) -> KeyedTable:
+    schema, key = SINK_TABLES[name]
+    return KeyedTable(spark, new_run_dir(spark, name)).create_if_absent(schema, key)
+
+
 def transactions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the topic's accepted rows into the transactions table, latest version winning."""
+    """Merge the topic's accepted rows into the stored transactions, latest version winning.
+
+    The merged table is written as a new table version; the stored table is
+    only read.
+    """
     start(spark)
-    table = open_sink_table(spark, f"{new_run_dir(spark, 'transactions')}", "transactions", tables_dir)
-    table.commit(latest.upsert_transactions(table.read(), accepted(spark, tables_dir)), "upsert", 0)
+    table = _new_table(spark, "transactions")
+    merged = latest.upsert_transactions(_stored(spark, tables_dir, "transactions"), accepted(spark, tables_dir))
+    table.commit(merged, "upsert", 0)
     return table.read()
 
 
 def category_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace stored per-day-and-category totals with freshly computed ones."""
     start(spark)
-    table = open_sink_table(spark, new_run_dir(spark, "category"), "sales_per_category", tables_dir)
+    table = _new_table(spark, "sales_per_category")
     delta = totals.sales_per_category(accepted(spark, tables_dir))
-    table.commit(merge.replace_by_key(table.read(), delta, table.key), "upsert", 0)
+    table.commit(merge.replace_by_key(_stored(spark, tables_dir, "sales_per_category"), delta, table.key), "upsert", 0)
     return table.read()
 
 
 def month_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace stored per-month totals with freshly computed ones."""
     start(spark)
-    table = open_sink_table(spark, new_run_dir(spark, "month"), "sales_per_month", tables_dir)
+    table = _new_table(spark, "sales_per_month")
     delta = totals.sales_per_month(accepted(spark, tables_dir))
-    table.commit(merge.replace_by_key(table.read(), delta, table.key), "upsert", 0)
+    table.commit(merge.replace_by_key(_stored(spark, tables_dir, "sales_per_month"), delta, table.key), "upsert", 0)
     return table.read()
 
 
@@ -104,7 +119,8 @@ def apply_day_batch(table: KeyedTable, delta_rows: DataFrame, writer: str, batch
 def day_additive_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add freshly computed daily totals to the stored ones, once even when replayed."""
     start(spark)
-    table = open_sink_table(spark, new_run_dir(spark, "day"), "sales_per_day", tables_dir)
+    table = _new_table(spark, "sales_per_day")
+    table.commit(_stored(spark, tables_dir, "sales_per_day"), "seed", "prior_sales_per_day")
     rows = accepted(spark, tables_dir)
     apply_day_batch(table, rows, "topic", 0)
     apply_day_batch(table, rows, "topic", 0)  # a replayed batch adds nothing

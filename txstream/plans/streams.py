@@ -17,7 +17,8 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StructField, Struc
 
 from txstream.plans.common import start
 from txstream.plans.merges import open_sink_table
-from txstream.schema import DECODED_COLUMNS, INDEX_SCHEMA, REJECT_COLUMNS
+from txstream.schema import DECODED_COLUMNS, INDEX_SCHEMA, REJECT_COLUMNS, SINK_TABLES
+from txstream.sources.change_log import ChangeLogTable
 from txstream.session import new_run_dir
 from txstream.sources.keyed_table import KeyedTable
 from txstream.sources.tables import read_messages, read_table
@@ -73,11 +74,20 @@ def read_batches(spark: SparkSession, root: str, columns: list[str], schema: Str
 def stream_transactions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic into the transactions table, latest version of each id winning."""
     root, messages = replay(spark, tables_dir, "stream-transactions")
-    table = open_sink_table(spark, f"{root}/transactions", "transactions", tables_dir)
+    table = transactions_table(spark, f"{root}/transactions", tables_dir)
     run(jobs.transactions_upsert(messages, table, f"{root}/quarantine", f"{root}/checkpoint", AVAILABLE_NOW))
+    table.compact()
     return table.read()
 
 
+def transactions_table(spark: SparkSession, root: str, tables_dir: str) -> ChangeLogTable:
+    """The streamed transactions table, created from the stored transactions if absent."""
+    schema, key = SINK_TABLES["transactions"]
+    seed = read_table(spark, tables_dir, "stored_transactions")
+    seed = seed.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).dropDuplicates(key)
+    return ChangeLogTable(spark, root).create_if_absent(schema, key, seed)
+
+
 def stream_sales_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic into the per-day-and-category totals, replacing stored totals."""
     root, messages = replay(spark, tables_dir, "stream-category")
@@ -206,7 +216,7 @@ def sales_fanout_job(spark: SparkSession, tables_dir: str, echo_rows: int = 5) -
     each target's name, committed version and row count.
     """
     root, messages = replay(spark, tables_dir, "fanout")
-    transactions = open_sink_table(spark, f"{root}/transactions", "transactions", tables_dir)
+    transactions = transactions_table(spark, f"{root}/transactions", tables_dir)
     category = open_sink_table(spark, f"{root}/sales_per_category", "sales_per_category", tables_dir)
     day = open_sink_table(spark, f"{root}/sales_per_day", "sales_per_day", tables_dir)
     month = open_sink_table(spark, f"{root}/sales_per_month", "sales_per_month", tables_dir)
@@ -231,7 +241,7 @@ def sales_fanout_job(spark: SparkSession, tables_dir: str, echo_rows: int = 5) -
     }
     out = None
     for name, table in targets.items():
-        version = table.latest_commit().version
+        version = (table.base if isinstance(table, ChangeLogTable) else table).latest_commit().version
         part = table.read().agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("target"), F.lit(version).cast("long").alias("version"), "rows"
         )

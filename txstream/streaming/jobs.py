@@ -20,7 +20,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from txstream.functions.time import utc_date
 from txstream.operators import documents, latest, merge, running, totals
 from txstream.operators.decode import accepted_rows, classify_messages, rejected_rows
-from txstream.schema import DECODED_COLUMNS
+from txstream.schema import DECODED_COLUMNS, KEYED_TX_COLUMNS
+from txstream.sources.change_log import ChangeLogTable
 from txstream.sources.keyed_table import KeyedTable
 from txstream.streaming import state as state_fns
 
@@ -48,30 +49,31 @@ def _start(frame: DataFrame, batch_fn, checkpoint: str, trigger: dict, output_mo
     return writer.foreachBatch(batch_fn).trigger(**trigger).start()
 
 
-def merge_latest_transactions(table: KeyedTable, rows: DataFrame, writer: str, batch_id) -> bool:
-    """Upsert one batch of accepted rows into the transactions table, once per batch id."""
-    if table.applied(writer, batch_id):
-        return False
-    return with_retries(
-        lambda: table.commit(latest.upsert_transactions(table.read(), rows), writer, batch_id)
-    )
+def record_latest_transactions(table: ChangeLogTable, rows: DataFrame, batch_id) -> None:
+    """Record the latest version per id of one batch in the change log; a replay rewrites the same rows."""
+    newest = latest.latest_by_key(rows, "transaction_id", [*KEYED_TX_COLUMNS, "msg_offset", "topic_partition"])
+    with_retries(lambda: table.write_batch(newest, batch_id))
 
 
 def transactions_upsert(
     messages: DataFrame,
-    table: KeyedTable,
+    table: ChangeLogTable,
     quarantine_root: str,
     checkpoint: str,
     trigger: dict,
-    writer: str = "transactions",
 ) -> StreamingQuery:
-    """Decode the stream; upsert accepted rows by id; quarantine rejected messages."""
+    """Decode the stream; upsert accepted rows by id; quarantine rejected messages.
+
+    Each batch writes only its own rows (the latest version per id in the
+    batch) to the table's change log, so a batch costs the size of the batch,
+    not of the table.
+    """
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df.persist()
         try:
             rejected_rows(df).write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
-            merge_latest_transactions(table, accepted_rows(df), writer, batch_id)
+            record_latest_transactions(table, accepted_rows(df), batch_id)
         finally:
             df.unpersist()
 
@@ -297,7 +299,7 @@ def console_echo(messages: DataFrame, checkpoint: str, trigger: dict, rows: int
 
 def fanout_stateless(
     messages: DataFrame,
-    transactions: KeyedTable,
+    transactions: ChangeLogTable,
     day: KeyedTable,
     index: KeyedTable,
     quarantine_root: str,
@@ -311,7 +313,7 @@ def fanout_stateless(
         try:
             rejected_rows(df).write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
             rows = accepted_rows(df)
-            merge_latest_transactions(transactions, rows, "transactions", batch_id)
+            record_latest_transactions(transactions, rows, batch_id)
             if not day.applied("sales_per_day", batch_id):
                 delta = totals.sales_per_day(rows)
                 with_retries(
