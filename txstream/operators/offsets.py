@@ -37,25 +37,20 @@ def next_commits(read: DataFrame, group_id: str) -> DataFrame:
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per group and partition of the log: commit, log end and unread messages."""
-    partitions = messages.groupBy(*_POSITION).agg(
-        (F.max("msg_offset") + 1).alias("log_end_offset"), F.count(F.lit(1)).alias("_messages")
-    )
+    """Per group and partition of the log: commit, log end and unread messages.
+
+    One pass over the log: every message is paired with each group (the group
+    list is one small array, evaluated once as a scalar subquery), matched to
+    that group's commit, and counted per (group, partition) with partial
+    aggregation before the shuffle.
+    """
     commits = latest_commits(commits)
-    # Every group is reported for every partition of the log. The group list is
-    # one small array, evaluated once as a scalar subquery.
     group_ids = commits.select(F.array_sort(F.collect_set("group_id"))).scalar()
-    grid = partitions.withColumn("group_id", F.explode(group_ids))
-    reported = grid.join(commits, ["group_id", *_POSITION], "left")
-    unread = (
-        messages.select(*_POSITION, "msg_offset")
-        .join(commits, _POSITION, "inner")
-        .filter(F.col("msg_offset") >= F.col("committed_offset"))
-        .groupBy("group_id", *_POSITION)
-        .agg(F.count(F.lit(1)).alias("_unread"))
-    )
-    out = reported.join(unread, ["group_id", *_POSITION], "left")
-    lag = F.when(F.col("committed_offset").isNull(), F.col("_messages")).otherwise(F.coalesce("_unread", F.lit(0)))
-    return out.select(
-        "group_id", *_POSITION, "committed_offset", "log_end_offset", lag.cast("long").alias("lag_messages")
+    paired = messages.select(*_POSITION, "msg_offset").withColumn("group_id", F.explode(group_ids))
+    matched = paired.join(commits, ["group_id", *_POSITION], "left")
+    unread = F.col("committed_offset").isNull() | (F.col("msg_offset") >= F.col("committed_offset"))
+    return matched.groupBy("group_id", *_POSITION).agg(
+        F.max("committed_offset").alias("committed_offset"),
+        (F.max("msg_offset") + 1).alias("log_end_offset"),
+        F.count(F.when(unread, 1)).alias("lag_messages"),
     )

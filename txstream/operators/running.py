@@ -23,6 +23,15 @@ DEFAULT_SLICE_WIDTH = 1_000_000
 _ORDER = ["msg_offset", "topic_partition"]
 
 
+def _null_safe_left_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in on else F.col(c) for c in right.columns])
+    condition = None
+    for c in on:
+        part = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        condition = part if condition is None else condition & part
+    return left.join(renamed, condition, "left").drop(*[f"_r_{c}" for c in on])
+
+
 def running_sum(
     rows: DataFrame,
     keys: list[str],
@@ -34,7 +43,7 @@ def running_sum(
     """Add ``out``: the sum of ``value`` over the key's rows up to this one.
 
     ``firsts`` maps a new column name to an expression whose value is taken at
-    the key's first row in arrival order. Key columns must not be null.
+    the key's first row in arrival order. A null key is a key of its own.
     """
     firsts = firsts or {}
     staged = rows.withColumn("_slice", F.col("msg_offset").cast("long") / F.lit(slice_width)).withColumn(
@@ -49,8 +58,10 @@ def running_sum(
     )
     staged = staged.withColumn("_local", F.sum(value).over(local_window))
 
+    # Each slice's total is the running sum at its last row. Taking it from the
+    # windowed rows lets both branches share one shuffle (and one decode).
     per_slice = staged.groupBy(*keys, "_slice").agg(
-        F.sum(value).alias("_slice_sum"),
+        F.max_by("_local", arrival_order()).alias("_slice_sum"),
         *[F.min_by(f"_first_{n}", arrival_order()).alias(f"_slice_first_{n}") for n in firsts],
     )
     by_key = Window.partitionBy(*keys).orderBy("_slice")
@@ -67,8 +78,15 @@ def running_sum(
             for n in firsts
         ],
     )
-    joined = staged.drop(*[f"_first_{n}" for n in firsts]).join(carry, [*keys, "_slice"], "inner")
-    return joined.withColumn(out, F.col("_carry") + F.col("_local")).drop("_slice", "_local", "_carry")
+    # Both join sides read the same windowed rows (same columns), so Spark
+    # shuffles and decodes the input once and reuses that exchange.
+    # Every row has its (key, slice) in ``carry``. A null-safe left join keeps all
+    # rows (null keys too) and lets the optimizer infer no filter on one side
+    # only, so both sides stay identical and share their shuffle.
+    joined = _null_safe_left_join(staged, carry, [*keys, "_slice"])
+    return joined.withColumns(
+        {out: F.col("_carry") + F.col("_local"), **{n: F.coalesce(F.col(n), F.col(f"_first_{n}")) for n in firsts}}
+    ).drop("_slice", "_local", "_carry", *[f"_first_{n}" for n in firsts])
 
 
 def running_category(accepted: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH) -> DataFrame:
@@ -130,13 +148,18 @@ def prefix_max_before(
     local_window = (
         Window.partitionBy("_slice").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     )
-    staged = staged.withColumn("_local", F.max(value).over(local_window))
-    per_slice = staged.groupBy("_slice").agg(F.max(value).alias("_slice_max"))
+    staged = staged.withColumns(
+        {
+            "_local": F.max(value).over(local_window),
+            "_upto": F.max(value).over(local_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        }
+    )
+    per_slice = staged.groupBy("_slice").agg(F.max("_upto").alias("_slice_max"))
     # One row per slice: a window without partitioning stays small.
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_slice.select("_slice", F.max("_slice_max").over(earlier).alias("_carry"))
-    joined = staged.join(carry, "_slice", "inner")
+    joined = _null_safe_left_join(staged, carry, ["_slice"])
     parts = [F.col("_carry"), F.col("_local")]
     if initial is not None:
         parts.append(initial)
-    return joined.withColumn(out, F.greatest(*parts)).drop("_slice", "_local", "_carry")
+    return joined.withColumn(out, F.greatest(*parts)).drop("_slice", "_local", "_upto", "_carry")
