@@ -60,15 +60,23 @@ def _prune(counts: dict, counters: int) -> dict:
 
 
 def misra_gries(column: str, counters: int):
-    """A ``mapInPandas`` function summarising ``column`` of one partition."""
+    """A ``mapInPandas`` function summarising ``column`` of one partition.
+
+    Emits at most ``counters`` (value, count) rows, plus one row with a null
+    value holding the partition's number of non-null rows.
+    """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict = {}
+        rows = 0
         for pdf in batches:
-            for value, n in pdf[column].value_counts(dropna=True).items():
+            present = pdf[column].dropna()
+            rows += len(present)
+            for value, n in present.value_counts().items():
                 counts[value] = counts.get(value, 0) + int(n)
             counts = _prune(counts, counters)
-        yield pd.DataFrame({"value": list(counts.keys()), "count": list(counts.values())}, dtype=object).astype(
+        values = list(counts.keys()) + [None]
+        yield pd.DataFrame({"value": pd.Series(values, dtype=object), "count": list(counts.values()) + [rows]}).astype(
             {"count": "int64"}
         )
 
@@ -81,13 +89,18 @@ def heavy_hitters(rows: DataFrame, column: str, share: float = 0.01, counters: i
     Every value with at least ``share * n`` rows is reported; a value is
     reported only when its estimate reaches ``(share - 1/(counters+1)) * n``, so
     values far below the share stay out. Estimates undercount by at most
-    ``n / (counters + 1)``.
+    ``n / (counters + 1)``. The log is read once: ``n`` comes from the same
+    merged summaries (the null-valued row).
     """
-    present = rows.select(F.col(column).cast("string").alias(column)).filter(F.col(column).isNotNull())
-    n = present.select(F.count(F.lit(1))).scalar()
+    present = rows.select(F.col(column).cast("string").alias(column))
     summaries = present.mapInPandas(misra_gries(column, counters), "value string, count long")
-    merged = summaries.groupBy("value").agg(F.sum("count").alias("approx"))
+    # The total row is told apart by an aggregate output, which keeps both uses
+    # of ``merged`` identical below their filters, so they share one shuffle.
+    merged = summaries.groupBy("value").agg(
+        F.sum("count").alias("approx"), F.max(F.col("value").isNull()).alias("_total")
+    )
+    n = merged.filter(F.col("_total")).select(F.coalesce(F.max("approx"), F.lit(0))).scalar()
     floor = (F.lit(share) - F.lit(1.0 / (counters + 1))) * n
-    return merged.filter(F.col("approx") >= floor).select(
+    return merged.filter(~F.col("_total") & (F.col("approx") >= floor)).select(
         F.col("value").alias(column), F.col("approx").cast("long").alias("approx_messages")
     )
