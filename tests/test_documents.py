@@ -86,9 +86,10 @@ def test_reindex_rewrites_only_integer_dates(spark):
         assert {k: v for k, v in got["a"].items() if k != "transactionDate"} == {
             k: v for k, v in before["a"].items() if k != "transactionDate"
         }
-        for k in "bcdefg":
+        assert got["f"]["transactionDate"] == expected_a
+        for k in "bcdeg":
             assert got[k] == before[k]
-        assert {r["doc_id"] for r in unconverted.collect()} == set("bcdefg")
+        assert {r["doc_id"] for r in unconverted.collect()} == set("bcdeg")
     assert expected_a in ("Sun Dec 31 23:59:59 UTC 2023", "2023-12-31T23:59:59")
 
 

@@ -63,6 +63,18 @@ def _as_map(source_json: Column) -> Column:
     return F.try_parse_json(source_json).cast("map<string,variant>")
 
 
+def _is_number(v: Column) -> Column:
+    return _is_integer(v) | F.schema_of_variant(v).rlike(r"^(DOUBLE|FLOAT|DECIMAL)")
+
+
+def _as_millis(v: Column) -> Column:
+    """A numeric VARIANT as whole epoch milliseconds, null when out of range."""
+    from txstream.functions.time import MAX_EPOCH_MILLIS
+
+    number = F.try_variant_get(v, "$", "double")
+    return F.when(F.abs(number) <= F.lit(MAX_EPOCH_MILLIS), F.floor(number).cast("bigint"))
+
+
 def _is_integer(v: Column) -> Column:
     kind = F.schema_of_variant(v)
     return kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
@@ -81,24 +93,25 @@ def reindex(docs: DataFrame, rewrite: Callable[[Column, Column], Column]) -> Dat
 
 def _epoch_date_rewrite(formatter: Callable[[Column], Column]) -> Callable[[Column, Column], Column]:
     def rewrite(field: Column, value: Column) -> Column:
-        millis = F.try_variant_get(value, "$", "bigint")
+        millis = _as_millis(value)
         converted = formatter(F.timestamp_millis(millis)).cast("variant")
         return F.when(
-            (field == F.lit("transactionDate")) & _is_integer(value) & millis.isNotNull(), converted
+            (field == F.lit("transactionDate")) & _is_number(value) & millis.isNotNull(), converted
         ).otherwise(value)
 
     return rewrite
 
 
 def reindex_dates(docs: DataFrame, formatter: Callable[[Column], Column]) -> tuple[DataFrame, DataFrame]:
-    """Rewrite every integer ``transactionDate`` (epoch ms) as text made by ``formatter``.
+    """Rewrite every numeric ``transactionDate`` (epoch ms) as text made by ``formatter``.
 
-    Returns the new index and the ids of documents whose date was not an integer
-    (missing, null, text or a fraction) and was therefore copied unchanged.
+    Returns the new index and the ids of documents whose date was not a number
+    (missing, null or text) and was therefore copied unchanged.
     """
     new_index = reindex(docs, _epoch_date_rewrite(formatter))
     date = F.variant_get(F.try_parse_json(F.col("source_json")), "$.transactionDate", "variant")
-    unconverted = docs.filter(~F.coalesce(_is_integer(date), F.lit(False))).select(
+    converted = _is_number(date) & _as_millis(date).isNotNull()
+    unconverted = docs.filter(~F.coalesce(converted, F.lit(False))).select(
         "doc_id", date_format_class(F.col("source_json")).alias("date_format")
     )
     return new_index, unconverted
@@ -154,10 +167,10 @@ def reconcile(stored: DataFrame, docs: DataFrame) -> DataFrame:
             raw = F.variant_get(doc, f"$.{wire}", "variant")
             fields[column] = F.struct(
                 F.when(raw.isNull() | F.is_variant_null(raw), F.lit("null"))
-                .when(_is_integer(raw), F.lit("number"))
+                .when(_is_number(raw), F.lit("number"))
                 .otherwise(F.lit("other"))
                 .alias("kind"),
-                F.try_variant_get(raw, "$", "bigint").alias("millis"),
+                F.try_variant_get(raw, "$", "double").alias("millis"),
             )
         else:
             fields[column] = F.try_variant_get(doc, f"$.{wire}", "double")
@@ -178,7 +191,8 @@ def reconcile(stored: DataFrame, docs: DataFrame) -> DataFrame:
         d = F.col(f"_d_{column}")
         if column == "transaction_date":
             same = F.when(d.getField("kind") == "null", t.isNull()).when(
-                d.getField("kind") == "number", F.coalesce(epoch_millis(t) == d.getField("millis"), F.lit(False))
+                d.getField("kind") == "number",
+                F.coalesce(epoch_millis(t).cast("double") == d.getField("millis"), F.lit(False)),
             ).otherwise(F.lit(False))
         elif column in ("product_price", "product_quantity", "total_amount"):
             same = t.cast("double").eqNullSafe(d)
