@@ -5,8 +5,7 @@ earliest offset and maps Kafka's columns to the message schema, and
 :func:`publish_kafka` writes keyed messages. Offline, a landed message table
 (one row per message, as ``sale_messages``) stands in for the topic:
 :func:`land_log` lays it out as a *replay log* of Parquet slices, each holding
-one range of offsets across all partitions, written in offset order as one
-file, and
+one range of offsets across all partitions, as one file per slice, and
 :func:`read_log_stream` reads it as a stream, one or more slices per
 micro-batch. Because arrival order sorts by offset first, every micro-batch of
 a replay log holds only messages that arrive after all messages of earlier
@@ -15,6 +14,8 @@ micro-batches.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,27 +91,50 @@ def land_log(messages: DataFrame, root: str, slice_width: int) -> int:
 
     Slice ``s`` holds every message with ``s * slice_width <= msg_offset <
     (s + 1) * slice_width``, in all partitions, as one file in folder
-    ``slice-<s>``. Slices are written one after another, so their files'
-    modification times follow arrival order, which is the order a file stream
-    reads them in; a slice is never split across micro-batches.
+    ``slice=<s>``, all written by one job. The files' modification times are then
+    set in slice order, which is the order a file stream reads them in, so a
+    slice is never split across micro-batches and micro-batches follow arrival
+    order.
     """
-    sliced = messages.withColumn("_slice", F.floor(F.col("msg_offset") / F.lit(slice_width)).cast("long"))
-    bounds = sliced.agg(F.min("_slice").alias("lo"), F.max("_slice").alias("hi")).first()
-    if bounds["lo"] is None:
-        return 0
-    count = 0
-    for s in range(int(bounds["lo"]), int(bounds["hi"]) + 1):
-        part = sliced.filter(F.col("_slice") == s).drop("_slice").repartition(1)
-        part.write.mode("overwrite").parquet(f"{root.rstrip('/')}/slice-{s:012d}")
-        count += 1
-    return count
+    sliced = messages.withColumn("slice", F.floor(F.col("msg_offset") / F.lit(slice_width)).cast("long"))
+    target = root.rstrip("/")
+    spark = messages.sparkSession
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def files():
+        found = {}
+        if fs.exists(path):
+            for status in fs.listStatus(path):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith("slice="):
+                    for f in fs.listStatus(status.getPath()):
+                        if f.getPath().getName().endswith(".parquet"):
+                            found[f.getPath().toString()] = (int(name.split("=", 1)[1]), f)
+        return found
+
+    before = files()
+    sliced.repartition("slice").write.mode("append").partitionBy("slice").parquet(target)
+    after = files()
+    written = sorted((s, p) for p, (s, _) in after.items() if p not in before)
+    newest = max([0] + [f.getModificationTime() for _, f in after.values()])
+    stamp = max(newest + 1000, int(time.time() * 1000))
+    slices = sorted({s for s, _ in written})
+    for s in slices:
+        for _, p in [w for w in written if w[0] == s]:
+            fs.setTimes(after[p][1].getPath(), stamp, -1)
+        stamp += 1000
+    return len(slices)
 
 
 def read_log_stream(spark: SparkSession, root: str, slices_per_batch: int = 1) -> DataFrame:
-    """Read a replay log as a stream of messages, ``slices_per_batch`` files per batch."""
-    return (
+    """Read a replay log as a stream of messages, ``slices_per_batch`` slices per batch."""
+    stream = (
         spark.readStream.schema(MESSAGE_SCHEMA)
         .option("maxFilesPerTrigger", str(slices_per_batch))
         .option("latestFirst", "false")
-        .parquet(f"{root.rstrip('/')}/slice-*")
+        .option("maxFileAge", "3650d")
+        .parquet(root.rstrip("/"))
     )
+    return stream.select(*MESSAGE_SCHEMA.names)
