@@ -76,8 +76,7 @@ def double_count_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, how much repeated ids inflate the totals."""
     from txstream.operators.quality import double_count_by_day as compare
 
-    rows = accepted(spark, tables_dir)
-    return compare(totals.sales_per_day(rows), totals.sales_per_day(latest.latest_transactions(rows)))
+    return compare(accepted(spark, tables_dir))
 
 
 def late_records_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
