@@ -32,6 +32,16 @@ def test_stream_matches_reference_sql(spark, data_root, name):
     assert_same_rows(job(spark, tables_dir), expected, key, json_columns)
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_transactions_upsert", "stream_running_totals", "stream_dedup_deliveries", "stream_late_records"]
+)
+def test_stream_on_odd_rows(spark, data_root, name):
+    job, key, json_columns = STREAM_JOBS[name]
+    tables_dir = f"{data_root}/odd"
+    expected = duckdb_frame(tables_dir, reference_sql(name))
+    assert_same_rows(job(spark, tables_dir), expected, key, json_columns)
+
+
 @pytest.mark.parametrize("stop_after_slices", [0, 1, 5, 8])
 def test_restart_at_any_point_gives_one_run(spark, data_root, stop_after_slices):
     tables_dir = f"{data_root}/sf0.001"
