@@ -10,6 +10,7 @@ target table as a batch DataFrame.
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,22 @@ LATE_SCHEMA = StructType(
 )
 
 
+@contextmanager
+def state_partitions(spark: SparkSession):
+    """Start queries with one state partition per core of the cluster.
+
+    A stateful query fixes its number of state partitions when it first
+    starts, from ``spark.sql.shuffle.partitions``; the query keeps its own copy,
+    so the caller's setting is restored as soon as the query has started.
+    """
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def slice_width_for(messages: DataFrame, batches: int = REPLAY_BATCHES) -> int:
     """Offsets per slice so that the log replays in about ``batches`` micro-batches."""
     top = messages.agg(F.max("msg_offset")).first()[0]
@@ -55,12 +72,21 @@ def replay(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, DataFr
 
 def run(query) -> None:
     """Wait for an ``availableNow`` query to finish, and surface its failure."""
+    if callable(query):
+        query = start_query(query)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
+def start_query(starter):
+    """Start a query (``starter()``) with one state partition per core."""
+    spark = SparkSession.getActiveSession()
+    with state_partitions(spark):
+        return starter()
+
+
 def read_batches(spark: SparkSession, root: str, columns: list[str], schema: StructType | None = None) -> DataFrame:
     """Rows written as ``<root>/batch=<id>`` folders, without the batch column."""
     try:
@@ -75,7 +101,7 @@ def stream_transactions_upsert(spark: SparkSession, tables_dir: str) -> DataFram
     """Stream the topic into the transactions table, latest version of each id winning."""
     root, messages = replay(spark, tables_dir, "stream-transactions")
     table = transactions_table(spark, f"{root}/transactions", tables_dir)
-    run(jobs.transactions_upsert(messages, table, f"{root}/quarantine", f"{root}/checkpoint", AVAILABLE_NOW))
+    run(lambda: jobs.transactions_upsert(messages, table, f"{root}/quarantine", f"{root}/checkpoint", AVAILABLE_NOW))
     table.compact()
     return table.read()
 
@@ -92,7 +118,7 @@ def stream_sales_per_category(spark: SparkSession, tables_dir: str) -> DataFrame
     """Stream the topic into the per-day-and-category totals, replacing stored totals."""
     root, messages = replay(spark, tables_dir, "stream-category")
     table = open_sink_table(spark, f"{root}/sales_per_category", "sales_per_category", tables_dir)
-    run(jobs.sales_per_category(messages, table, f"{root}/checkpoint", AVAILABLE_NOW))
+    run(lambda: jobs.sales_per_category(messages, table, f"{root}/checkpoint", AVAILABLE_NOW))
     return table.read()
 
 
@@ -100,7 +126,7 @@ def stream_sales_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic into the per-month totals, replacing stored totals."""
     root, messages = replay(spark, tables_dir, "stream-month")
     table = open_sink_table(spark, f"{root}/sales_per_month", "sales_per_month", tables_dir)
-    run(jobs.sales_per_month(messages, table, f"{root}/checkpoint", AVAILABLE_NOW))
+    run(lambda: jobs.sales_per_month(messages, table, f"{root}/checkpoint", AVAILABLE_NOW))
     return table.read()
 
 
@@ -108,7 +134,7 @@ def stream_sales_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic into the day totals, adding this run's totals exactly once."""
     root, messages = replay(spark, tables_dir, "stream-day")
     table = open_sink_table(spark, f"{root}/sales_per_day", "sales_per_day", tables_dir)
-    run(jobs.sales_per_day(messages, table, f"{root}/checkpoint", AVAILABLE_NOW))
+    run(lambda: jobs.sales_per_day(messages, table, f"{root}/checkpoint", AVAILABLE_NOW))
     return table.read()
 
 
@@ -131,7 +157,7 @@ def restart_from_checkpoint(spark: SparkSession, tables_dir: str, stop_after_sli
     table = open_sink_table(spark, f"{root}/sales_per_day", "sales_per_day", tables_dir)
     checkpoint = f"{root}/checkpoint"
 
-    run(jobs.sales_per_day(read_log_stream(spark, f"{root}/log"), table, checkpoint, AVAILABLE_NOW))
+    run(lambda: jobs.sales_per_day(read_log_stream(spark, f"{root}/log"), table, checkpoint, AVAILABLE_NOW))
 
     if cut <= top:
         land_log(messages.filter(F.col("msg_offset") >= cut), f"{root}/log", width)
@@ -143,15 +169,17 @@ def restart_from_checkpoint(spark: SparkSession, tables_dir: str, stop_after_sli
             crashed.append(batch_id)
             return True
 
-        query = jobs.sales_per_day(
-            read_log_stream(spark, f"{root}/log"), table, checkpoint, AVAILABLE_NOW, fail_after_write=fail_once
+        query = start_query(
+            lambda: jobs.sales_per_day(
+                read_log_stream(spark, f"{root}/log"), table, checkpoint, AVAILABLE_NOW, fail_after_write=fail_once
+            )
         )
         try:
             query.awaitTermination()
         except Exception as error:
             if "stopped after writing batch" not in str(error):
                 raise
-        run(jobs.sales_per_day(read_log_stream(spark, f"{root}/log"), table, checkpoint, AVAILABLE_NOW))
+        run(lambda: jobs.sales_per_day(read_log_stream(spark, f"{root}/log"), table, checkpoint, AVAILABLE_NOW))
     return table.read()
 
 
@@ -160,7 +188,7 @@ def stream_document_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     root, messages = replay(spark, tables_dir, "stream-index")
     index = KeyedTable(spark, f"{root}/index").create_if_absent(INDEX_SCHEMA, ["doc_id"])
     index.commit(read_table(spark, tables_dir, "index_docs").select("doc_id", "source_json"), "seed", "index_docs")
-    run(jobs.document_index(messages, index, f"{root}/checkpoint", AVAILABLE_NOW))
+    run(lambda: jobs.document_index(messages, index, f"{root}/checkpoint", AVAILABLE_NOW))
     return index.read()
 
 
@@ -181,7 +209,7 @@ RUNNING_COLUMNS = [
 def stream_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every accepted message, running totals per category, instant and month number."""
     root, messages = replay(spark, tables_dir, "stream-running")
-    run(jobs.running_totals(messages, f"{root}/out", f"{root}/checkpoint", AVAILABLE_NOW))
+    run(lambda: jobs.running_totals(messages, f"{root}/out", f"{root}/checkpoint", AVAILABLE_NOW))
     return read_batches(spark, f"{root}/out", RUNNING_COLUMNS)
 
 
@@ -189,21 +217,21 @@ def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily totals with no lateness limit, counting the late messages each day received."""
     root, messages = replay(spark, tables_dir, "stream-late")
     table = KeyedTable(spark, f"{root}/late").create_if_absent(LATE_SCHEMA, ["transaction_date"])
-    run(jobs.late_records(messages, table, f"{root}/checkpoint", AVAILABLE_NOW))
+    run(lambda: jobs.late_records(messages, table, f"{root}/checkpoint", AVAILABLE_NOW))
     return table.read()
 
 
 def stream_dedup_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded stream without repeated deliveries of the same message."""
     root, messages = replay(spark, tables_dir, "stream-dedup")
-    run(jobs.dedup_deliveries(messages, f"{root}/out", f"{root}/checkpoint", AVAILABLE_NOW))
+    run(lambda: jobs.dedup_deliveries(messages, f"{root}/out", f"{root}/checkpoint", AVAILABLE_NOW))
     return read_batches(spark, f"{root}/out", DECODED_COLUMNS)
 
 
 def stream_decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the stream: typed table of accepted rows and quarantine of rejects."""
     root, messages = replay(spark, tables_dir, "stream-quarantine")
-    run(jobs.decode_quarantine(messages, f"{root}/typed", f"{root}/quarantine", f"{root}/checkpoint", AVAILABLE_NOW))
+    run(lambda: jobs.decode_quarantine(messages, f"{root}/typed", f"{root}/quarantine", f"{root}/checkpoint", AVAILABLE_NOW))
     return read_batches(spark, f"{root}/quarantine", REJECT_COLUMNS)
 
 
@@ -222,14 +250,15 @@ def sales_fanout_job(spark: SparkSession, tables_dir: str, echo_rows: int = 5) -
     month = open_sink_table(spark, f"{root}/sales_per_month", "sales_per_month", tables_dir)
     index = KeyedTable(spark, f"{root}/index").create_if_absent(INDEX_SCHEMA, ["doc_id"])
     index.commit(read_table(spark, tables_dir, "index_docs").select("doc_id", "source_json"), "seed", "index_docs")
-    queries = [
-        jobs.fanout_stateless(
+    starters = [
+        lambda: jobs.fanout_stateless(
             messages, transactions, day, index, f"{root}/quarantine", f"{root}/checkpoints/rows", AVAILABLE_NOW
         ),
-        jobs.sales_per_category(messages, category, f"{root}/checkpoints/category", AVAILABLE_NOW),
-        jobs.sales_per_month(messages, month, f"{root}/checkpoints/month", AVAILABLE_NOW),
-        jobs.console_echo(messages, f"{root}/checkpoints/console", AVAILABLE_NOW, echo_rows),
+        lambda: jobs.sales_per_category(messages, category, f"{root}/checkpoints/category", AVAILABLE_NOW),
+        lambda: jobs.sales_per_month(messages, month, f"{root}/checkpoints/month", AVAILABLE_NOW),
+        lambda: jobs.console_echo(messages, f"{root}/checkpoints/console", AVAILABLE_NOW, echo_rows),
     ]
+    queries = [start_query(s) for s in starters]
     for q in queries:
         run(q)
     targets = {
