@@ -153,3 +153,13 @@ def test_change_log_replay_and_compaction_keep_the_table(spark):
     table.compact()
     assert _sorted(table.read()) == expected
     assert table.base.state()["folded_through"] == 2
+
+
+def test_ledger_keeps_contiguous_batches_as_one_range():
+    from txstream.sources.keyed_table import _ledger_add, _ledger_has
+
+    entry = {}
+    for b in [0, 1, 2, 5, 3, 4, "seed"]:
+        entry = _ledger_add(entry, b)
+    assert entry["ranges"] == [[0, 5]] and entry["names"] == ["seed"]
+    assert _ledger_has(entry, 3) and _ledger_has(entry, "seed") and not _ledger_has(entry, 6)

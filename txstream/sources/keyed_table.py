@@ -63,10 +63,36 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
+def _ledger_has(entry: dict, batch_id) -> bool:
+    if isinstance(batch_id, int) or str(batch_id).lstrip("-").isdigit():
+        b = int(batch_id)
+        return any(lo <= b <= hi for lo, hi in entry.get("ranges", []))
+    return str(batch_id) in entry.get("names", [])
+
+
+def _ledger_add(entry: dict, batch_id) -> dict:
+    """Record ``batch_id``; integer ids are kept as merged ranges, so a stream's
+    contiguous batch ids take constant space."""
+    entry = {"ranges": [list(r) for r in entry.get("ranges", [])], "names": list(entry.get("names", []))}
+    if isinstance(batch_id, int) or str(batch_id).lstrip("-").isdigit():
+        b = int(batch_id)
+        ranges = sorted(entry["ranges"] + [[b, b]])
+        merged = [ranges[0]]
+        for lo, hi in ranges[1:]:
+            if lo <= merged[-1][1] + 1:
+                merged[-1][1] = max(merged[-1][1], hi)
+            else:
+                merged.append([lo, hi])
+        entry["ranges"] = merged
+    else:
+        entry["names"].append(str(batch_id))
+    return entry
+
+
 @dataclass
 class Commit:
     version: int
-    ledger: dict[str, list[str]]
+    ledger: dict[str, dict]
     state: dict
 
 
@@ -123,7 +149,7 @@ class KeyedTable:
     def applied(self, writer: str, batch_id) -> bool:
         """Whether ``writer`` has already committed batch ``batch_id``."""
         commit = self.latest_commit()
-        return commit is not None and str(batch_id) in commit.ledger.get(writer, [])
+        return commit is not None and _ledger_has(commit.ledger.get(writer, {}), batch_id)
 
     def state(self) -> dict:
         commit = self.latest_commit()
@@ -139,12 +165,11 @@ class KeyedTable:
         current = self.latest_commit()
         if current is None:
             raise FileNotFoundError(f"create the table at {self.root} first")
-        ledger = {k: list(v) for k, v in current.ledger.items()}
+        ledger = dict(current.ledger)
         if writer is not None and batch_id is not None:
-            done = ledger.setdefault(writer, [])
-            if str(batch_id) in done:
+            if _ledger_has(ledger.get(writer, {}), batch_id):
                 return False
-            done.append(str(batch_id))
+            ledger[writer] = _ledger_add(ledger.get(writer, {}), batch_id)
         merged_state = dict(current.state)
         if state:
             merged_state.update(state)
