@@ -93,6 +93,8 @@ def _parsed(text):
 
     if text is None:
         return None
+    if isinstance(text, (bytes, bytearray, memoryview)):
+        text = bytes(text).decode("utf-8")
     doc = json.loads(text)
     if isinstance(doc, dict):
         return sorted((k, float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else v)

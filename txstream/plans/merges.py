@@ -66,10 +66,16 @@ def create_sink_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The stored table that a sink table starts from, typed as the sink table."""
+    """The stored table that a sink table starts from, typed as the sink table.
+
+    Stored totals may hold a key twice as identical copies; those are dropped.
+    The transactions table has unique ids, and merges reduce by key anyway, so
+    it is not shuffled for that.
+    """
     schema, key = SINK_TABLES[name]
     seed = read_table(spark, tables_dir, SEED_TABLES[name])
-    return seed.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).dropDuplicates(key)
+    typed = seed.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return typed if name == "transactions" else typed.dropDuplicates(key)
 
 
 def _new_table(spark: SparkSession, name: str) -> KeyedTable:
