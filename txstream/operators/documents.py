@@ -36,14 +36,15 @@ def _wire_struct(tx: DataFrame, date: Callable[[Column], Column], zero_numbers:
     return F.struct(*fields)
 
 
-def encode_documents(tx: DataFrame) -> DataFrame:
+def encode_documents(tx: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(doc_id, doc)``: one JSON document per row, keyed by transaction id.
 
     The date is epoch milliseconds, null texts and dates are written as null, and
     null numbers as 0, as a record with primitive number fields would be.
+    Columns named in ``keep`` are carried along.
     """
     doc = F.to_json(_wire_struct(tx, epoch_millis, True), {"ignoreNullFields": "false"})
-    return tx.select(F.col("transaction_id").alias("doc_id"), doc.alias("doc"))
+    return tx.select(F.col("transaction_id").alias("doc_id"), doc.alias("doc"), *keep)
 
 
 def encode_messages(tx: DataFrame) -> DataFrame:

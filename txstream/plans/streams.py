@@ -114,6 +114,12 @@ def transactions_table(spark: SparkSession, root: str, tables_dir: str) -> Chang
     return ChangeLogTable(spark, root).create_if_absent(schema, key, seed)
 
 
+def document_index_table(spark: SparkSession, root: str, tables_dir: str) -> ChangeLogTable:
+    """The streamed document index, created from the stored index if absent."""
+    seed = read_table(spark, tables_dir, "index_docs").select("doc_id", "source_json")
+    return ChangeLogTable(spark, root).create_if_absent(INDEX_SCHEMA, ["doc_id"], seed)
+
+
 def stream_sales_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic into the per-day-and-category totals, replacing stored totals."""
     root, messages = replay(spark, tables_dir, "stream-category")
@@ -186,9 +192,9 @@ def restart_from_checkpoint(spark: SparkSession, tables_dir: str, stop_after_sli
 def stream_document_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic into the document index, the latest version of each id winning."""
     root, messages = replay(spark, tables_dir, "stream-index")
-    index = KeyedTable(spark, f"{root}/index").create_if_absent(INDEX_SCHEMA, ["doc_id"])
-    index.commit(read_table(spark, tables_dir, "index_docs").select("doc_id", "source_json"), "seed", "index_docs")
+    index = document_index_table(spark, f"{root}/index", tables_dir)
     run(lambda: jobs.document_index(messages, index, f"{root}/checkpoint", AVAILABLE_NOW))
+    index.compact()
     return index.read()
 
 
@@ -248,8 +254,7 @@ def sales_fanout_job(spark: SparkSession, tables_dir: str, echo_rows: int = 5) -
     category = open_sink_table(spark, f"{root}/sales_per_category", "sales_per_category", tables_dir)
     day = open_sink_table(spark, f"{root}/sales_per_day", "sales_per_day", tables_dir)
     month = open_sink_table(spark, f"{root}/sales_per_month", "sales_per_month", tables_dir)
-    index = KeyedTable(spark, f"{root}/index").create_if_absent(INDEX_SCHEMA, ["doc_id"])
-    index.commit(read_table(spark, tables_dir, "index_docs").select("doc_id", "source_json"), "seed", "index_docs")
+    index = document_index_table(spark, f"{root}/index", tables_dir)
     starters = [
         lambda: jobs.fanout_stateless(
             messages, transactions, day, index, f"{root}/quarantine", f"{root}/checkpoints/rows", AVAILABLE_NOW

@@ -134,15 +134,21 @@ def sales_per_day(
     return _start(classify_messages(messages), batch, checkpoint, trigger)
 
 
-def document_index(messages: DataFrame, index: KeyedTable, checkpoint: str, trigger: dict, writer="index"):
-    """Index the latest version of each transaction of a batch under its id; flush every batch."""
+def record_latest_documents(index: ChangeLogTable, rows: DataFrame, batch_id) -> None:
+    """Record the document of each id's latest version in one batch; a replay rewrites the same rows."""
+    newest = latest.latest_by_key(rows, "transaction_id", [*KEYED_TX_COLUMNS, "msg_offset", "topic_partition"])
+    docs = documents.encode_documents(newest, keep=("msg_offset", "topic_partition"))
+    with_retries(lambda: index.write_batch(docs.withColumnRenamed("doc", "source_json"), batch_id))
+
+
+def document_index(messages: DataFrame, index: ChangeLogTable, checkpoint: str, trigger: dict):
+    """Index the latest version of each transaction of a batch under its id; flush every batch.
+
+    Each batch writes only its own documents to the index's change log.
+    """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        if index.applied(writer, batch_id):
-            return
-        newest = latest.latest_transactions(accepted_rows(df))
-        docs = documents.encode_documents(newest).withColumnRenamed("doc", "source_json")
-        with_retries(lambda: index.commit(merge.replace_by_key(index.read(), docs, ["doc_id"]), writer, batch_id))
+        record_latest_documents(index, accepted_rows(df), batch_id)
 
     return _start(classify_messages(messages), batch, checkpoint, trigger)
 
@@ -301,7 +307,7 @@ def fanout_stateless(
     messages: DataFrame,
     transactions: ChangeLogTable,
     day: KeyedTable,
-    index: KeyedTable,
+    index: ChangeLogTable,
     quarantine_root: str,
     checkpoint: str,
     trigger: dict,
@@ -319,12 +325,7 @@ def fanout_stateless(
                 with_retries(
                     lambda: day.commit(merge.add_by_key(day.read(), delta, day.key), "sales_per_day", batch_id)
                 )
-            if not index.applied("index", batch_id):
-                newest = latest.latest_transactions(rows)
-                docs = documents.encode_documents(newest).withColumnRenamed("doc", "source_json")
-                with_retries(
-                    lambda: index.commit(merge.replace_by_key(index.read(), docs, ["doc_id"]), "index", batch_id)
-                )
+            record_latest_documents(index, rows, batch_id)
         finally:
             df.unpersist()
 
