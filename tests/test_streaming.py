@@ -21,6 +21,9 @@ STREAM_JOBS = {
     "stream_dedup_deliveries": (streams.stream_dedup_deliveries, POSITION, ()),
     "stream_running_totals": (streams.stream_running_totals, POSITION, ()),
     "stream_document_index": (streams.stream_document_index, ["doc_id"], ("source_json",)),
+    "stream_category_total_as_coded": (streams.stream_category_total_as_coded, ["category"], ()),
+    "stream_month_total_as_coded": (streams.stream_month_total_as_coded, ["month"], ()),
+    "stream_day_total_as_coded": (streams.stream_day_total_as_coded, ["transaction_date"], ()),
 }
 
 
@@ -33,7 +36,14 @@ def test_stream_matches_reference_sql(spark, data_root, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_transactions_upsert", "stream_running_totals", "stream_dedup_deliveries", "stream_late_records"]
+    "name",
+    [
+        "stream_transactions_upsert",
+        "stream_running_totals",
+        "stream_dedup_deliveries",
+        "stream_late_records",
+        "stream_day_total_as_coded",
+    ],
 )
 def test_stream_on_odd_rows(spark, data_root, name):
     job, key, json_columns = STREAM_JOBS[name]

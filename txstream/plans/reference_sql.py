@@ -23,6 +23,9 @@ SAME_AS = {
     "restart_from_checkpoint": "day_additive_upsert",
     "stream_decode_quarantine": "decode_rejects",
     "late_records_by_day": "stream_late_records",
+    "stream_category_total_as_coded": "category_total_as_coded",
+    "stream_month_total_as_coded": "month_total_as_coded",
+    "stream_day_total_as_coded": "day_total_as_coded",
 }
 _USES_DECODED = re.compile(r"\b(accepted|classified|latest|merged_transactions)\b")
 

@@ -144,6 +144,35 @@ def stream_sales_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def _empty_table(spark: SparkSession, root: str, name: str, key: list[str]) -> KeyedTable:
+    schema, _ = SINK_TABLES[name]
+    return KeyedTable(spark, root).create_if_absent(schema, key)
+
+
+def stream_category_total_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into all-time category totals dated by first arrival."""
+    root, messages = replay(spark, tables_dir, "stream-category-as-coded")
+    table = _empty_table(spark, f"{root}/table", "sales_per_category", ["category"])
+    run(lambda: jobs.category_total_as_coded(messages, table, f"{root}/checkpoint", AVAILABLE_NOW))
+    return table.read()
+
+
+def stream_month_total_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into month-number totals under the first arrival's year."""
+    root, messages = replay(spark, tables_dir, "stream-month-as-coded")
+    table = _empty_table(spark, f"{root}/table", "sales_per_month", ["month"])
+    run(lambda: jobs.month_total_as_coded(messages, table, f"{root}/checkpoint", AVAILABLE_NOW))
+    return table.read()
+
+
+def stream_day_total_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into day totals built from per-instant running totals."""
+    root, messages = replay(spark, tables_dir, "stream-day-as-coded")
+    table = _empty_table(spark, f"{root}/table", "sales_per_day", ["transaction_date"])
+    run(lambda: jobs.day_total_as_coded(messages, table, f"{root}/checkpoint", AVAILABLE_NOW))
+    return table.read()
+
+
 def restart_from_checkpoint(spark: SparkSession, tables_dir: str, stop_after_slices: int | None = None) -> DataFrame:
     """Stop the day-totals stream part-way, crash once after a write, restart; same table.
 

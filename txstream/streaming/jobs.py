@@ -105,6 +105,46 @@ def sales_per_month(messages, table, checkpoint, trigger, writer="sales_per_mont
     return replace_totals(messages, table, totals.sales_per_month, checkpoint, trigger, writer)
 
 
+def category_total_as_coded(messages, table, checkpoint, trigger, writer="category_as_coded"):
+    """All-time totals per category dated by first arrival, replacing the category's row."""
+    return replace_totals(messages, table, totals.category_total_as_coded, checkpoint, trigger, writer)
+
+
+def month_total_as_coded(messages, table, checkpoint, trigger, writer="month_as_coded"):
+    """Totals per month number over all years under the first arrival's year."""
+    return replace_totals(messages, table, totals.month_total_as_coded, checkpoint, trigger, writer)
+
+
+def day_total_as_coded(messages, table, checkpoint, trigger, writer="day_as_coded"):
+    """Every running total of a millisecond instant added to its day, exactly once per batch.
+
+    The per-instant running totals come from the keyed state; each batch adds
+    the totals it emitted to their days through the ledgered additive merge.
+    """
+    updates = (
+        _running_inputs(messages)
+        .filter(F.col("kind") == "instant")
+        .groupBy("kind", "key")
+        .applyInPandasWithState(
+            state_fns.running_totals,
+            state_fns.RUNNING_OUTPUT,
+            state_fns.RUNNING_STATE,
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        if table.applied(writer, batch_id):
+            return
+        delta = df.groupBy(
+            utc_date(F.timestamp_millis(F.col("key").cast("long"))).alias("transaction_date")
+        ).agg(F.sum("total").alias("total_sales"))
+        with_retries(lambda: table.commit(merge.add_by_key(table.read(), delta, table.key), writer, batch_id))
+
+    return _start(updates, batch, checkpoint, trigger)
+
+
 class InjectedFailure(RuntimeError):
     """Raised on purpose to stop a stream between a sink write and the batch commit."""
 
