@@ -51,7 +51,7 @@ def _reindex(spark: SparkSession, tables_dir: str, rewrite) -> DataFrame:
     new_index, unconverted = rewrite(source)
     root = new_run_dir(spark, "reindex")
     table = write_index(spark, f"{root}/index", new_index)
-    unconverted.write.mode("overwrite").parquet(f"{root}/unconverted_dates")
+    unconverted.write.mode("errorifexists").parquet(f"{root}/unconverted_dates")
     return table.read()
 
 

@@ -38,7 +38,7 @@ def resume_from_committed_offsets(
     rows = unread_transactions(spark, tables_dir, group_id)
     if output_root is None:
         return rows
-    rows.write.mode("overwrite").parquet(f"{output_root}/transactions")
+    rows.write.mode("errorifexists").parquet(f"{output_root}/transactions")
     written = spark.read.parquet(f"{output_root}/transactions")
     messages = read_messages(spark, tables_dir).filter(f"topic_name = '{SALES_TOPIC}'")
     unread = offsets.unread_messages(messages, read_table(spark, tables_dir, "consumer_offsets"), group_id)

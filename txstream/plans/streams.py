@@ -19,6 +19,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StructField, Struc
 from txstream.plans.common import start
 from txstream.plans.merges import open_sink_table
 from txstream.schema import DECODED_COLUMNS, INDEX_SCHEMA, REJECT_COLUMNS, SINK_TABLES
+from txstream.sources.batches import read_batches
 from txstream.sources.change_log import ChangeLogTable
 from txstream.session import new_run_dir
 from txstream.sources.keyed_table import KeyedTable
@@ -87,16 +88,6 @@ def start_query(starter):
         return starter()
 
 
-def read_batches(spark: SparkSession, root: str, columns: list[str], schema: StructType | None = None) -> DataFrame:
-    """Rows written as ``<root>/batch=<id>`` folders, without the batch column."""
-    try:
-        return spark.read.parquet(root).select(*columns)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema).select(*columns)
-
-
 def stream_transactions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic into the transactions table, latest version of each id winning."""
     root, messages = replay(spark, tables_dir, "stream-transactions")

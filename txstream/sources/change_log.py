@@ -1,9 +1,9 @@
 """A keyed table kept as a base version plus per-batch change folders (merge on read).
 
 A large table such as the transactions table should not be rewritten for every
-micro-batch. Here a batch writes only its own rows, to ``changes/batch=<id>``;
-writing the same batch again overwrites that folder with the same rows, so a
-replay is harmless. Reading reduces the base and all later changes in one
+micro-batch. Here a batch writes only its own rows, to a new attempt folder
+below ``changes/batch=<id>``; a replayed batch writes the same rows again, which
+changes no key's newest row, so a replay is harmless. Reading reduces the base and all later changes in one
 aggregation per key: the row with the highest (batch id, offset, partition)
 wins. :meth:`compact` folds the changes into a new base version, recording the
 last folded batch so that reads skip the folded folders.
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txstream.sources.batches import write_batch_attempt
 from txstream.sources.keyed_table import KeyedTable, _fs
 
 
@@ -40,9 +41,7 @@ class ChangeLogTable:
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Record one batch's rows; they must carry ``msg_offset`` and ``topic_partition``."""
         columns = [f.name for f in self.base.schema.fields]
-        rows.select(*columns, "msg_offset", "topic_partition").write.mode("overwrite").parquet(
-            f"{self.root}/changes/batch={int(batch_id)}"
-        )
+        write_batch_attempt(rows.select(*columns, "msg_offset", "topic_partition"), f"{self.root}/changes", batch_id)
 
     def _changes(self) -> DataFrame | None:
         fs, path = _fs(self.spark, f"{self.root}/changes")

@@ -4,10 +4,11 @@ Parquet files cannot be updated in place, and a job must never overwrite the
 folder it is reading. A keyed table therefore lives in a folder of versions:
 
     <root>/_table.json                 schema and primary key, written on create
-    <root>/v=<n>/                      the complete table as of version n
+    <root>/v=<n>-<attempt>/            the complete table as of version n
     <root>/_commits/<n>.json           commit record of version n
 
-A commit first writes ``v=<n>`` from a DataFrame (which may read version n-1),
+A commit first writes a new folder for version n from a DataFrame (which may
+read version n-1),
 then publishes ``_commits/<n>.json`` by an atomic rename. Readers take the
 newest commit, so a failed writer leaves the table as it was. The commit record
 also carries the ledger of applied batch ids per writer and a small state map,
@@ -21,6 +22,7 @@ any file system the cluster can reach.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +96,7 @@ class Commit:
     version: int
     ledger: dict[str, dict]
     state: dict
+    path: str | None = None
 
 
 class KeyedTable:
@@ -102,6 +105,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known_version: int | None = None
 
     # -- definition ---------------------------------------------------------
     def create_if_absent(self, schema: StructType, key: list[str]) -> "KeyedTable":
@@ -130,21 +134,43 @@ class KeyedTable:
 
     # -- reading --------------------------------------------------------------
     def latest_commit(self) -> Commit | None:
-        fs, p = _fs(self.spark, f"{self.root}/_commits")
-        if not fs.exists(p):
+        version = self._latest_version()
+        if version is None:
             return None
-        names = [s.getPath().getName() for s in fs.listStatus(p)]
-        versions = sorted(int(n[:-5]) for n in names if n.endswith(".json") and not n.startswith("."))
-        if not versions:
-            return None
-        record = json.loads(_read_text(self.spark, self._commit_path(versions[-1])))
-        return Commit(record["version"], record.get("ledger", {}), record.get("state", {}))
+        record = json.loads(_read_text(self.spark, self._commit_path(version)))
+        return Commit(record["version"], record.get("ledger", {}), record.get("state", {}), record.get("path"))
+
+    def _exists(self, version: int) -> bool:
+        fs, p = _fs(self.spark, self._commit_path(version))
+        return fs.exists(p)
+
+    def _latest_version(self) -> int | None:
+        """The newest committed version.
+
+        Versions are committed one after another, so once a version is known
+        the newest is found by probing forward from it; all commit records are
+        listed only the first time.
+        """
+        version = self._known_version
+        if version is None or not self._exists(version):
+            fs, p = _fs(self.spark, f"{self.root}/_commits")
+            if not fs.exists(p):
+                return None
+            names = [s.getPath().getName() for s in fs.listStatus(p)]
+            versions = sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+            if not versions:
+                return None
+            version = versions[-1]
+        while self._exists(version + 1):
+            version += 1
+        self._known_version = version
+        return version
 
     def read(self) -> DataFrame:
         commit = self.latest_commit()
         if commit is None:
             raise FileNotFoundError(f"no committed version at {self.root}")
-        return self.spark.read.schema(self.schema).parquet(self._data_path(commit.version))
+        return self.spark.read.schema(self.schema).parquet(commit.path or self._data_path(commit.version))
 
     def applied(self, writer: str, batch_id) -> bool:
         """Whether ``writer`` has already committed batch ``batch_id``."""
@@ -178,8 +204,11 @@ class KeyedTable:
 
     def _commit(self, df: DataFrame, commit: Commit) -> None:
         ordered = df.select(*[f.name for f in self.schema.fields]) if self._has_definition() else df
-        ordered.write.mode("overwrite").parquet(self._data_path(commit.version))
-        record = {"version": commit.version, "ledger": commit.ledger, "state": commit.state}
+        # Each attempt writes a folder of its own: a failed attempt leaves an
+        # unreferenced folder behind and nothing is ever overwritten.
+        path = f"{self._data_path(commit.version)}-{uuid.uuid4().hex[:12]}"
+        ordered.write.mode("errorifexists").parquet(path)
+        record = {"version": commit.version, "ledger": commit.ledger, "state": commit.state, "path": path}
         _write_text(self.spark, self._commit_path(commit.version), json.dumps(record))
 
     def _has_definition(self) -> bool:

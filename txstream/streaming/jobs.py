@@ -1,10 +1,10 @@
 """Streaming jobs: each starts one checkpointed query and returns it.
 
-Sinks are versioned keyed tables (:class:`txstream.sources.keyed_table.KeyedTable`)
-or per-batch folders. A ``foreachBatch`` function may run again for a batch id
-after a failure; every sink here makes that harmless: merges record the batch
-id in the same commit and skip a batch already recorded, and per-batch folders
-are overwritten with the same rows.
+Sinks are versioned keyed tables (:class:`txstream.sources.keyed_table.KeyedTable`),
+change logs, or per-batch folders. A ``foreachBatch`` function may run again for
+a batch id after a failure; every sink here makes that harmless: merges record
+the batch id in the same commit and skip a batch already recorded, and per-batch
+folders get a new attempt of which readers take one.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from txstream.functions.time import utc_date
 from txstream.operators import documents, latest, merge, running, totals
 from txstream.operators.decode import accepted_rows, classify_messages, rejected_rows
 from txstream.schema import DECODED_COLUMNS, KEYED_TX_COLUMNS
+from txstream.sources.batches import write_batch_attempt
 from txstream.sources.change_log import ChangeLogTable
 from txstream.sources.keyed_table import KeyedTable
 from txstream.streaming import state as state_fns
@@ -72,7 +73,7 @@ def transactions_upsert(
     def batch(df: DataFrame, batch_id: int) -> None:
         df.persist()
         try:
-            rejected_rows(df).write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
+            write_batch_attempt(rejected_rows(df), quarantine_root, batch_id)
             record_latest_transactions(table, accepted_rows(df), batch_id)
         finally:
             df.unpersist()
@@ -253,7 +254,7 @@ def running_totals(messages: DataFrame, out_root: str, checkpoint: str, trigger:
             pick("month", F.col("first_year")).alias("month_first_year"),
             pick("month", F.col("total")).alias("month_total"),
         )
-        rows.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
+        write_batch_attempt(rows, out_root, batch_id)
 
     return _start(updates, batch, checkpoint, trigger)
 
@@ -309,7 +310,7 @@ def dedup_deliveries(messages: DataFrame, out_root: str, checkpoint: str, trigge
     )
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
+        write_batch_attempt(df, out_root, batch_id)
 
     return _start(firsts, batch, checkpoint, trigger)
 
@@ -322,8 +323,8 @@ def decode_quarantine(
     def batch(df: DataFrame, batch_id: int) -> None:
         df.persist()
         try:
-            accepted_rows(df).write.mode("overwrite").parquet(f"{typed_root}/batch={batch_id}")
-            rejected_rows(df).write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
+            write_batch_attempt(accepted_rows(df), typed_root, batch_id)
+            write_batch_attempt(rejected_rows(df), quarantine_root, batch_id)
         finally:
             df.unpersist()
 
@@ -357,7 +358,7 @@ def fanout_stateless(
     def batch(df: DataFrame, batch_id: int) -> None:
         df.persist()
         try:
-            rejected_rows(df).write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
+            write_batch_attempt(rejected_rows(df), quarantine_root, batch_id)
             rows = accepted_rows(df)
             record_latest_transactions(transactions, rows, batch_id)
             if not day.applied("sales_per_day", batch_id):
