@@ -29,12 +29,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txstream.llm.components import connected_components
+from txstream.llm.frequency import frequency_ranks, ranks_of
 from txstream.llm.storage import stored
 from txstream.llm.words import Words, mix, ngrams, text_slices
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 80
-COUNTER_BITS = 18
 FRAGMENT_BITS = 2
 PARITY_WORDS = 8
 LEADERS = 4
@@ -58,32 +58,8 @@ def _node(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], dtype=np.uint64)).view(np.int64)[0])
 
 
-def _count_shingles(size: int) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
-        for batch in batches:
-            for part in text_slices(batch):
-                for _, shingles in _sets(part, size):
-                    np.add.at(counts, shingles >> np.uint64(64 - COUNTER_BITS), 1)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
-
-    return run
-
-
-def shingle_ranks(docs: DataFrame, size: int = SHINGLE_WORDS) -> np.ndarray:
-    """For each hashed counter, 0 for usual shingles, else about the binary logarithm of the excess count.
-
-    All documents are counted. The table has 2**18 counters whatever the input, so it fits the driver
-    and every task. It only sets the order of shingles: any table gives the same links.
-    """
-    counted = docs.select("text").mapInArrow(_count_shingles(size), "counter long, n long")
-    rows = counted.groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << COUNTER_BITS)
-    counts[rows["counter"]] = rows["n"]
-    usual = float(np.median(counts))
-    excess = counts - usual - 5 * np.sqrt(usual) - 8
-    return np.where(excess > 0, 1 + np.log2(np.maximum(excess, 1)), 0).astype(np.uint8)
+def _shingles(size: int) -> Callable:
+    return lambda batch: (shingles for _, shingles in _sets(batch, size))
 
 
 def _sketch(ranks: np.ndarray, size: int, percent: int) -> Callable:
@@ -99,7 +75,7 @@ def _sketch(ranks: np.ndarray, size: int, percent: int) -> Callable:
                 counts, nodes, firsts, parities = [], [], [], []
                 for _, shingles in _sets(part, size):
                     n = len(shingles)
-                    rank = ranks[shingles >> np.uint64(64 - COUNTER_BITS)].astype(np.uint64)
+                    rank = ranks_of(shingles, ranks).astype(np.uint64)
                     ordered = (rank << np.uint64(56)) | (mix(shingles) >> np.uint64(8))
                     keep = n + (-percent * n // 100) + 1 if n else 0
                     odd = np.bincount((shingles & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
@@ -197,7 +173,7 @@ def near_duplicate_components(
     parities = ", ".join(f"{p} long" for p in _PARITIES)
     sketches = stored(
         docs.mapInArrow(
-            _sketch(shingle_ranks(docs, size), size, percent),
+            _sketch(frequency_ranks(docs, _shingles(size)), size, percent),
             f"doc_id long, n_shingles long, node long, firsts array<long>, {parities}",
         ),
         "shingle-sketches",

@@ -17,6 +17,9 @@ SLICE_BYTES = 4 << 20
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
+_LETTERS = np.zeros(256, dtype=bool)
+_LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+
 _random = np.random.default_rng(20240611)
 _BYTE_VALUES = _random.integers(1, 2**63, size=256, dtype=np.uint64)
 _FOLDED_VALUES = _BYTE_VALUES.copy()
@@ -58,9 +61,10 @@ class Words:
     ``rows[i]`` to ``rows[i + 1]`` are the words of text ``i``.
     """
 
-    def __init__(self, texts: pa.Array, fold_case: bool = False):
+    def __init__(self, texts: pa.Array, fold_case: bool = False, punctuation: bool = True):
+        """``fold_case`` ignores the case of A-Z. Without ``punctuation``, ASCII signs part words as white space does."""
         data, offsets = utf8(texts)
-        inside = _IN_WORD[data]
+        inside = (_IN_WORD if punctuation else _LETTERS)[data]
         before, after = np.zeros_like(inside), np.zeros_like(inside)
         before[1:], after[:-1] = inside[:-1], inside[1:]
         before[offsets[:-1][offsets[:-1] < len(data)]] = False
@@ -90,3 +94,8 @@ def ngrams(hashes: np.ndarray, size: int) -> np.ndarray:
     for place in range(size):
         total += hashes[place : place + count] * _PLACES[place]
     return mix(total)
+
+
+def characters(words: Words) -> np.ndarray:
+    """For each byte position, and the end, how many characters (code points) of the array come before it."""
+    return np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
