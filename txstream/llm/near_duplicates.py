@@ -126,8 +126,7 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, perce
     """The pairs ``a, b`` whose similarity reaches ``percent``, from overlaps counted fragment by fragment."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ids = stored(wanted.join(nodes, "node").select("doc_id").distinct(), "near-duplicate-ids")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = _small_if_checked(ids)
     texts = docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi").select("text")
     fragments = stored(
         texts.mapInArrow(_fragments(size), "node long, fragment int, shingles array<long>").dropDuplicates(["node", "fragment"]),
@@ -144,6 +143,11 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, perce
     return overlap.where(F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * percent).select("a", "b")
 
 
+def _small_if_checked(ids: DataFrame) -> DataFrame:
+    """``ids``, a written table, marked to be sent to all tasks if it is small enough."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _lists(nodes: DataFrame) -> DataFrame:
     """``token, node, leader`` for every node that shares one of its first shingles with another node."""
     postings = nodes.select("node", F.explode("firsts").alias("token"))
@@ -217,12 +221,22 @@ def near_duplicate_components(
 
 
 def without_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest ``doc_id``.
+    """``docs`` with one document of each component: the one with the smallest ``doc_id``; all columns stay.
 
-    Of rows that repeat this id, one stays. Rows without an id stay if nothing in their component has one.
+    Of rows that repeat an id, one stays. Rows without an id can't be named, so they all stay but for those
+    with equal texts, of which one does.
     """
-    found = near_duplicate_components(docs, size, percent)
-    keep = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = docs.join(keep, docs["doc_id"].cast("long").eqNullSafe(keep["kept_id"]), "left_semi")
-    named = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.unionByName(kept.where("doc_id is null").dropDuplicates(["text"]))
+    found = stored(near_duplicate_components(docs, size, percent).select("doc_id", "component_id"), "near-duplicates")
+    copies = stored(found.where("doc_id != component_id").select(F.col("doc_id").alias("id")).distinct(), "near-duplicate-ids")
+    repeated = stored(found.groupBy(F.col("doc_id").alias("id")).count().where("count > 1").select("id"), "repeated-ids")
+    number = F.col("doc_id").cast("long")
+    originals = docs.join(_small_if_checked(copies), number == F.col("id"), "left_anti")
+    if repeated.isEmpty():
+        return originals
+    repeated = _small_if_checked(repeated)
+    single = originals.join(repeated, number.eqNullSafe(F.col("id")), "left_anti")
+    several = originals.join(repeated, number.eqNullSafe(F.col("id")), "left_semi")
+    return (
+        single.unionByName(several.where("doc_id is not null").dropDuplicates(["doc_id"]))
+        .unionByName(several.where("doc_id is null").dropDuplicates(["text"]))
+    )
