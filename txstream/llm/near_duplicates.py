@@ -14,8 +14,9 @@ global order of all shingles:
 4. A pair is counted by vertical partitioning: the range of shingle hashes is cut into fragments, the
    overlap is counted in each fragment on its own, and the counts are summed per pair.
 
-A 512-bit parity of the set bounds the difference of two sets from below and drops most pairs that
-can't link before step 4.
+Bounds on the difference of two sets drop most pairs that can't link before step 4: a 512-bit parity of each
+set, the number of early shingles that no other node has, and for long sets a parity of as many bits as they
+have shingles.
 """
 
 from __future__ import annotations
@@ -43,6 +44,12 @@ HOT_RANK = 14
 # Node ids up to this many (8 bytes each) are sent to all tasks; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
+# Shingles below this place of the global order (17 % of the usual ones) are early.
+EARLY = int(0.17 * 2**56)
+
+# Sets of at least this many shingles also have a long parity.
+LONG_SET = 512
+
 _PARITIES = [f"parity{i}" for i in range(PARITY_WORDS)]
 
 
@@ -62,30 +69,41 @@ def _shingles(size: int) -> Callable:
     return lambda batch: (shingles for _, shingles in _sets(batch, size))
 
 
+def _parity(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit, packed. ``bits`` is a power of two."""
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sketch(ranks: np.ndarray, size: int, percent: int) -> Callable:
     """Per document: its node, the size of its set, its first shingles in the global order, its parities."""
     schema = pa.schema(
         [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("firsts", pa.list_(pa.int64()))]
+        + [("early", pa.int64()), ("has_all_early", pa.bool_()), ("long_parity", pa.list_(pa.int64()))]
         + [(name, pa.int64()) for name in _PARITIES]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                counts, nodes, firsts, parities = [], [], [], []
+                counts, nodes, firsts, early, complete, parities, long_parities = [], [], [], [], [], [], []
                 for _, shingles in _sets(part, size):
                     n = len(shingles)
                     rank = ranks_of(shingles, ranks).astype(np.uint64)
                     ordered = (rank << np.uint64(56)) | (mix(shingles) >> np.uint64(8))
                     keep = n + (-percent * n // 100) + 1 if n else 0
-                    odd = np.bincount((shingles & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
                     counts.append(n)
                     nodes.append(_node(shingles) if n else None)
-                    firsts.append(np.partition(ordered, keep - 1)[:keep].view(np.int64) if n else [])
-                    parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                    first = np.partition(ordered, keep - 1)[:keep].view(np.int64) if n else np.empty(0, np.int64)
+                    firsts.append(first)
+                    early.append(int((first <= EARLY).sum()))
+                    complete.append(bool(n and (first > EARLY).any()))
+                    parities.append(_parity(shingles, 64 * PARITY_WORDS))
+                    long_parities.append(_parity(shingles, 1 << n.bit_length()) if n >= LONG_SET else [])
                 columns = np.array(parities).reshape(-1, PARITY_WORDS)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))]
+                    + [pa.array(early, pa.int64()), pa.array(complete), pa.array(long_parities, pa.list_(pa.int64()))]
                     + [pa.array(columns[:, i]) for i in range(PARITY_WORDS)],
                     schema=schema,
                 )
@@ -115,15 +133,40 @@ def _fragments(size: int) -> Callable:
 
 
 def _can_link(a: str, b: str, percent: int) -> Column:
-    """False only where the parities or the sizes of two sets show that their similarity is too low."""
+    """False only where the two sets are shown to differ too much."""
     least_difference = reduce(
         lambda x, y: x + y, (F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in _PARITIES)
     )
-    return least_difference * (100 + percent) <= (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) * (100 - percent)
+    # Where one set has all its early shingles listed, early shingles that only the other has are missing in it.
+    unshared = F.when(F.col(f"{b}.has_all_early"), F.col(f"{a}.unshared")).otherwise(0) + F.when(
+        F.col(f"{a}.has_all_early"), F.col(f"{b}.unshared")
+    ).otherwise(0)
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    most = (sizes[0] + sizes[1]) * (100 - percent)
+    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (unshared * (100 + percent) <= most) & (least_difference * (100 + percent) <= most)
+
+
+def _long_difference(a: str, b: str) -> Column:
+    """A lower bound on the difference of two long sets; the longer parity is folded to the shorter one's length."""
+    shorter = F.least(F.size(a), F.size(b))
+
+    def folded(parity: str) -> Column:
+        halves = F.zip_with(F.slice(parity, 1, shorter), F.slice(parity, shorter + 1, shorter), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(parity) > shorter, halves).otherwise(F.col(parity))
+
+    bits = F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose similarity reaches ``percent``, from overlaps counted fragment by fragment."""
+    parity = nodes.where(F.size("long_parity") > 0)
+    seen = pairs.join(parity.select(F.col("node").alias("a"), F.col("long_parity").alias("long_a")), "a", "left").join(
+        parity.select(F.col("node").alias("b"), F.col("long_parity").alias("long_b")), "b", "left"
+    )
+    difference = F.when(F.col("long_a").isNotNull() & F.col("long_b").isNotNull(), _long_difference("long_a", "long_b")).otherwise(0)
+    close = difference * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    pairs = stored(seen.where(close).select("a", "b", "n_a", "n_b"), "close-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ids = stored(wanted.join(nodes, "node").select("doc_id").distinct(), "near-duplicate-ids")
     ids = _small_if_checked(ids)
@@ -178,13 +221,19 @@ def near_duplicate_components(
     sketches = stored(
         docs.mapInArrow(
             _sketch(frequency_ranks(docs, _shingles(size)), size, percent),
-            f"doc_id long, n_shingles long, node long, firsts array<long>, {parities}",
+            f"doc_id long, n_shingles long, node long, firsts array<long>, early long, has_all_early boolean, long_parity array<long>, {parities}",
         ),
         "shingle-sketches",
     )
     nodes = sketches.where("node is not null").dropDuplicates(["node"])
-    facts = nodes.select("node", "n_shingles", *_PARITIES)
     lists = stored(_lists(nodes), "shingle-lists")
+    shared = lists.where(F.col("token") <= EARLY).groupBy("node").agg(F.count("*").alias("shared"))
+    facts = stored(
+        nodes.join(shared, "node", "left").select(
+            "node", "doc_id", "n_shingles", "has_all_early", (F.col("early") - F.coalesce("shared", F.lit(0))).alias("unshared"), "long_parity", *_PARITIES
+        ),
+        "shingle-facts",
+    )
 
     with_leader = lists.where("node != leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
     a, b = facts.alias("a"), facts.alias("b")
@@ -195,12 +244,12 @@ def near_duplicate_components(
         .where(_can_link("a", "b", percent))
         .select("p.a", "p.b", F.col("a.n_shingles").alias("n_a"), F.col("b.n_shingles").alias("n_b"))
     )
-    links = stored(_links(stored(pairs, "near-duplicate-pairs"), nodes, docs, size, percent), "near-duplicate-links")
+    links = stored(_links(stored(pairs, "near-duplicate-pairs"), facts, docs, size, percent), "near-duplicate-links")
     groups = connected_components(links)
 
     placed = lists.select("token", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_tokens = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = stored(placed.join(open_tokens.select("token"), "token").join(facts, "node"), "open-shingle-lists")
+    rest = stored(placed.join(open_tokens.select("token"), "token").join(facts.drop("doc_id", "long_parity"), "node"), "open-shingle-lists")
     across = (
         rest.alias("a")
         .join(rest.alias("b"), (F.col("a.token") == F.col("b.token")) & (F.col("a.component") < F.col("b.component")) & _can_link("a", "b", percent))
@@ -209,7 +258,7 @@ def near_duplicate_components(
     )
     across = stored(across, "near-duplicate-pairs")
     if not across.isEmpty():
-        more = _links(across, nodes, docs, size, percent)
+        more = stored(_links(across, facts, docs, size, percent), "near-duplicate-links")
         groups = connected_components(more.union(groups.select("node", "component")))
 
     members = sketches.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
