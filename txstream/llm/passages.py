@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txstream.llm.frequency import frequency_ranks, ranks_of
-from txstream.llm.storage import stored
 from txstream.llm.words import Words, characters, mix, text_slices
 
 # A chunk ends after a quarter of all words; which ones depends on five words.
@@ -85,9 +84,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of ``docs`` (``doc_id``, ``text``) that stand in another document as well.
 
     Returns ``doc_id, start, end, n_words, first``: where the passage stands, in characters, its length in
-    words, and whether no document with a smaller id has any part of it, so that this copy can stay while
-    the others go. Runs of repeated chunks of fewer than ``min_words`` words are left out. The ends of a
-    passage can miss a few words, up to the next chunk's end; a passage of more than 50 words is found but
+    words, and whether most of it stands in no document with a smaller id, so that this copy can stay while
+    the others go (a passage with over 16,000 copies keeps one for about as many). Runs of repeated chunks of fewer than ``min_words`` words are left out. The ends of a
+    passage can miss or add a few words, up to the next chunk's end; a passage of more than 50 words is found but
     for about one in 200. Null texts have no passages. Rows without a ``doc_id``, and rows that repeat one,
     count as one document.
     """
@@ -98,24 +97,23 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
     same = Window.partitionBy("digest", "salt")
     document = F.coalesce("doc_id", F.lit(-(2**63)))
-    repeated = stored(
+    repeated = (
         chunks.withColumns({"least": F.min(document).over(same), "most": F.max(document).over(same)})
         .where("least < most")
-        .drop("least", "most", "salt"),
-        "repeated-chunks",
+        .select("doc_id", "start", "end", "word", (F.col("word") + F.col("words")).alias("next"), (F.col("least") == document).alias("first"))
     )
-    origin = repeated.groupBy("digest").agg(F.min(document).alias("origin"))
-    placed = repeated.join(origin, "digest").distinct()
-    in_text = Window.partitionBy("doc_id").orderBy("word", "digest")
-    starts = (F.col("word") != F.coalesce(F.lag(F.col("word") + F.col("words")).over(in_text), F.lit(-1))).cast("int")
-    runs = placed.withColumn("starts", starts).withColumn("run", F.sum("starts").over(in_text))
+    in_text = Window.partitionBy("doc_id").orderBy("word", "next")
+    reached = F.max("next").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    runs = repeated.withColumn("starts", (F.col("word") > F.coalesce(reached, F.lit(-1))).cast("int"))
+    size = F.col("next") - F.col("word")
     return (
-        runs.groupBy("doc_id", "run")
+        runs.withColumn("run", F.sum("starts").over(in_text))
+        .groupBy("doc_id", "run")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            F.sum("words").cast("long").alias("n_words"),
-            F.min(F.col("origin") == document).alias("first"),
+            (F.max("next") - F.min("word")).cast("long").alias("n_words"),
+            (F.sum(F.when(F.col("first"), size).otherwise(-size)) > 0).alias("first"),
         )
         .where(F.col("n_words") >= min_words)
         .drop("run")
