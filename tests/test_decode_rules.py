@@ -32,6 +32,11 @@ def classify_one(spark, value):
         (body(productCategory=...), "missing_required"),
         (body(productPrice="junk"), "bad_value"),
         (body(transactionDate="junk"), "bad_value"),
+        (body(transactionDate="2024-06-08T20:17:14"), "bad_value"),
+        (body(transactionDate="20:17:14"), "bad_value"),
+        (body(transactionDate="2024-06"), "bad_value"),
+        (body(transactionDate="2024-06-08T20:17:14 America/New_York"), "bad_value"),
+        (b"{'transactionId': 't', 'transactionDate': '2024-06-08', 'productCategory': 'Audio'}", "malformed"),
         (body(totalAmount="NaN"), "bad_value"),
         (body(totalAmount=1e14), "bad_value"),
         (body(totalAmount=-1e14), "bad_value"),
@@ -46,6 +51,19 @@ def test_reject_reasons(spark, value, reason):
     assert classify_one(spark, value)["reject_reason"] == reason
 
 
+def test_epoch_milliseconds_may_have_a_fraction(spark):
+    row = classify_one(spark, body(transactionDate=1704067199999.0))
+    assert row["reject_reason"] is None
+    assert row["transaction_date"] == classify_one(spark, body(transactionDate=1704067199999))["transaction_date"]
+
+
+def test_reject_rate_counts_every_message_of_an_hour(spark):
+    from txstream.operators.quality import reject_rate_by_hour
+
+    rows = reject_rate_by_hour(classify_messages(message_frame(spark, [body(), b"null", b"[1]", b""]))).collect()
+    assert (sum(r["messages"] for r in rows), sum(r["rejected_messages"] for r in rows)) == (4, 2)
+
+
 def test_literal_null_is_skipped(spark):
     row = classify_one(spark, b"null")
     assert row["skipped"] and row["reject_reason"] is None

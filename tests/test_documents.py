@@ -129,3 +129,11 @@ def test_encode_documents_matches_reference(spark, data_root):
     tables_dir = f"{data_root}/sf0.01"
     expected = duckdb_frame(tables_dir, reference_sql("encode_documents"))
     assert_same_rows(encode_documents(spark, tables_dir), expected, ["doc_id"], ("doc",))
+
+
+def test_documents_that_are_no_objects_are_copied(spark):
+    from txstream.operators.documents import reindex
+
+    docs = [("a", "[1,2]"), ("b", "7"), ("c", "no json"), ("d", None)]
+    copied = reindex(spark.createDataFrame(docs, "doc_id string, source_json string"), lambda field, value: value)
+    assert sorted(map(tuple, copied.collect())) == docs

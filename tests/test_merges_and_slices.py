@@ -125,7 +125,7 @@ def test_running_totals_do_not_depend_on_slice_width(spark, width):
 @pytest.mark.parametrize("width", [1, 5, 1_000_000])
 def test_prefix_max_matches_a_sequential_scan(spark, width):
     rows = _stream(spark, 70, seed=13)
-    flagged = running.prefix_max_before(rows, "transaction_date", "before", None, slice_width=width).collect()
+    flagged = running.prefix_max_before(rows, "transaction_date", "before", slice_width=width).collect()
     ordered = sorted(rows.collect(), key=lambda r: (r["msg_offset"], r["topic_partition"]))
     best, expected = None, {}
     for r in ordered:

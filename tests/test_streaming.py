@@ -52,17 +52,44 @@ def test_stream_on_odd_rows(spark, data_root, name):
     assert_same_rows(job(spark, tables_dir), expected, key, json_columns)
 
 
-@pytest.mark.parametrize("stop_after_slices", [0, 1, 5, 8])
-def test_restart_at_any_point_gives_one_run(spark, data_root, stop_after_slices):
+@pytest.mark.parametrize("first_share", [0.0, 0.3, 1.0])
+def test_restart_at_any_point_gives_one_run(spark, data_root, first_share):
     tables_dir = f"{data_root}/sf0.001"
     expected = duckdb_frame(tables_dir, reference_sql("restart_from_checkpoint"))
-    got = streams.restart_from_checkpoint(spark, tables_dir, stop_after_slices=stop_after_slices)
+    got = streams.restart_from_checkpoint(spark, tables_dir, first_share=first_share)
     assert_same_rows(got, expected, ["transaction_date"])
 
 
 def test_fanout_job_reports_every_target(spark, data_root):
-    out = streams.sales_fanout_job(spark, f"{data_root}/sf0.001", echo_rows=1)
+    out = streams.sales_fanout_job(spark, f"{data_root}/sf0.001", preview_rows=1)
     got = {r["target"]: r for r in out.collect()}
     assert set(got) == {"transactions", "sales_per_category", "sales_per_day", "sales_per_month", "transactions_index"}
     expected = duckdb_frame(f"{data_root}/sf0.001", reference_sql("transactions_upsert"))
     assert got["transactions"]["rows"] == len(expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_transactions_upsert", "stream_document_index", "stream_dedup_deliveries", "stream_running_totals", "stream_late_records"],
+)
+def test_later_batches_may_hold_earlier_messages(spark, data_root, name, monkeypatch):
+    """The log comes partition by partition, each from its end to its start, a file per batch."""
+    import time
+
+    from pyspark.sql import functions as F
+
+    from txstream.session import new_run_dir
+    from txstream.sources.tables import read_messages
+    from txstream.sources.topic import append_log, read_log_stream
+
+    tables_dir = f"{data_root}/sf0.001"
+    root = new_run_dir(spark, "test-turned-log")
+    messages = read_messages(spark, tables_dir)
+    middle = messages.agg(F.max("msg_offset")).first()[0] // 2
+    for partitions in ("topic_partition >= 6", "topic_partition < 6"):
+        for part in (f"msg_offset > {middle}", f"msg_offset <= {middle}"):
+            append_log(messages.filter(partitions).filter(part).coalesce(1), root)
+            time.sleep(0.05)
+    monkeypatch.setattr(streams, "read_log_stream", lambda spark, path: read_log_stream(spark, root, max_files=1))
+    job, key, json_columns = STREAM_JOBS[name]
+    assert_same_rows(job(spark, tables_dir), duckdb_frame(tables_dir, reference_sql(name)), key, json_columns)

@@ -19,23 +19,30 @@ ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss"
 # Latest instant accepted from epoch milliseconds: 9999-12-31T23:59:59.999Z.
 MAX_EPOCH_MILLIS = 253402300799999
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+# A whole or decimal number, as JSON spells it.
+_NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# ISO-8601: a date and time with an offset or Z, or a bare date.
+_ISO_TEXT = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?))?$"
+)
 
 
 def parse_event_time(raw: Column) -> Column:
     """Read a wire date, cut (not rounded) to the millisecond; null when unreadable.
 
-    An integer (a JSON number or a text of digits) is epoch milliseconds. Any
-    other text is read as an ISO-8601 instant with an offset or ``Z``; a bare date
-    is midnight UTC.
+    A number (or a text of digits) is epoch milliseconds. Any other text must be
+    an ISO-8601 instant with an offset or ``Z``, or a bare date, which is midnight
+    UTC; times without an offset and partial dates are unreadable.
     """
     trimmed = F.trim(raw)
-    millis = F.when(trimmed.rlike(_INTEGER_TEXT), trimmed.try_cast("bigint"))
+    number = trimmed.rlike(_NUMBER_TEXT)
+    millis = F.when(number, trimmed.try_cast("decimal(38,6)").try_cast("bigint"))
     from_millis = F.when(
         F.abs(millis) <= F.lit(MAX_EPOCH_MILLIS), F.timestamp_millis(millis)
     )
-    from_text = F.date_trunc("millisecond", F.try_to_timestamp(raw))
-    return F.when(trimmed.rlike(_INTEGER_TEXT), from_millis).otherwise(from_text)
+    from_text = F.when(trimmed.rlike(_ISO_TEXT), F.date_trunc("millisecond", F.try_to_timestamp(trimmed)))
+    return F.when(number, from_millis).otherwise(from_text)
 
 
 def epoch_millis(ts: Column) -> Column:

@@ -42,7 +42,9 @@ MESSAGE_COLUMNS = ["topic_name", "topic_partition", "msg_offset", "msg_time", "m
 
 # Every wire field read as raw text: strings lose their quotes, numbers keep
 # their spelling, so each value can be validated before it is typed.
-_RAW_SCHEMA = StructType([StructField(name, StringType(), True) for name in WIRE_NAMES])
+_MALFORMED = "_malformed"
+_RAW_SCHEMA = StructType([StructField(name, StringType(), True) for name in [*WIRE_NAMES, _MALFORMED]])
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _MALFORMED}
 
 _NULL_BODY = r"^[ \t\r\n]*null[ \t\r\n]*$"
 
@@ -78,7 +80,7 @@ def classify_messages(messages: DataFrame, topic: str | None = SALES_TOPIC) -> D
                 F.struct(
                     (F.col("_valid") & F.col("_body").rlike(_NULL_BODY)).alias("skipped"),
                     F.when(F.col("_valid"), F.json_object_keys("_body")).alias("_keys"),
-                    F.when(F.col("_valid"), F.from_json("_body", _RAW_SCHEMA)).alias("_raw"),
+                    F.when(F.col("_valid"), F.from_json("_body", _RAW_SCHEMA, _STRICT)).alias("_raw"),
                 )
             )
         ),
@@ -111,7 +113,7 @@ def classify_messages(messages: DataFrame, topic: str | None = SALES_TOPIC) -> D
             bad.append(raw.isNotNull() & value.isNull())
 
     allowed = F.array(*[F.lit(n) for n in WIRE_NAMES])
-    malformed = F.col("_keys").isNull()
+    malformed = F.col("_keys").isNull() | _raw(_MALFORMED).isNotNull()
     unknown = F.size(F.array_except(F.col("_keys"), allowed)) > 0
     missing = F.lit(False)
     for wire in REQUIRED_WIRE:

@@ -61,7 +61,7 @@ def encode_messages(tx: DataFrame) -> DataFrame:
 
 
 def _as_map(source_json: Column) -> Column:
-    return F.try_parse_json(source_json).cast("map<string,variant>")
+    return F.try_variant_get(F.try_parse_json(source_json), "$", "map<string,variant>")
 
 
 def _is_number(v: Column) -> Column:

@@ -36,21 +36,35 @@ def next_commits(read: DataFrame, group_id: str) -> DataFrame:
     )
 
 
+def before(messages: DataFrame, ends: DataFrame) -> DataFrame:
+    """Messages below the ``committed_offset`` that ``ends`` names for their partition."""
+    limits = ends.select(*_POSITION, F.col("committed_offset").alias("_end"))
+    return messages.join(limits, _POSITION).filter(F.col("msg_offset") < F.col("_end")).drop("_end")
+
+
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Per group and partition of the log: commit, log end and unread messages.
 
-    One pass over the log: every message is paired with each group (the group
-    list is one small array, evaluated once as a scalar subquery), matched to
-    that group's commit, and counted per (group, partition) with partial
-    aggregation before the shuffle.
+    The commits of a partition cut its offsets into ranges. Each message is
+    counted once, in its range; a group's unread messages are the ranges from its
+    commit on. So the log is read once and not multiplied by the groups.
     """
     commits = latest_commits(commits)
-    group_ids = commits.select(F.array_sort(F.collect_set("group_id"))).scalar()
-    paired = messages.select(*_POSITION, "msg_offset").withColumn("group_id", F.explode(group_ids))
-    matched = paired.join(commits, ["group_id", *_POSITION], "left")
-    unread = F.col("committed_offset").isNull() | (F.col("msg_offset") >= F.col("committed_offset"))
-    return matched.groupBy("group_id", *_POSITION).agg(
+    cuts = commits.groupBy(*_POSITION).agg(F.array_sort(F.collect_set("committed_offset")).alias("_cuts"))
+    # The last commit at or below the message; null before the first.
+    range_start = F.array_max(F.filter("_cuts", lambda cut: cut <= F.col("msg_offset")))
+    ranges = (
+        messages.select(*_POSITION, "msg_offset")
+        .join(cuts, _POSITION, "left")
+        .groupBy(*_POSITION, range_start.alias("_from"))
+        .agg(F.count(F.lit(1)).alias("_messages"), (F.max("msg_offset") + 1).alias("_end"))
+    )
+    groups = commits.select("group_id").distinct()
+    partitions = ranges.select(*_POSITION).distinct().withColumn("group_id", F.explode(groups.agg(F.collect_set("group_id")).scalar()))
+    wanted = partitions.join(commits, ["group_id", *_POSITION], "left")
+    unread = F.col("committed_offset").isNull() | (F.col("_from") >= F.col("committed_offset"))
+    return wanted.join(ranges, _POSITION).groupBy("group_id", *_POSITION).agg(
         F.max("committed_offset").alias("committed_offset"),
-        (F.max("msg_offset") + 1).alias("log_end_offset"),
-        F.count(F.when(unread, 1)).alias("lag_messages"),
+        F.max("_end").alias("log_end_offset"),
+        F.coalesce(F.sum(F.when(unread, F.col("_messages"))), F.lit(0)).alias("lag_messages"),
     )

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from txstream.functions.time import arrival_order, utc_date
 
-DEFAULT_SLICE_WIDTH = 1_000_000
+# Offsets per slice. A topic has some dozen partitions, so a slice holds some ten thousand rows.
+DEFAULT_SLICE_WIDTH = 5_000
 _ORDER = ["msg_offset", "topic_partition"]
 
 
@@ -135,12 +136,11 @@ def running_month(accepted: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH) -
 
 
 def prefix_max_before(
-    rows: DataFrame, value: str, out: str, initial=None, slice_width: int = DEFAULT_SLICE_WIDTH
+    rows: DataFrame, value: str, out: str, slice_width: int = DEFAULT_SLICE_WIDTH
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows strictly before this one in arrival order.
 
-    ``initial`` is the largest value seen before these rows (a column expression
-    or None). Arrival order is cut into offset slices; each slice is windowed
+    Arrival order is cut into offset slices; each slice is windowed
     on its own and the maxima of earlier slices are carried in from a small
     per-slice aggregate, so no task holds more than one slice.
     """
@@ -159,7 +159,31 @@ def prefix_max_before(
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_slice.select("_slice", F.max("_slice_max").over(earlier).alias("_carry"))
     joined = _null_safe_left_join(staged, carry, ["_slice"])
-    parts = [F.col("_carry"), F.col("_local")]
-    if initial is not None:
-        parts.append(initial)
-    return joined.withColumn(out, F.greatest(*parts)).drop("_slice", "_local", "_upto", "_carry")
+    return joined.withColumn(out, F.greatest("_carry", "_local")).drop("_slice", "_local", "_upto", "_carry")
+
+
+def running_totals(accepted: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH) -> DataFrame:
+    """For every row, the running totals of its category, its instant and its month number."""
+    rows = accepted.select(
+        "topic_partition",
+        "msg_offset",
+        F.col("product_category").alias("category"),
+        F.col("transaction_date").alias("instant"),
+        F.month("transaction_date").cast("int").alias("month"),
+        "total_amount",
+    )
+    date = utc_date(F.col("instant"))
+    rows = running_sum(rows, ["category"], "total_amount", "category_total", {"category_first_date": date}, slice_width)
+    rows = running_sum(rows, ["instant"], "total_amount", "instant_total", None, slice_width)
+    year = F.year("instant").cast("int")
+    return running_sum(rows, ["month"], "total_amount", "month_total", {"month_first_year": year}, slice_width)
+
+
+def late_records(accepted: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH) -> DataFrame:
+    """Per sale day: messages, those that arrived after a later-dated message, and sales."""
+    flagged = prefix_max_before(accepted, "transaction_date", "_before", slice_width=slice_width)
+    return flagged.groupBy(utc_date(F.col("transaction_date")).alias("transaction_date")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("transaction_date") < F.col("_before"), 1)).alias("late_messages"),
+        F.sum("total_amount").alias("total_sales"),
+    )

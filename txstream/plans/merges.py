@@ -50,14 +50,12 @@ def create_sink_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         table = open_sink_table(spark, f"{root}/{name}", name, tables_dir)
         open_sink_table(spark, f"{root}/{name}", name, tables_dir)  # a second create changes nothing
         rows.append(
-            table.read().select(
+            table.read().agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("table_name"),
                 F.array(*[F.lit(k) for k in table.key]).alias("primary_key"),
                 F.array(*[F.lit(f.name) for f in table.schema.fields]).alias("columns"),
+                "rows",
             )
-            .groupBy("table_name", "primary_key", "columns")
-            .count()
-            .withColumnRenamed("count", "rows")
         )
     out = rows[0]
     for r in rows[1:]:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txstream.operators import offsets
 from txstream.operators.decode import decode_transactions
 from txstream.plans.common import start
 from txstream.schema import SALES_TOPIC
+from txstream.session import new_run_dir
 from txstream.sources.tables import read_messages, read_table
 
 DEFAULT_GROUP = "sales-analytics"
@@ -19,28 +21,22 @@ def consumer_lag_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame
     return offsets.consumer_lag(read_messages(spark, tables_dir), read_table(spark, tables_dir, "consumer_offsets"))
 
 
-def unread_transactions(spark: SparkSession, tables_dir: str, group_id: str = DEFAULT_GROUP) -> DataFrame:
-    """Accepted rows of the sales messages ``group_id`` has not read yet."""
-    start(spark)
-    messages = read_messages(spark, tables_dir).filter(f"topic_name = '{SALES_TOPIC}'")
-    unread = offsets.unread_messages(messages, read_table(spark, tables_dir, "consumer_offsets"), group_id)
-    return decode_transactions(unread)
-
-
 def resume_from_committed_offsets(
     spark: SparkSession, tables_dir: str, group_id: str = DEFAULT_GROUP, output_root: str | None = None
 ) -> DataFrame:
-    """Decode what the group has not read; with ``output_root``, write it, then commit.
+    """Decode what the group has not read, write it, then commit the new positions.
 
-    The new positions are committed only after the output is written, so a
-    failure in between makes the next run read the same messages again.
+    The end of each partition is fixed first: messages that arrive meanwhile are
+    neither written nor committed. A failure before the commit makes the next run
+    read the same messages again. Output and commits go below ``output_root``, by
+    default a fresh folder in the shared checkpoint folder.
     """
-    rows = unread_transactions(spark, tables_dir, group_id)
-    if output_root is None:
-        return rows
-    rows.write.mode("errorifexists").parquet(f"{output_root}/transactions")
-    written = spark.read.parquet(f"{output_root}/transactions")
-    messages = read_messages(spark, tables_dir).filter(f"topic_name = '{SALES_TOPIC}'")
+    start(spark)
+    root = output_root or new_run_dir(spark, "resume")
+    messages = read_messages(spark, tables_dir).filter(F.col("topic_name") == SALES_TOPIC)
     unread = offsets.unread_messages(messages, read_table(spark, tables_dir, "consumer_offsets"), group_id)
-    offsets.next_commits(unread, group_id).write.mode("append").parquet(f"{output_root}/commits")
-    return written
+    offsets.next_commits(unread, group_id).write.parquet(f"{root}/ends")
+    ends = spark.read.parquet(f"{root}/ends")
+    decode_transactions(offsets.before(unread, ends)).write.parquet(f"{root}/transactions")
+    ends.write.parquet(f"{root}/commits")
+    return spark.read.parquet(f"{root}/transactions")

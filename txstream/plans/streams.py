@@ -1,21 +1,21 @@
 """Streaming jobs run to completion over the landed message log.
 
-Offline there is no broker, so each job first lays the landed ``sale_messages``
-table out as a replay log of offset slices (about eight micro-batches), then
-runs its streaming query with ``availableNow`` from the earliest offset, with a
-checkpoint in the cluster's shared checkpoint folder, and finally returns the
-target table as a batch DataFrame.
+Offline there is no broker, so each job reads the landed ``sale_messages`` table as
+a stream with ``availableNow``, with a checkpoint in the cluster's shared checkpoint
+folder, and finally returns the target table as a batch DataFrame. Results do not
+depend on how the log is cut into batches.
 """
 
 from __future__ import annotations
 
-import math
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from txstream.operators import running, totals
+from txstream.operators.decode import accepted_rows, classify_messages, rejected_rows
 from txstream.plans.common import start
 from txstream.plans.merges import open_sink_table
 from txstream.schema import DECODED_COLUMNS, INDEX_SCHEMA, REJECT_COLUMNS, SINK_TABLES
@@ -23,21 +23,11 @@ from txstream.sources.batches import read_batches
 from txstream.sources.change_log import ChangeLogTable
 from txstream.session import new_run_dir
 from txstream.sources.keyed_table import KeyedTable
-from txstream.sources.tables import read_messages, read_table
-from txstream.sources.topic import land_log, read_log_stream
+from txstream.sources.tables import read_messages, read_table, table_path
+from txstream.sources.topic import append_log, read_log_stream
 from txstream.streaming import jobs
 
 AVAILABLE_NOW = {"availableNow": True}
-REPLAY_BATCHES = 8
-
-LATE_SCHEMA = StructType(
-    [
-        StructField("transaction_date", DateType(), False),
-        StructField("messages", LongType(), True),
-        StructField("late_messages", LongType(), True),
-        StructField("total_sales", DoubleType(), True),
-    ]
-)
 
 
 @contextmanager
@@ -56,19 +46,22 @@ def state_partitions(spark: SparkSession):
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def slice_width_for(messages: DataFrame, batches: int = REPLAY_BATCHES) -> int:
-    """Offsets per slice so that the log replays in about ``batches`` micro-batches."""
-    top = messages.agg(F.max("msg_offset")).first()[0]
-    return max(1, math.ceil(((top or 0) + 1) / batches))
-
-
 def replay(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, DataFrame]:
-    """A fresh run folder with the landed log laid out for replay, and its stream."""
+    """A fresh run folder, and the landed log as a stream, read in place."""
     start(spark)
-    root = new_run_dir(spark, name)
-    messages = read_messages(spark, tables_dir)
-    land_log(messages, f"{root}/log", slice_width_for(messages))
-    return root, read_log_stream(spark, f"{root}/log")
+    return new_run_dir(spark, name), read_log_stream(spark, table_path(tables_dir, "sale_messages"))
+
+
+def decoded_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Stream the topic into a typed table of accepted rows, and return the table.
+
+    What depends on arrival order is derived from this table: a batch can bring
+    messages that arrived before those of earlier batches, so no running state of
+    the stream could be right before the end.
+    """
+    root, messages = replay(spark, tables_dir, name)
+    run(lambda: jobs.decode_quarantine(messages, f"{root}/typed", f"{root}/quarantine", f"{root}/checkpoint", AVAILABLE_NOW))
+    return read_batches(spark, f"{root}/typed", DECODED_COLUMNS, accepted_rows(classify_messages(messages)).schema)
 
 
 def run(query) -> None:
@@ -157,55 +150,45 @@ def stream_month_total_as_coded(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stream_day_total_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the topic into day totals built from per-instant running totals."""
-    root, messages = replay(spark, tables_dir, "stream-day-as-coded")
-    table = _empty_table(spark, f"{root}/table", "sales_per_day", ["transaction_date"])
-    run(lambda: jobs.day_total_as_coded(messages, table, f"{root}/checkpoint", AVAILABLE_NOW))
-    return table.read()
+    """Stream the topic, and total the running totals of its instants per day."""
+    return totals.day_total_as_coded(running.running_instant(decoded_log(spark, tables_dir, "stream-day-as-coded")))
 
 
-def restart_from_checkpoint(spark: SparkSession, tables_dir: str, stop_after_slices: int | None = None) -> DataFrame:
+def restart_from_checkpoint(spark: SparkSession, tables_dir: str, first_share: float = 0.5) -> DataFrame:
     """Stop the day-totals stream part-way, crash once after a write, restart; same table.
 
-    The log is landed in two parts. The query first runs over the first part
-    and stops. The second part is landed and the query restarts from its
-    checkpoint, failing once right after the write of its first new batch and
-    before Spark commits that batch; a third start replays that batch, which
-    the table's ledger skips, and finishes the stream.
+    The log is landed in two parts; the first holds the offsets below
+    ``first_share`` of the highest. The query runs over it and stops. The second
+    part is landed and the query restarts from its checkpoint, failing once right
+    after the write of its first new batch and before Spark commits that batch; a
+    third start replays that batch, which the table's ledger skips, and finishes
+    the stream.
     """
     start(spark)
     root = new_run_dir(spark, "restart")
     messages = read_messages(spark, tables_dir)
-    width = slice_width_for(messages)
-    top = messages.agg(F.max("msg_offset")).first()[0] or 0
-    cut = (stop_after_slices if stop_after_slices is not None else REPLAY_BATCHES // 2) * width
-    land_log(messages.filter(F.col("msg_offset") < cut), f"{root}/log", width)
+    cut = ((messages.agg(F.max("msg_offset")).first()[0] or 0) + 1) * first_share
     table = open_sink_table(spark, f"{root}/sales_per_day", "sales_per_day", tables_dir)
-    checkpoint = f"{root}/checkpoint"
+    crashed = []
 
-    run(lambda: jobs.sales_per_day(read_log_stream(spark, f"{root}/log"), table, checkpoint, AVAILABLE_NOW))
+    def fail_once(batch_id: int) -> bool:
+        crashed.append(batch_id)
+        return len(crashed) == 1
 
-    if cut <= top:
-        land_log(messages.filter(F.col("msg_offset") >= cut), f"{root}/log", width)
-        crashed = []
+    def query(**options):
+        log = read_log_stream(spark, f"{root}/log", max_files=1)
+        return lambda: jobs.sales_per_day(log, table, f"{root}/checkpoint", AVAILABLE_NOW, **options)
 
-        def fail_once(batch_id: int) -> bool:
-            if crashed:
-                return False
-            crashed.append(batch_id)
-            return True
-
-        query = start_query(
-            lambda: jobs.sales_per_day(
-                read_log_stream(spark, f"{root}/log"), table, checkpoint, AVAILABLE_NOW, fail_after_write=fail_once
-            )
-        )
-        try:
-            query.awaitTermination()
-        except Exception as error:
-            if "stopped after writing batch" not in str(error):
-                raise
-        run(lambda: jobs.sales_per_day(read_log_stream(spark, f"{root}/log"), table, checkpoint, AVAILABLE_NOW))
+    append_log(messages.filter(F.col("msg_offset") < cut), f"{root}/log")
+    run(query())
+    append_log(messages.filter(F.col("msg_offset") >= cut), f"{root}/log")
+    failing = start_query(query(fail_after_write=fail_once))
+    try:
+        failing.awaitTermination()
+    except Exception as error:
+        if "stopped after writing batch" not in str(error):
+            raise
+    run(query())
     return table.read()
 
 
@@ -234,40 +217,35 @@ RUNNING_COLUMNS = [
 
 def stream_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every accepted message, running totals per category, instant and month number."""
-    root, messages = replay(spark, tables_dir, "stream-running")
-    run(lambda: jobs.running_totals(messages, f"{root}/out", f"{root}/checkpoint", AVAILABLE_NOW))
-    return read_batches(spark, f"{root}/out", RUNNING_COLUMNS)
+    return running.running_totals(decoded_log(spark, tables_dir, "stream-running")).select(*RUNNING_COLUMNS)
 
 
 def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily totals with no lateness limit, counting the late messages each day received."""
-    root, messages = replay(spark, tables_dir, "stream-late")
-    table = KeyedTable(spark, f"{root}/late").create_if_absent(LATE_SCHEMA, ["transaction_date"])
-    run(lambda: jobs.late_records(messages, table, f"{root}/checkpoint", AVAILABLE_NOW))
-    return table.read()
+    return running.late_records(decoded_log(spark, tables_dir, "stream-late"))
 
 
 def stream_dedup_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded stream without repeated deliveries of the same message."""
     root, messages = replay(spark, tables_dir, "stream-dedup")
     run(lambda: jobs.dedup_deliveries(messages, f"{root}/out", f"{root}/checkpoint", AVAILABLE_NOW))
-    return read_batches(spark, f"{root}/out", DECODED_COLUMNS)
+    digests = [StructField("key_digest", StringType()), StructField("value_digest", StringType())]
+    schema = StructType([*digests, *accepted_rows(classify_messages(messages)).schema.fields])
+    return jobs.first_deliveries(read_batches(spark, f"{root}/out", schema.names, schema)).select(*DECODED_COLUMNS)
 
 
 def stream_decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the stream: typed table of accepted rows and quarantine of rejects."""
     root, messages = replay(spark, tables_dir, "stream-quarantine")
     run(lambda: jobs.decode_quarantine(messages, f"{root}/typed", f"{root}/quarantine", f"{root}/checkpoint", AVAILABLE_NOW))
-    return read_batches(spark, f"{root}/quarantine", REJECT_COLUMNS)
+    return read_batches(spark, f"{root}/quarantine", REJECT_COLUMNS, rejected_rows(classify_messages(messages)).schema)
 
 
-def sales_fanout_job(spark: SparkSession, tables_dir: str, echo_rows: int = 5) -> DataFrame:
-    """The whole job: one topic feeds four tables, the document index and a console echo.
+def sales_fanout_job(spark: SparkSession, tables_dir: str, preview_rows: int = 0) -> DataFrame:
+    """The whole job: one read of the topic feeds four tables and the document index.
 
-    Runs four checkpointed queries over the same log: one stateless query that
-    writes the transactions table, the day totals and the index from each
-    persisted batch; two stateful totals queries; and the console echo. Returns
-    each target's name, committed version and row count.
+    The tables are created first. Returns each target's name, committed version
+    and row count.
     """
     root, messages = replay(spark, tables_dir, "fanout")
     transactions = transactions_table(spark, f"{root}/transactions", tables_dir)
@@ -275,17 +253,16 @@ def sales_fanout_job(spark: SparkSession, tables_dir: str, echo_rows: int = 5) -
     day = open_sink_table(spark, f"{root}/sales_per_day", "sales_per_day", tables_dir)
     month = open_sink_table(spark, f"{root}/sales_per_month", "sales_per_month", tables_dir)
     index = document_index_table(spark, f"{root}/index", tables_dir)
-    starters = [
-        lambda: jobs.fanout_stateless(
-            messages, transactions, day, index, f"{root}/quarantine", f"{root}/checkpoints/rows", AVAILABLE_NOW
-        ),
-        lambda: jobs.sales_per_category(messages, category, f"{root}/checkpoints/category", AVAILABLE_NOW),
-        lambda: jobs.sales_per_month(messages, month, f"{root}/checkpoints/month", AVAILABLE_NOW),
-        lambda: jobs.console_echo(messages, f"{root}/checkpoints/console", AVAILABLE_NOW, echo_rows),
+    streamed = [
+        _empty_table(spark, f"{root}/streamed/{name}", name, table.key)
+        for name, table in (("sales_per_category", category), ("sales_per_month", month))
     ]
-    queries = [start_query(s) for s in starters]
-    for q in queries:
-        run(q)
+    run(
+        lambda: jobs.fanout(
+            messages, transactions, index, day, (category, streamed[0]), (month, streamed[1]),
+            f"{root}/quarantine", f"{root}/checkpoint", AVAILABLE_NOW, preview_rows,
+        )
+    )
     targets = {
         "transactions": transactions,
         "sales_per_category": category,

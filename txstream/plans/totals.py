@@ -81,13 +81,4 @@ def double_count_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_records_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sale day: messages, those that arrived after a later-dated message, and sales."""
-    from pyspark.sql import functions as F
-
-    from txstream.functions.time import utc_date
-
-    flagged = running.prefix_max_before(accepted(spark, tables_dir), "transaction_date", "_before")
-    return flagged.groupBy(utc_date(F.col("transaction_date")).alias("transaction_date")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(F.col("transaction_date") < F.col("_before"), 1)).alias("late_messages"),
-        F.sum("total_amount").alias("total_sales"),
-    )
+    return running.late_records(accepted(spark, tables_dir))

@@ -12,10 +12,11 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from txstream.sources.keyed_table import _fs
+
 
 def write_batch_attempt(df: DataFrame, root: str, batch_id) -> str:
     """Write one attempt of batch ``batch_id`` below ``root``; returns its folder."""
@@ -25,13 +26,20 @@ def write_batch_attempt(df: DataFrame, root: str, batch_id) -> str:
     return path
 
 
-def read_batches(spark: SparkSession, root: str, columns: list[str], schema: StructType | None = None) -> DataFrame:
-    """All batches below ``root``, one attempt (the latest) per batch."""
-    try:
-        rows = spark.read.parquet(root)
-    except Exception:
-        if schema is None:
-            raise
+def read_batches(spark: SparkSession, root: str, columns: list[str], schema: StructType) -> DataFrame:
+    """All batches below ``root``, one attempt (the latest) per batch; no rows if nothing was written."""
+    fs, path = _fs(spark, root)
+    batches = fs.listStatus(path) if fs.exists(path) else []
+    chosen = []
+    for batch in batches:
+        # An attempt counts once its job has committed; names sort by time.
+        attempts = [a.getPath() for a in fs.listStatus(batch.getPath()) if fs.exists(_child(spark, a.getPath(), "_SUCCESS"))]
+        if attempts:
+            chosen.append(max(attempts, key=lambda attempt: attempt.getName()).toString())
+    if not chosen:
         return spark.createDataFrame([], schema).select(*columns)
-    latest = F.max("attempt").over(Window.partitionBy("batch"))
-    return rows.withColumn("_latest", latest).filter(F.col("attempt") == F.col("_latest")).select(*columns)
+    return spark.read.schema(schema).parquet(*chosen).select(*columns)
+
+
+def _child(spark: SparkSession, folder, name: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, name)

@@ -4,21 +4,26 @@ A large table such as the transactions table should not be rewritten for every
 micro-batch. Here a batch writes only its own rows, to a new attempt folder
 below ``changes/batch=<id>``; a replayed batch writes the same rows again, which
 changes no key's newest row, so a replay is harmless. Reading reduces the base and all later changes in one
-aggregation per key: the row with the highest (batch id, offset, partition)
-wins. :meth:`compact` folds the changes into a new base version, recording the
-last folded batch so that reads skip the folded folders.
+aggregation per key: the row with the highest (offset, partition) wins, in
+whichever batch it came. :meth:`compact` folds the changes into a new base
+version, with the arrival order of each row, and records the last folded batch so
+that reads skip the folded folders.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from txstream.sources.batches import write_batch_attempt
 from txstream.sources.keyed_table import KeyedTable, _fs
 
 
+# Arrival of the row that a base version holds; null for rows that no message brought.
+_ARRIVAL = [StructField("msg_offset", LongType(), True), StructField("topic_partition", IntegerType(), True)]
+
+
 class ChangeLogTable:
     """A keyed table under ``root``: ``base`` (a :class:`KeyedTable`) and ``changes``."""
 
@@ -29,8 +34,9 @@ class ChangeLogTable:
 
     def create_if_absent(self, schema: StructType, key: list[str], seed: DataFrame | None = None) -> "ChangeLogTable":
         fresh = self.base.latest_commit() is None
-        self.base.create_if_absent(schema, key)
+        self.base.create_if_absent(StructType([*schema.fields, *_ARRIVAL]), key)
         if fresh and seed is not None:
+            seed = seed.withColumns({f.name: F.lit(None).cast(f.dataType) for f in _ARRIVAL})
             self.base.commit(seed, "seed", "seed", {"folded_through": -1})
         return self
 
@@ -40,8 +46,7 @@ class ChangeLogTable:
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Record one batch's rows; they must carry ``msg_offset`` and ``topic_partition``."""
-        columns = [f.name for f in self.base.schema.fields]
-        write_batch_attempt(rows.select(*columns, "msg_offset", "topic_partition"), f"{self.root}/changes", batch_id)
+        write_batch_attempt(rows.select(*self.base.schema.names), f"{self.root}/changes", batch_id)
 
     def _changes(self) -> DataFrame | None:
         fs, path = _fs(self.spark, f"{self.root}/changes")
@@ -51,32 +56,21 @@ class ChangeLogTable:
         changes = self.spark.read.parquet(f"{self.root}/changes")
         return changes.filter(F.col("batch") > folded)
 
-    def read(self) -> DataFrame:
-        """The current table: for each key, the newest row of the base and the changes."""
-        schema = self.base.schema
-        key = self.key
-        values = [f.name for f in schema.fields if f.name not in key]
-        base = self.base.read().select(
-            *key,
-            F.struct(*values).alias("_row"),
-            F.struct(
-                F.lit(-1).cast("long").alias("b"), F.lit(-1).cast("long").alias("o"), F.lit(-1).alias("p")
-            ).alias("_rank"),
-        )
+    def _newest(self) -> DataFrame:
+        """For each key, the row of the base and the changes that arrived last, with its arrival."""
+        names = self.base.schema.names
         changes = self._changes()
         if changes is None:
-            return self.base.read()
-        ranked = changes.select(
-            *key,
-            F.struct(*values).alias("_row"),
-            F.struct(
-                F.col("batch").cast("long").alias("b"),
-                F.col("msg_offset").cast("long").alias("o"),
-                F.col("topic_partition").alias("p"),
-            ).alias("_rank"),
-        )
-        merged = base.unionByName(ranked).groupBy(*key).agg(F.max_by("_row", "_rank").alias("_row"))
-        return merged.select(*key, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*schema.names)
+            return self.base.read().select(*names)
+        values = [c for c in names if c not in self.key]
+        arrival = F.struct(F.coalesce("msg_offset", F.lit(-1)), F.coalesce("topic_partition", F.lit(-1)))
+        rows = self.base.read().select(*names).unionByName(changes.select(*names))
+        newest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), arrival).alias("_row"))
+        return newest.select(*self.key, "_row.*").select(*names)
+
+    def read(self) -> DataFrame:
+        """The current table: the newest row of each key."""
+        return self._newest().drop(*(f.name for f in _ARRIVAL))
 
     def compact(self) -> None:
         """Fold every recorded batch into a new base version."""
@@ -86,4 +80,4 @@ class ChangeLogTable:
         last = changes.agg(F.max("batch")).first()[0]
         if last is None:
             return
-        self.base.commit(self.read(), "compact", int(last), {"folded_through": int(last)})
+        self.base.commit(self._newest(), "compact", int(last), {"folded_through": int(last)})

@@ -22,19 +22,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files split into fewer partitions.
+def read_messages(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    """The landed message log (``sale_messages``), dealt to ``partitions`` tasks if the caller asks for it.
 
-    A large log is read as many file splits and is left alone. A log landed as a
-    few big row groups would otherwise be parsed by one task per row group; a
-    round-robin repartition of the raw rows lets every core decode.
+    A log landed as one large row group is otherwise decoded by one task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed message log (``sale_messages``), spread over all cores."""
-    return spread(read_table(spark, tables_dir, "sale_messages"))
+    messages = read_table(spark, tables_dir, "sale_messages")
+    return messages.repartition(partitions) if partitions else messages

@@ -4,17 +4,12 @@ Online, the topic is Kafka: :func:`read_kafka_stream` subscribes from the
 earliest offset and maps Kafka's columns to the message schema, and
 :func:`publish_kafka` writes keyed messages. Offline, a landed message table
 (one row per message, as ``sale_messages``) stands in for the topic:
-:func:`land_log` lays it out as a *replay log* of Parquet slices, each holding
-one range of offsets across all partitions, as one file per slice, and
-:func:`read_log_stream` reads it as a stream, one or more slices per
-micro-batch. Because arrival order sorts by offset first, every micro-batch of
-a replay log holds only messages that arrive after all messages of earlier
-micro-batches.
+:func:`read_log_stream` reads it in place as a stream. The order in which its
+files come says nothing about arrival, and no job relies on it.
 """
 
 from __future__ import annotations
 
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,8 +67,9 @@ def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = SALE
 def publish_files(messages: DataFrame, path: str, topic: str = SALES_TOPIC, partitions: int = 12) -> None:
     """Append ``(msg_key, msg_value)`` rows to a file-backed topic folder.
 
-    Rows are grouped by the key's hash into ``partitions`` topic partitions, so
-    that all versions of one transaction land in one partition, as with Kafka.
+    The key's hash picks one of ``partitions`` topic partitions, so that all
+    versions of one transaction land in one partition, as with Kafka. Every task
+    writes its own rows, so a topic partition can be written by many.
     """
     keyed = messages.select(
         F.lit(topic).alias("topic_name"),
@@ -81,60 +77,23 @@ def publish_files(messages: DataFrame, path: str, topic: str = SALES_TOPIC, part
         "msg_key",
         "msg_value",
     )
-    keyed.repartition(partitions, "topic_partition").write.mode("append").partitionBy(
-        "topic_partition"
-    ).parquet(path)
+    keyed.write.mode("append").partitionBy("topic_partition").parquet(path)
 
 
-def land_log(messages: DataFrame, root: str, slice_width: int) -> int:
-    """Lay out landed messages as a replay log of offset slices; returns the slice count.
+def append_log(messages: DataFrame, root: str) -> None:
+    """Append landed messages to a replay log; every task writes its own file."""
+    messages.select(*MESSAGE_SCHEMA.names).write.mode("append").parquet(root)
 
-    Slice ``s`` holds every message with ``s * slice_width <= msg_offset <
-    (s + 1) * slice_width``, in all partitions, as one file in folder
-    ``slice=<s>``, all written by one job. The files' modification times are then
-    set in slice order, which is the order a file stream reads them in, so a
-    slice is never split across micro-batches and micro-batches follow arrival
-    order.
+
+def read_log_stream(
+    spark: SparkSession, root: str, max_bytes: int = 1 << 30, max_files: int | None = None
+) -> DataFrame:
+    """Read landed messages, a Parquet file or folder, as a stream in batches of about ``max_bytes``.
+
+    ``max_files`` bounds a batch by its number of files instead.
     """
-    sliced = messages.withColumn("slice", F.floor(F.col("msg_offset") / F.lit(slice_width)).cast("long"))
-    target = root.rstrip("/")
-    spark = messages.sparkSession
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def files():
-        found = {}
-        if fs.exists(path):
-            for status in fs.listStatus(path):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith("slice="):
-                    for f in fs.listStatus(status.getPath()):
-                        if f.getPath().getName().endswith(".parquet"):
-                            found[f.getPath().toString()] = (int(name.split("=", 1)[1]), f)
-        return found
-
-    before = files()
-    sliced.repartition("slice").write.mode("append").partitionBy("slice").parquet(target)
-    after = files()
-    written = sorted((s, p) for p, (s, _) in after.items() if p not in before)
-    newest = max([0] + [f.getModificationTime() for _, f in after.values()])
-    stamp = max(newest + 1000, int(time.time() * 1000))
-    slices = sorted({s for s, _ in written})
-    for s in slices:
-        for _, p in [w for w in written if w[0] == s]:
-            fs.setTimes(after[p][1].getPath(), stamp, -1)
-        stamp += 1000
-    return len(slices)
-
-
-def read_log_stream(spark: SparkSession, root: str, slices_per_batch: int = 1) -> DataFrame:
-    """Read a replay log as a stream of messages, ``slices_per_batch`` slices per batch."""
-    stream = (
-        spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("maxFilesPerTrigger", str(slices_per_batch))
-        .option("latestFirst", "false")
-        .option("maxFileAge", "3650d")
-        .parquet(root.rstrip("/"))
-    )
-    return stream.select(*MESSAGE_SCHEMA.names)
+    limit = ("maxFilesPerTrigger", str(max_files)) if max_files else ("maxBytesPerTrigger", str(max_bytes))
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option(*limit).option("maxFileAge", "3650d")
+    # A file stream takes a folder or a pattern; this pattern matches just ``root``, which may be one file.
+    root = root.rstrip("/")
+    return stream.parquet(f"{root[:-1]}[{root[-1]}]").select(*MESSAGE_SCHEMA.names)

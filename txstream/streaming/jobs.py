@@ -15,16 +15,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from txstream.functions.time import utc_date
-from txstream.operators import documents, latest, merge, running, totals
+from txstream.functions.time import arrival_order
+from txstream.operators import documents, latest, merge, totals
 from txstream.operators.decode import accepted_rows, classify_messages, rejected_rows
 from txstream.schema import DECODED_COLUMNS, KEYED_TX_COLUMNS
 from txstream.sources.batches import write_batch_attempt
 from txstream.sources.change_log import ChangeLogTable
 from txstream.sources.keyed_table import KeyedTable
-from txstream.streaming import state as state_fns
 
 # Bounded retries of a failed sink write, as a JDBC sink retries a batch.
 WRITE_ATTEMPTS = 5
@@ -116,36 +114,6 @@ def month_total_as_coded(messages, table, checkpoint, trigger, writer="month_as_
     return replace_totals(messages, table, totals.month_total_as_coded, checkpoint, trigger, writer)
 
 
-def day_total_as_coded(messages, table, checkpoint, trigger, writer="day_as_coded"):
-    """Every running total of a millisecond instant added to its day, exactly once per batch.
-
-    The per-instant running totals come from the keyed state; each batch adds
-    the totals it emitted to their days through the ledgered additive merge.
-    """
-    updates = (
-        _running_inputs(messages)
-        .filter(F.col("kind") == "instant")
-        .groupBy("kind", "key")
-        .applyInPandasWithState(
-            state_fns.running_totals,
-            state_fns.RUNNING_OUTPUT,
-            state_fns.RUNNING_STATE,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        if table.applied(writer, batch_id):
-            return
-        delta = df.groupBy(
-            utc_date(F.timestamp_millis(F.col("key").cast("long"))).alias("transaction_date")
-        ).agg(F.sum("total").alias("total_sales"))
-        with_retries(lambda: table.commit(merge.add_by_key(table.read(), delta, table.key), writer, batch_id))
-
-    return _start(updates, batch, checkpoint, trigger)
-
-
 class InjectedFailure(RuntimeError):
     """Raised on purpose to stop a stream between a sink write and the batch commit."""
 
@@ -194,125 +162,29 @@ def document_index(messages: DataFrame, index: ChangeLogTable, checkpoint: str,
     return _start(classify_messages(messages), batch, checkpoint, trigger)
 
 
-def _running_inputs(messages: DataFrame) -> DataFrame:
-    rows = accepted_rows(classify_messages(messages))
-    keyed = F.array(
-        F.struct(
-            F.lit("category").alias("kind"),
-            F.col("product_category").alias("key"),
-            utc_date(F.col("transaction_date")).alias("first_date"),
-            F.lit(None).cast("int").alias("first_year"),
-        ),
-        F.struct(
-            F.lit("instant").alias("kind"),
-            F.unix_millis("transaction_date").cast("string").alias("key"),
-            F.lit(None).cast("date").alias("first_date"),
-            F.lit(None).cast("int").alias("first_year"),
-        ),
-        F.struct(
-            F.lit("month").alias("kind"),
-            F.month("transaction_date").cast("string").alias("key"),
-            F.lit(None).cast("date").alias("first_date"),
-            F.year("transaction_date").cast("int").alias("first_year"),
-        ),
-    )
-    return rows.select(
-        "topic_partition", "msg_offset", F.col("total_amount").alias("amount"), F.explode(keyed).alias("k")
-    ).select("topic_partition", "msg_offset", "amount", "k.*")
-
-
-def running_totals(messages: DataFrame, out_root: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """After every accepted message: running totals per category, instant and month number.
-
-    Each message is fanned out to its three keys; the keyed state keeps each
-    key's total and first date or year, never expiring. The three updates of a
-    message are joined back into one row per message in the batch sink.
-    """
-    updates = (
-        _running_inputs(messages)
-        .groupBy("kind", "key")
-        .applyInPandasWithState(
-            state_fns.running_totals,
-            state_fns.RUNNING_OUTPUT,
-            state_fns.RUNNING_STATE,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-
-    def pick(kind: str, column):
-        return F.max(F.when(F.col("kind") == kind, column))
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.groupBy("topic_partition", "msg_offset").agg(
-            pick("category", F.col("key")).alias("category"),
-            pick("category", F.col("first_date")).alias("category_first_date"),
-            pick("category", F.col("total")).alias("category_total"),
-            F.timestamp_millis(pick("instant", F.col("key")).cast("long")).alias("instant"),
-            pick("instant", F.col("total")).alias("instant_total"),
-            pick("month", F.col("key")).cast("int").alias("month"),
-            pick("month", F.col("first_year")).alias("month_first_year"),
-            pick("month", F.col("total")).alias("month_total"),
-        )
-        write_batch_attempt(rows, out_root, batch_id)
-
-    return _start(updates, batch, checkpoint, trigger)
-
-
-def late_records(messages: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict, writer="late"):
-    """Daily message counts, late-message counts and totals, with no lateness limit.
+def dedup_deliveries(messages: DataFrame, out_root: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Keep the first delivery of each message: equal key and body, earliest arrival.
 
-    A row is late when its date is earlier than the latest date among rows that
-    arrived before it. The latest date seen so far is committed with the table,
-    in the same commit as the batch's counts.
+    The state holds the earliest row of each delivery, and a batch writes those it
+    changed. A later batch can bring an earlier delivery, so readers take the
+    earliest of what was written (:func:`first_deliveries`).
     """
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        if table.applied(writer, batch_id):
-            return
-        rows = accepted_rows(df).persist()
-        try:
-            seen = table.state().get("max_date_micros")
-            initial = None if seen is None else F.timestamp_micros(F.lit(int(seen)))
-            flagged = running.prefix_max_before(rows, "transaction_date", "_before", initial)
-            delta = flagged.groupBy(utc_date(F.col("transaction_date")).alias("transaction_date")).agg(
-                F.count(F.lit(1)).alias("messages"),
-                F.count(F.when(F.col("transaction_date") < F.col("_before"), 1)).alias("late_messages"),
-                F.sum("total_amount").alias("total_sales"),
-            )
-            newest = rows.agg(F.max(F.unix_micros("transaction_date"))).first()[0]
-            if seen is not None and (newest is None or newest < seen):
-                newest = seen
-            both = table.read().unionByName(delta)
-            merged = both.groupBy("transaction_date").agg(
-                F.sum("messages").alias("messages"),
-                F.sum("late_messages").alias("late_messages"),
-                F.sum("total_sales").alias("total_sales"),
-            )
-            state = {} if newest is None else {"max_date_micros": int(newest)}
-            with_retries(lambda: table.commit(merged, writer, batch_id, state))
-        finally:
-            rows.unpersist()
-
-    return _start(classify_messages(messages), batch, checkpoint, trigger)
-
-
-def dedup_deliveries(messages: DataFrame, out_root: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Accepted rows without repeated deliveries (same key and body), the first kept."""
     rows = accepted_rows(classify_messages(messages), keep_message_columns=True).select(
         *DECODED_COLUMNS,
-        F.sha2(F.col("msg_key"), 256).alias("_key_digest"),
-        F.sha2(F.col("msg_value"), 256).alias("_value_digest"),
-    )
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.select(*DECODED_COLUMNS).schema)
-    firsts = rows.groupBy("_key_digest", "_value_digest").applyInPandasWithState(
-        state_fns.first_delivery, schema, state_fns.SEEN_STATE, "append", GroupStateTimeout.NoTimeout
+        F.sha2(F.col("msg_key"), 256).alias("key_digest"),
+        F.sha2(F.col("msg_value"), 256).alias("value_digest"),
     )
 
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch_attempt(df, out_root, batch_id)
 
-    return _start(firsts, batch, checkpoint, trigger)
+    return _start(first_deliveries(rows), batch, checkpoint, trigger, output_mode="update")
+
+
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """The row that arrived first for each ``key_digest`` and ``value_digest``."""
+    first = F.min_by(F.struct(*DECODED_COLUMNS), arrival_order())
+    return rows.groupBy("key_digest", "value_digest").agg(first.alias("_row")).select("key_digest", "value_digest", "_row.*")
 
 
 def decode_quarantine(
@@ -331,41 +203,50 @@ def decode_quarantine(
     return _start(classify_messages(messages), batch, checkpoint, trigger)
 
 
-def console_echo(messages: DataFrame, checkpoint: str, trigger: dict, rows: int = 20) -> StreamingQuery:
-    """Print decoded transactions to the console, ``rows`` per batch, untruncated."""
-    decoded = accepted_rows(classify_messages(messages))
-    return (
-        decoded.writeStream.format("console")
-        .option("numRows", str(rows))
-        .option("truncate", "false")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+def _keep_totals(target: KeyedTable, streamed: KeyedTable, delta: DataFrame, writer: str, batch_id: int) -> None:
+    """Add a batch to the totals of the stream, and put these in place of the target's."""
+    if not streamed.applied(writer, batch_id):
+        with_retries(lambda: streamed.commit(merge.add_by_key(streamed.read(), delta, streamed.key), writer, batch_id))
+    if not target.applied(writer, batch_id):
+        with_retries(
+            lambda: target.commit(merge.replace_by_key(target.read(), streamed.read(), target.key), writer, batch_id)
+        )
 
 
-def fanout_stateless(
+def fanout(
     messages: DataFrame,
     transactions: ChangeLogTable,
-    day: KeyedTable,
     index: ChangeLogTable,
+    day: KeyedTable,
+    category: tuple[KeyedTable, KeyedTable],
+    month: tuple[KeyedTable, KeyedTable],
     quarantine_root: str,
     checkpoint: str,
     trigger: dict,
+    preview_rows: int = 0,
 ) -> StreamingQuery:
-    """One read of each batch feeds the transactions table, the day totals and the index."""
+    """One query: each batch is read and decoded once and feeds every target.
+
+    ``category`` and ``month`` are each a target and the table of the stream's own
+    totals. ``preview_rows`` prints that many decoded rows of a batch; it is off by
+    default and fetches no more rows than it prints.
+    """
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df.persist()
         try:
             write_batch_attempt(rejected_rows(df), quarantine_root, batch_id)
             rows = accepted_rows(df)
+            if preview_rows:
+                rows.show(preview_rows, truncate=False)
             record_latest_transactions(transactions, rows, batch_id)
             if not day.applied("sales_per_day", batch_id):
                 delta = totals.sales_per_day(rows)
                 with_retries(
                     lambda: day.commit(merge.add_by_key(day.read(), delta, day.key), "sales_per_day", batch_id)
                 )
+            _keep_totals(*category, totals.sales_per_category(rows), "sales_per_category", batch_id)
+            _keep_totals(*month, totals.sales_per_month(rows), "sales_per_month", batch_id)
             record_latest_documents(index, rows, batch_id)
         finally:
             df.unpersist()
