@@ -157,6 +157,43 @@ def first_page(docs: DataFrame, size: int = 10) -> DataFrame:
     return docs.select("doc_id", "source_json").orderBy("doc_id").limit(size)
 
 
+def _fields(source_json: Column) -> Column:
+    """A document's fields in a form that compares: by name, numbers as doubles, all else as JSON text."""
+    values = F.transform_values(
+        _as_map(source_json),
+        lambda _, v: F.when(_is_number(v), F.struct(F.try_variant_get(v, "$", "double").alias("number"), F.lit(None).cast("string").alias("text")))
+        .otherwise(F.struct(F.lit(None).cast("double").alias("number"), F.coalesce(F.to_json(v), F.lit("null")).alias("text"))),
+    )
+    return F.sort_array(F.map_entries(values))
+
+
+def index_repairs(stored: DataFrame, docs: DataFrame) -> DataFrame:
+    """The writes and deletions that make ``docs`` hold exactly the documents of ``stored``.
+
+    ``docs`` is ``(doc_id, doc_version, source_json)``. Documents are compared field by field: order, spacing
+    and the spelling of numbers do not matter, a missing field is not a null one. Returns ``doc_id``,
+    ``action`` (``index`` or ``delete``), the new ``doc_version`` and ``source_json``; both are null for a
+    deletion. Ids in line have no row.
+    """
+    wanted = encode_documents(stored).withColumnRenamed("doc", "_wanted")
+    both = wanted.join(docs.select("doc_id", "doc_version", "source_json"), "doc_id", "full_outer")
+    delete = F.col("_wanted").isNull()
+    differs = delete | ~_fields(F.col("_wanted")).eqNullSafe(_fields(F.col("source_json")))
+    return both.filter(differs).select(
+        "doc_id",
+        F.when(delete, F.lit("delete")).otherwise(F.lit("index")).alias("action"),
+        F.when(~delete, F.coalesce("doc_version", F.lit(0)) + 1).cast("long").alias("doc_version"),
+        F.col("_wanted").alias("source_json"),
+    )
+
+
+def apply_repairs(docs: DataFrame, repairs: DataFrame) -> DataFrame:
+    """``docs`` after the writes and deletions of :func:`index_repairs`."""
+    columns = ["doc_id", "doc_version", "source_json"]
+    untouched = docs.select(*columns).join(repairs.select("doc_id"), "doc_id", "left_anti")
+    return untouched.unionByName(repairs.filter(F.col("action") == "index").select(*columns))
+
+
 def reconcile(stored: DataFrame, docs: DataFrame) -> DataFrame:
     """Ids only in the table, only in the index, or in both with differing fields."""
     doc = F.try_parse_json(F.col("source_json"))

@@ -125,6 +125,79 @@ def repeat_customer_rate_by_month(tx: DataFrame) -> DataFrame:
     return counts.withColumn("returning_share", F.col("returning_customers") / F.col("active_customers"))
 
 
+def customer_cohort_retention(tx: DataFrame) -> DataFrame:
+    """Per month of first purchase, the customers who buy again in each later month.
+
+    A customer is reduced to the set of months with a purchase, so a customer with
+    very many rows costs no more than one with a row in each month.
+    """
+    month = F.trunc(utc_date(F.col("transaction_date")), "month")
+    customers = (
+        _dated(tx).filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.collect_set(month).alias("months"))
+    )
+    active = customers.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = active.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers")
+    )
+    # Everyone is active in the month that makes the cohort.
+    whole = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return counts.select(
+        "cohort_month",
+        "months_since",
+        whole.alias("cohort_customers"),
+        "active_customers",
+        (F.col("active_customers") / whole).alias("retention"),
+    )
+
+
+def products_bought_together(tx: DataFrame, min_percent: float = 1) -> DataFrame:
+    """Ordered pairs of products with common buyers, at least ``min_percent`` of all customers.
+
+    No pair has more common buyers than either product has buyers. Rarer products
+    therefore go first, and at most ``100 / min_percent`` times the products of a
+    usual customer are left to pair, however much one customer buys. Pairs are
+    counted before the shuffle.
+    """
+    bought = (
+        tx.filter(F.col("customer_id").isNotNull() & F.col("product_name").isNotNull())
+        .select("customer_id", "product_name")
+        .distinct()
+        .checkpoint()
+    )
+    customers = bought.agg(F.countDistinct("customer_id")).first()[0]
+
+    def enough(count: str):
+        return F.col(count) * 100 >= F.lit(customers * min_percent)
+
+    buyers = bought.groupBy("product_name").agg(F.count(F.lit(1)).alias("buyers")).filter(enough("buyers"))
+    baskets = (
+        bought.join(buyers, "product_name").groupBy("customer_id").agg(F.sort_array(F.collect_list("product_name")).alias("products"))
+    )
+    first = baskets.select("products", F.posexplode("products").alias("place", "one"))
+    pairs = first.select("one", F.explode(F.slice("products", F.col("place") + 2, F.size("products"))).alias("two"))
+    common = pairs.groupBy("one", "two").agg(F.count(F.lit(1)).alias("common_buyers")).filter(enough("common_buyers"))
+    both = common.select(
+        F.inline(F.array(F.struct("one", "two"), F.struct(F.col("two").alias("one"), F.col("one").alias("two")))).alias(
+            "product_name", "other_product"
+        ),
+        "common_buyers",
+    )
+    other = buyers.select(F.col("product_name").alias("other_product"), F.col("buyers").alias("other_buyers"))
+    confidence = F.col("common_buyers") / F.col("buyers")
+    return (
+        both.join(buyers, "product_name")
+        .join(other, "other_product")
+        .select(
+            "product_name",
+            "other_product",
+            "common_buyers",
+            confidence.alias("confidence"),
+            (F.col("common_buyers") * F.lit(float(customers)) / (F.col("buyers") * F.col("other_buyers"))).alias("lift"),
+        )
+    )
+
+
 def monthly_sales(tx: DataFrame) -> DataFrame:
     return _dated(tx).groupBy(*_year_month()).agg(F.sum("total_amount").alias("total_sales"))
 

@@ -91,6 +91,20 @@ def index_date_format_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.date_format_audit(_index(spark, tables_dir))
 
 
+def repair_document_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The writes and deletions that bring the index in line with the transactions table.
+
+    They are applied to a copy of the index; the index itself is only read.
+    """
+    docs = _index(spark, tables_dir)
+    root = new_run_dir(spark, "repair-index")
+    repairs = documents.index_repairs(read_table(spark, tables_dir, "stored_transactions"), docs)
+    repairs.write.parquet(f"{root}/repairs")
+    repairs = spark.read.schema(repairs.schema).parquet(f"{root}/repairs")
+    documents.apply_repairs(docs, repairs).write.parquet(f"{root}/index")
+    return repairs
+
+
 def index_table_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids missing from the table or the index, or differing between them."""
     start(spark)

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txstream.operators import latest, merge, totals
+from txstream.operators.decode import accepted_rows, classify_messages, rejected_rows
+from txstream.operators.history import lost_sales
 from txstream.plans.common import accepted, start
-from txstream.schema import SINK_TABLES
+from txstream.schema import RETRY_TOPIC, SINK_TABLES
 from txstream.session import new_run_dir
+from txstream.sources.bucketed_table import BucketedTransactions
 from txstream.sources.keyed_table import KeyedTable
-from txstream.sources.tables import read_table
+from txstream.sources.tables import read_messages, read_table
 
 # Stored table that seeds each sink table when it is first created.
 SEED_TABLES = {
@@ -94,6 +97,33 @@ def transactions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def transactions_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same merge on a table in hash buckets, rewriting only the buckets that the topic touches."""
+    start(spark)
+    table = BucketedTransactions(spark, new_run_dir(spark, "bucketed-transactions"))
+    table.write(_stored(spark, tables_dir, "transactions"))
+    table.merge(accepted(spark, tables_dir))
+    return table.read()
+
+
+def recover_retry_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales that reached only the retry topic, as added to the transactions table.
+
+    No existing row changes. Rejected retry messages are quarantined with their reason.
+    """
+    start(spark)
+    root = new_run_dir(spark, "retry-sales")
+    retried = classify_messages(read_messages(spark, tables_dir), RETRY_TOPIC)
+    rejected_rows(retried).write.parquet(f"{root}/quarantine")
+    stored = _stored(spark, tables_dir, "transactions")
+    lost = lost_sales(accepted_rows(retried), accepted(spark, tables_dir), stored)
+    lost.write.parquet(f"{root}/recovered")
+    recovered = spark.read.schema(lost.schema).parquet(f"{root}/recovered")
+    table = KeyedTable(spark, f"{root}/transactions").create_if_absent(*SINK_TABLES["transactions"])
+    table.commit(stored.unionByName(recovered), "retry", 0)
+    return recovered
+
+
 def category_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace stored per-day-and-category totals with freshly computed ones."""
     start(spark)

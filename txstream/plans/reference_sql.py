@@ -16,6 +16,7 @@ _SQL_DIR = Path(__file__).parent / "sql"
 
 # Jobs whose result equals another job's result.
 SAME_AS = {
+    "transactions_table_compaction": "transactions_upsert",
     "stream_transactions_upsert": "transactions_upsert",
     "stream_sales_per_category": "category_upsert",
     "stream_sales_per_month": "month_upsert",

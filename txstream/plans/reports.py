@@ -53,6 +53,16 @@ def repeat_customer_rate_by_month(spark: SparkSession, tables_dir: str) -> DataF
     return reports.repeat_customer_rate_by_month(merged_transactions(spark, tables_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of first purchase, the share of customers who buy again in each later month."""
+    return reports.customer_cohort_retention(merged_transactions(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that the same customers buy, with the strength of each link."""
+    return reports.products_bought_together(merged_transactions(spark, tables_dir))
+
+
 def month_over_month_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sales against the previous calendar month."""
     return reports.month_over_month_growth(merged_transactions(spark, tables_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txstream.operators import latest, running, totals
+from txstream.operators import history, latest, running, totals
 from txstream.plans.common import accepted
 
 
@@ -58,6 +58,11 @@ def latest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.latest_transactions(accepted(spark, tables_dir))
 
 
+def transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each transaction, with the time it was valid."""
+    return history.transaction_history(accepted(spark, tables_dir, keep_message_columns=True))
+
+
 def sales_per_category_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales per day and category, each transaction once in its latest version."""
     return totals.sales_per_category(latest.latest_transactions(accepted(spark, tables_dir)))

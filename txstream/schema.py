@@ -14,8 +14,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# The sales topic, and the longest text a transaction column may hold.
+# The sales topic, its retry topic, and the longest text a transaction column may hold.
 SALES_TOPIC = "storefront.sales"
+RETRY_TOPIC = "storefront.sales.retry"
 MAX_TEXT_LENGTH = 255
 
 # Largest absolute totalAmount accepted: amounts must stay below 10^14.
