@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tests.compare import duckdb_frame
-from txstream.operators.sketches import _prune, misra_gries
+from txstream.operators.sketches import heavy_hitters
 from txstream.plans import decoding
 from txstream.plans.reference_sql import reference_sql
 
@@ -66,15 +66,13 @@ def test_heavy_hitters_within_bounds(spark, data_root, folder):
         assert abs(est - counts[customer]) <= 0.005 * n
 
 
-def test_misra_gries_bound_on_a_skewed_stream():
-    # Made-up values: one value a third of the rows, many rare ones.
-    values = ["hot"] * 3000 + [f"v{i % 2500}" for i in range(6000)]
-    frames = [pd.DataFrame({"c": values[i : i + 700]}) for i in range(0, len(values), 700)]
-    (summary,) = list(misra_gries("c", 50)(iter(frames)))
-    est = dict(zip(summary["value"], summary["count"]))
-    assert len(est) <= 50
-    assert 3000 - len(values) / 51 <= est["hot"] <= 3000
-
-
-def test_prune_keeps_at_most_counters():
-    assert _prune({"a": 5, "b": 3, "c": 1}, 2) == {"a": 4, "b": 2}
+def test_heavy_hitters_on_a_skewed_stream(spark):
+    # Made-up values: one holds a third of the rows, one just above 1 %, many are rare.
+    rows = spark.range(90_000).selectExpr(
+        "case when id < 30000 then 'hot' when id < 30900 then 'edge' when id < 31200 then 'below' when id < 50000 then null else concat('v', id % 20000) end as c"
+    )
+    found = {r["c"]: r["approx_messages"] for r in heavy_hitters(rows.repartition(7), "c").collect()}
+    n = 90_000 - 18_800
+    assert set(found) == {"hot", "edge"}
+    assert abs(found["hot"] - 30_000) <= 0.005 * n
+    assert heavy_hitters(rows.limit(0), "c").isEmpty()

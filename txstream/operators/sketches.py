@@ -2,35 +2,23 @@
 
 * Distinct customers per day: HyperLogLog++ (``approx_count_distinct``).
 * Amount quantiles per category: Greenwald-Khanna summaries (``percentile_approx``).
-* Heavy-hitter customers: a Misra-Gries summary of ``counters`` entries per
-  partition, built with ``mapInPandas`` and merged by a Spark aggregation. Each
-  partition's summary undercounts a value by at most ``n_p / (counters + 1)``,
-  so the merged counts undercount by at most ``n / (counters + 1)``, where ``n``
-  is the number of counted rows. The shuffle carries at most ``counters`` rows
-  per partition, whatever the number of distinct values.
+* Heavy-hitter customers: frequent-item sketches (``approx_top_k``), built in every
+  task and merged, whatever the number of distinct values.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txstream.functions.time import utc_date
 
-# Executors run the summary function without this package installed: ship it by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Counters per partition of the heavy-hitter summary: count error at most n / 1001.
-HEAVY_HITTER_COUNTERS = 1_000
+# Values that the heavy-hitter sketch tracks: counts err by at most about 0.04 % of all rows.
+HEAVY_HITTER_COUNTERS = 10_000
 
 
 def approx_distinct_customers_per_day(tx: DataFrame) -> DataFrame:
@@ -51,56 +39,15 @@ def approx_amount_quantiles(tx: DataFrame) -> DataFrame:
     )
 
 
-def _prune(counts: dict, counters: int) -> dict:
-    """Misra-Gries reduction: subtract the (counters+1)-th largest count, keep positives."""
-    if len(counts) <= counters:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[counters]
-    return {k: v - cut for k, v in counts.items() if v > cut}
-
-
-def misra_gries(column: str, counters: int):
-    """A ``mapInPandas`` function summarising ``column`` of one partition.
-
-    Emits at most ``counters`` (value, count) rows, plus one row with a null
-    value holding the partition's number of non-null rows.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        rows = 0
-        for pdf in batches:
-            present = pdf[column].dropna()
-            rows += len(present)
-            for value, n in present.value_counts().items():
-                counts[value] = counts.get(value, 0) + int(n)
-            counts = _prune(counts, counters)
-        values = list(counts.keys()) + [None]
-        yield pd.DataFrame({"value": pd.Series(values, dtype=object), "count": list(counts.values()) + [rows]}).astype(
-            {"count": "int64"}
-        )
-
-    return summarize
-
-
-def heavy_hitters(rows: DataFrame, column: str, share: float = 0.01, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+def heavy_hitters(rows: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     """Values holding at least ``share`` of the non-null rows, with estimated counts.
 
-    Every value with at least ``share * n`` rows is reported; a value is
-    reported only when its estimate reaches ``(share - 1/(counters+1)) * n``, so
-    values far below the share stay out. Estimates undercount by at most
-    ``n / (counters + 1)``. The log is read once: ``n`` comes from the same
-    merged summaries (the null-valued row).
+    Values are reported from three quarters of the share up. With the sketch's
+    error, each value that reaches the share is there, and none below half of it.
     """
-    present = rows.select(F.col(column).cast("string").alias(column))
-    summaries = present.mapInPandas(misra_gries(column, counters), "value string, count long")
-    # The total row is told apart by an aggregate output, which keeps both uses
-    # of ``merged`` identical below their filters, so they share one shuffle.
-    merged = summaries.groupBy("value").agg(
-        F.sum("count").alias("approx"), F.max(F.col("value").isNull()).alias("_total")
-    )
-    n = merged.filter(F.col("_total")).select(F.coalesce(F.max("approx"), F.lit(0))).scalar()
-    floor = (F.lit(share) - F.lit(1.0 / (counters + 1))) * n
-    return merged.filter(~F.col("_total") & (F.col("approx") >= floor)).select(
-        F.col("value").alias(column), F.col("approx").cast("long").alias("approx_messages")
+    most = int(2 / share)
+    sketch = rows.filter(F.col(column).isNotNull()).agg(
+        F.expr(f"approx_top_k({column}, {most}, {HEAVY_HITTER_COUNTERS})").alias("top"), F.count(F.lit(1)).alias("n")
     )
+    found = sketch.select("n", F.inline("top").alias(column, "approx_messages"))
+    return found.filter(F.col("approx_messages") >= F.col("n") * (0.75 * share)).drop("n")
