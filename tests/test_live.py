@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
+import pytest
+
 from tests.messages import golden_stream
+from txstream.plans import merges, streams
 from txstream.session import new_run_dir
 from txstream.sources import search_index
 from txstream.sources.jdbc import JdbcTarget
@@ -40,3 +45,21 @@ def test_tables_are_created_first_and_every_target_is_fed(spark, monkeypatch):
         (2023, 12): 10.0, (2024, 1): 460.0, (2024, 12): 160.0, (2023, 6): 640.0
     }
     assert indexed == dict.fromkeys(["t1", "t2", "t3", "t4", "t5", "t6"], "http://search:9200")
+
+
+def test_closing_report_equals_the_single_streams(spark, data_root):
+    tables_dir = f"{data_root}/odd"
+    report = {r["target"]: (r["records"], r["total"]) for r in streams.live_sales_job(spark, tables_dir).collect()}
+    amounts = {
+        "transactions": (merges.transactions_upsert, "total_amount"),
+        "sales_per_category": (merges.category_upsert, "total_sales"),
+        "sales_per_day": (merges.day_additive_upsert, "total_sales"),
+        "sales_per_month": (merges.month_upsert, "total_sales"),
+        "document_index": (streams.stream_document_index, None),
+    }
+    assert set(report) == set(amounts)
+    for name, (job, column) in amounts.items():
+        rows = job(spark, tables_dir).collect()
+        values = [r[column] if column else json.loads(r["source_json"]).get("totalAmount") for r in rows]
+        total = sum(v for v in values if isinstance(v, (int, float)) and not isinstance(v, bool))
+        assert report[name] == (len(rows), pytest.approx(total)), name

@@ -68,6 +68,12 @@ def _is_number(v: Column) -> Column:
     return _is_integer(v) | F.schema_of_variant(v).rlike(r"^(DOUBLE|FLOAT|DECIMAL)")
 
 
+def json_number(source_json: Column, field: str) -> Column:
+    """A document's ``field`` as a double; null where it is missing or no JSON number."""
+    value = F.try_variant_get(F.try_parse_json(source_json), f"$.{field}", "variant")
+    return F.when(_is_number(value), F.try_variant_get(value, "$", "double"))
+
+
 def _as_millis(v: Column) -> Column:
     """A numeric VARIANT as whole epoch milliseconds, null when out of range."""
     from txstream.functions.time import MAX_EPOCH_MILLIS

@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from txstream.operators import running, totals
 from txstream.operators.decode import accepted_rows, classify_messages, rejected_rows
+from txstream.operators.documents import json_number
 from txstream.plans.common import start
 from txstream.plans.merges import open_sink_table
 from txstream.schema import DECODED_COLUMNS, INDEX_SCHEMA, REJECT_COLUMNS, SINK_TABLES
@@ -241,12 +242,8 @@ def stream_decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, f"{root}/quarantine", REJECT_COLUMNS, rejected_rows(classify_messages(messages)).schema)
 
 
-def sales_fanout_job(spark: SparkSession, tables_dir: str, preview_rows: int = 0) -> DataFrame:
-    """The whole job: one read of the topic feeds four tables and the document index.
-
-    The tables are created first. Returns each target's name, committed version
-    and row count.
-    """
+def _fan_out(spark: SparkSession, tables_dir: str, preview_rows: int = 0) -> dict[str, KeyedTable | ChangeLogTable]:
+    """Create the four tables and the document index, and feed them all from one read of the topic."""
     root, messages = replay(spark, tables_dir, "fanout")
     transactions = transactions_table(spark, f"{root}/transactions", tables_dir)
     category = open_sink_table(spark, f"{root}/sales_per_category", "sales_per_category", tables_dir)
@@ -263,15 +260,41 @@ def sales_fanout_job(spark: SparkSession, tables_dir: str, preview_rows: int = 0
             f"{root}/quarantine", f"{root}/checkpoint", AVAILABLE_NOW, preview_rows,
         )
     )
-    targets = {
+    return {
         "transactions": transactions,
         "sales_per_category": category,
         "sales_per_day": day,
         "sales_per_month": month,
         "transactions_index": index,
     }
+
+
+def live_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closing report of the live service, with files for the broker, the database and the index.
+
+    One row per target: its final rows, and the sum of its amounts.
+    ``txstream.streaming.live`` runs the same service against Kafka, PostgreSQL and a search server.
+    """
+    out = None
+    for name, table in _fan_out(spark, tables_dir).items():
+        if name == "transactions_index":
+            name, amount = "document_index", json_number(F.col("source_json"), "totalAmount")
+        else:
+            amount = F.col("total_amount" if name == "transactions" else "total_sales")
+        part = table.read().agg(F.count(F.lit(1)).alias("records"), F.coalesce(F.sum(amount), F.lit(0.0)).alias("total"))
+        part = part.select(F.lit(name).alias("target"), "records", "total")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def sales_fanout_job(spark: SparkSession, tables_dir: str, preview_rows: int = 0) -> DataFrame:
+    """The whole job: one read of the topic feeds four tables and the document index.
+
+    The tables are created first. Returns each target's name, committed version
+    and row count.
+    """
     out = None
-    for name, table in targets.items():
+    for name, table in _fan_out(spark, tables_dir, preview_rows).items():
         version = (table.base if isinstance(table, ChangeLogTable) else table).latest_commit().version
         part = table.read().agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("target"), F.lit(version).cast("long").alias("version"), "rows"
