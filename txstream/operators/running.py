@@ -24,13 +24,8 @@ DEFAULT_SLICE_WIDTH = 5_000
 _ORDER = ["msg_offset", "topic_partition"]
 
 
-def _null_safe_left_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in on else F.col(c) for c in right.columns])
-    condition = None
-    for c in on:
-        part = left[c].eqNullSafe(renamed[f"_r_{c}"])
-        condition = part if condition is None else condition & part
-    return left.join(renamed, condition, "left").drop(*[f"_r_{c}" for c in on])
+def _slice(width: int) -> Column:
+    return F.floor(F.col("msg_offset").cast("long") / F.lit(width))
 
 
 def running_sum(
@@ -47,13 +42,13 @@ def running_sum(
     the key's first row in arrival order. A null key is a key of its own.
     """
     firsts = firsts or {}
-    staged = rows.withColumn("_slice", F.col("msg_offset").cast("long") / F.lit(slice_width)).withColumn(
-        "_slice", F.floor("_slice")
-    )
+    # Key and slice as one value that is never null, even for a null key: windows, the aggregate and
+    # the join below can then share one partitioning by plain equality.
+    staged = rows.withColumn("_group", F.struct(*keys, _slice(slice_width).alias("_slice")))
     for name, expr in firsts.items():
         staged = staged.withColumn(f"_first_{name}", expr)
     local_window = (
-        Window.partitionBy(*keys, "_slice")
+        Window.partitionBy("_group")
         .orderBy(*_ORDER)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -61,14 +56,13 @@ def running_sum(
 
     # Each slice's total is the running sum at its last row. Taking it from the
     # windowed rows lets both branches share one shuffle (and one decode).
-    per_slice = staged.groupBy(*keys, "_slice").agg(
+    per_slice = staged.groupBy("_group").agg(
         F.max_by("_local", arrival_order()).alias("_slice_sum"),
         *[F.min_by(f"_first_{n}", arrival_order()).alias(f"_slice_first_{n}") for n in firsts],
     )
-    by_key = Window.partitionBy(*keys).orderBy("_slice")
+    by_key = Window.partitionBy(*[F.col("_group")[k] for k in keys]).orderBy(F.col("_group")["_slice"])
     carry = per_slice.select(
-        *keys,
-        "_slice",
+        "_group",
         F.coalesce(
             F.sum("_slice_sum").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)
         ).alias("_carry"),
@@ -81,13 +75,10 @@ def running_sum(
     )
     # Both join sides read the same windowed rows (same columns), so Spark
     # shuffles and decodes the input once and reuses that exchange.
-    # Every row has its (key, slice) in ``carry``. A null-safe left join keeps all
-    # rows (null keys too) and lets the optimizer infer no filter on one side
-    # only, so both sides stay identical and share their shuffle.
-    joined = _null_safe_left_join(staged, carry, [*keys, "_slice"])
+    joined = staged.join(carry, "_group", "left")
     return joined.withColumns(
         {out: F.col("_carry") + F.col("_local"), **{n: F.coalesce(F.col(n), F.col(f"_first_{n}")) for n in firsts}}
-    ).drop("_slice", "_local", "_carry", *[f"_first_{n}" for n in firsts])
+    ).drop("_group", "_local", "_carry", *[f"_first_{n}" for n in firsts])
 
 
 def running_category(accepted: DataFrame, slice_width: int = DEFAULT_SLICE_WIDTH) -> DataFrame:
@@ -144,7 +135,7 @@ def prefix_max_before(
     on its own and the maxima of earlier slices are carried in from a small
     per-slice aggregate, so no task holds more than one slice.
     """
-    staged = rows.withColumn("_slice", F.floor(F.col("msg_offset").cast("long") / F.lit(slice_width)))
+    staged = rows.withColumn("_slice", F.struct(_slice(slice_width)))
     local_window = (
         Window.partitionBy("_slice").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -158,7 +149,7 @@ def prefix_max_before(
     # One row per slice: a window without partitioning stays small.
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_slice.select("_slice", F.max("_slice_max").over(earlier).alias("_carry"))
-    joined = _null_safe_left_join(staged, carry, ["_slice"])
+    joined = staged.join(carry, "_slice", "left")
     return joined.withColumn(out, F.greatest("_carry", "_local")).drop("_slice", "_local", "_upto", "_carry")
 
 
