@@ -1,6 +1,6 @@
 """Running totals in arrival order: one updated total per accepted message.
 
-The original job's keyed ``reduce`` emits the key's new total for every record.
+A keyed streaming ``reduce`` emits the key's new total for every record.
 As a batch operator that is a cumulative window per key ordered by arrival
 (ascending offset, then partition). A plain window would send every row of a
 key to one task, and a few categories or months would then hold all rows. So

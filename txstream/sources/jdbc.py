@@ -20,7 +20,7 @@ from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, Strin
 
 from txstream.schema import MAX_TEXT_LENGTH, SINK_TABLES
 
-# Rows per JDBC batch and attempts per write, as in the original job's sinks.
+# Rows per JDBC batch and attempts per write.
 BATCH_SIZE = 1000
 MAX_ATTEMPTS = 5
 
