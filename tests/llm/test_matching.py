@@ -5,10 +5,15 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from txstream.llm.components import connected_components
 from txstream.llm.decontamination import contaminated_documents, tiles, without_contaminated
+from txstream.llm.frequency import COUNTER_BITS
 from txstream.llm.near_duplicates import near_duplicate_components, without_near_duplicates
-from txstream.llm.passages import repeated_passages
+from txstream.llm.passages import _chunks, repeated_passages
+from txstream.llm.words import Words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, n_shingles int"
@@ -91,6 +96,27 @@ def test_shared_passages_are_found_wherever_they_stand(spark):
         assert r.first == (r.doc_id % 2 == 0)
 
 
+def test_very_common_passages_hide_no_rare_ones(spark):
+    common = " ".join(prose(1, 30))
+    _, _, digests = _chunks(Words(pa.array([common])))
+    draw, vocabulary = random.Random(2), prose(3, 5000)
+    texts = [" ".join(draw.choices(vocabulary, k=30)) for _ in range(30_000)]
+    words = Words(pa.array(texts))
+    first, _, others = _chunks(words)
+    # Rare passages with a chunk that is counted together with one of the common passage.
+    shift = np.uint64(64 - COUNTER_BITS)
+    beside = np.unique(np.searchsorted(words.rows, first[np.isin(others >> shift, digests >> shift)], side="right") - 1)
+    assert len(beside) > 5
+    rare = [(10**6 + 2 * int(i) + copy, texts[i]) for i in beside for copy in (0, 1)]
+    schema = "doc_id long, text string"
+    alone = repeated_passages(spark.createDataFrame(rare, schema)).collect()
+    assert len(alone) == len(rare)
+    found = repeated_passages(spark.createDataFrame(rare + [(i, common) for i in range(70_000)], schema)).collect()
+    assert sorted(r for r in found if r.doc_id >= 10**6) == sorted(alone)
+    assert [r.doc_id for r in found if r.doc_id < 10**6 and r.first] == [0]
+    assert len(found) == len(rare) + 70_000
+
+
 def test_tiles_never_overlap_and_take_the_longest_first():
     # Words 0-9 of the item stand at 20-29 of the text, words 5-14 at 0-9.
     in_item = [*range(0, 6), *range(5, 11)]

@@ -11,7 +11,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +24,11 @@ from txstream.llm.words import Words, characters, mix, text_slices
 GEAR_BITS = np.uint64(0b11000)
 GEAR_WORDS = 5
 MIN_WORDS = 20
-# Chunks that occur more often than 2**HOT_RANK times are compared in several groups.
+# Chunks that occur more often than 2**HOT_RANK times are counted first and looked up, not compared row by
+# row. The table holds the most common ones; any chunk beyond it is too small a share of all to burden a task.
 HOT_RANK = 14
+COMMON_CHUNKS = 1 << 16
+NO_ID = -(2**63)
 
 
 def _chunks(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,7 +57,49 @@ def _digests(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     yield _chunks(Words(batch["text"]))[2]
 
 
-def _cut(ranks: np.ndarray) -> Callable:
+def _chunks_in(hot: np.ndarray) -> Callable:
+    """Digest and document of each chunk whose counter is ``hot``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                words = Words(part["text"])
+                first, _, digests = _chunks(words)
+                found = np.flatnonzero(ranks_of(digests, hot))
+                row = np.searchsorted(words.rows, first[found], side="right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(digests[found].view(np.int64)), part["doc_id"].take(pa.array(row))], names=["digest", "doc_id"]
+                )
+
+    return run
+
+
+def _common_chunks(docs: DataFrame, ranks: np.ndarray) -> pd.DataFrame:
+    """``digest, least, most`` of the most common chunks, by digest: the smallest and largest document of each.
+
+    A counter is shared by many chunks, so those of the hot counters are counted one by one.
+    """
+    hot = ranks > HOT_RANK
+    if not hot.any():
+        return pd.DataFrame({"digest": [], "least": [], "most": []}, dtype=np.int64)
+    document = F.coalesce("doc_id", F.lit(NO_ID))
+    counted = (
+        docs.mapInArrow(_chunks_in(hot), "digest long, doc_id long")
+        .groupBy("digest")
+        .agg(F.min(document).alias("least"), F.max(document).alias("most"), F.count("*").alias("n"))
+    )
+    common = counted.where(F.col("n") > 1 << HOT_RANK).orderBy(F.desc("n"), "digest").limit(COMMON_CHUNKS)
+    return common.drop("n").toPandas().sort_values("digest", ignore_index=True)
+
+
+def _cut(common: pd.DataFrame) -> Callable:
+    """All chunks but common ones of a single document.
+
+    ``known`` is 0 for chunks that are still to be compared. Common ones have a number that spreads them over
+    the tasks: above 0 in the first document that has the chunk, below 0 in the others.
+    """
+    digest, least, most = (common[name].to_numpy() for name in ("digest", "least", "most"))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
@@ -62,20 +109,26 @@ def _cut(ranks: np.ndarray) -> Callable:
                 before = characters(words)
                 text_start = before[words.offsets[:-1]][row]
                 doc = part["doc_id"].take(pa.array(row))
-                groups = np.uint64(1) << np.maximum(ranks_of(digests, ranks).astype(np.int64) - HOT_RANK, 0).astype(np.uint64)
-                salt = mix(row.astype(np.uint64) + digests) % groups
+                known, keep = np.zeros(len(first), np.int32), np.ones(len(first), bool)
+                entry = np.searchsorted(digest, digests.view(np.int64))
+                found = np.flatnonzero(entry < len(digest))
+                found = found[digest[entry[found]] == digests.view(np.int64)[found]]
+                entry = entry[found]
+                spread = 1 + (mix(found.astype(np.uint64)) >> np.uint64(34)).astype(np.int32)
+                known[found] = np.where(np.asarray(pc.fill_null(doc, NO_ID))[found] == least[entry], spread, -spread)
+                keep[found] = least[entry] < most[entry]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(digests.view(np.int64)),
-                        pa.array(salt.astype(np.int32)),
+                        pa.array(known),
                         doc,
                         pa.array((before[words.starts[first]] - text_start).astype(np.int32)),
                         pa.array((before[words.ends[last - 1]] - text_start).astype(np.int32)),
                         pa.array((last - first).astype(np.int32)),
                         pa.array((first - words.rows[row]).astype(np.int32)),
                     ],
-                    names=["digest", "salt", "doc_id", "start", "end", "words", "word"],
-                )
+                    names=["digest", "known", "doc_id", "start", "end", "words", "word"],
+                ).filter(pa.array(keep))
 
     return run
 
@@ -85,22 +138,23 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     Returns ``doc_id, start, end, n_words, first``: where the passage stands, in characters, its length in
     words, and whether most of it stands in no document with a smaller id, so that this copy can stay while
-    the others go (a passage with over 16,000 copies keeps one for about as many). Runs of repeated chunks of fewer than ``min_words`` words are left out. The ends of a
+    the others go. Runs of repeated chunks of fewer than ``min_words`` words are left out. The ends of a
     passage can miss or add a few words, up to the next chunk's end; a passage of more than 50 words is found but
     for about one in 200. Null texts have no passages. Rows without a ``doc_id``, and rows that repeat one,
     count as one document.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     chunks = docs.mapInArrow(
-        _cut(frequency_ranks(docs, _digests)),
-        "digest long, salt int, doc_id long, start int, end int, words int, word int",
+        _cut(_common_chunks(docs, frequency_ranks(docs, _digests))),
+        "digest long, known int, doc_id long, start int, end int, words int, word int",
     )
-    same = Window.partitionBy("digest", "salt")
-    document = F.coalesce("doc_id", F.lit(-(2**63)))
+    same = Window.partitionBy("digest", "known")
+    document = F.coalesce("doc_id", F.lit(NO_ID))
+    first = F.when(F.col("known") == 0, F.col("least") == document).otherwise(F.col("known") > 0)
     repeated = (
         chunks.withColumns({"least": F.min(document).over(same), "most": F.max(document).over(same)})
-        .where("least < most")
-        .select("doc_id", "start", "end", "word", (F.col("word") + F.col("words")).alias("next"), (F.col("least") == document).alias("first"))
+        .where("known != 0 or least < most")
+        .select("doc_id", "start", "end", "word", (F.col("word") + F.col("words")).alias("next"), first.alias("first"))
     )
     in_text = Window.partitionBy("doc_id").orderBy("word", "next")
     reached = F.max("next").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
