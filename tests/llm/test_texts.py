@@ -6,13 +6,17 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
+from txstream.llm import pii
 from txstream.llm.chat import conversation_digests, format_conversations, parse_turns
+from txstream.llm.crf import ChainModel
 from txstream.llm.line_rules import clean_text, judge_documents
 from txstream.llm.main_text import extract_main_text, train_main_text_model
 from txstream.llm.mixing import mix_sources, mixed_documents
-from txstream.llm.pii import mask_personal_data, pattern_spans, train_pii_model
+from txstream.llm.pii import find_spans, mask_personal_data, pattern_spans, train_pii_model
+from txstream.llm.pii_examples import EXAMPLES
 from txstream.llm.quality import fit_quality, good_documents, score_documents
 from txstream.llm.warc import archive_pages
 from txstream.session import new_run_dir
@@ -74,6 +78,39 @@ def test_model_adds_what_patterns_miss_and_leaves_plain_numbers(spark, pii_model
     }
 
 
+def test_model_finds_personal_data_without_digits(pii_model):
+    # Made-up addresses and passwords.
+    cases = {
+        "reach me: name(at)example.com now": [("email", "name(at)example.com")],
+        "kim.lee[at]mail.example.org": [("email", "kim.lee[at]mail.example.org")],
+        "password=hunter was in the log": [("secret", "hunter")],
+        "user: kim password: dragonfly": [("secret", "dragonfly")],
+        "The password was lost at the station, and nobody found it.": [],
+    }
+    for text, expected in cases.items():
+        [(base, more)] = find_spans(pii_model, [text])
+        assert [(kind, text[start:end]) for kind, start, end in base + more] == expected
+
+
+def test_every_marked_span_is_trained_on(monkeypatch):
+    seen = []
+    monkeypatch.setattr(pii, "train_chain", lambda sequences, labels, n_labels: seen.append(labels))
+    for example in EXAMPLES:
+        pii.train_pii_model([example])
+        kinds = {1 + pii.KINDS.index(kind) for kind in re.findall(r"\[(\w+)\|", example)}
+        assert all(kinds <= set(own) for own in seen.pop()), example
+
+
+def test_chains_of_mostly_zeros_decode_the_same():
+    draw = np.random.default_rng(1)
+    for _ in range(200):
+        model = ChainModel({}, np.zeros((0, 4)), *(draw.normal(size=size) for size in ((4, 4), 4, 4)))
+        lengths = draw.integers(0, 9, size=12)
+        scores = draw.normal(size=(lengths.sum(), 4)) * 3
+        scores[:, 0] += draw.choice([0, 12], size=len(scores))
+        assert (model.decode_rare(scores, lengths) == model.decode(scores, lengths)).all()
+
+
 def test_main_text_leaves_out_what_surrounds_an_article(spark):
     article = "<h1>On <i>rain</i></h1><p>It rained &amp; rained,\n all day long in town.<p>Then it stopped."
     html = (

@@ -51,6 +51,31 @@ class ChainModel:
             label[: going[step]] = came_from[at, label[: going[step]]]
         return labels
 
+    def decode_rare(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The labels of ``decode``, sooner where nearly all are 0.
+
+        An item whose lead for 0 exceeds all that its neighbours could add for another label is 0 on the best
+        path, whatever they are. Only the runs between such items are left to decode.
+        """
+        labels = np.zeros(len(scores), dtype=np.int64)
+        before = np.vstack([self.steps, self.first])
+        after = np.column_stack([self.steps, self.last])
+        most = (before - before[:, :1]).max(axis=0) + (after - after[0]).max(axis=1)
+        is_open = (scores[:, 1:] + most[1:] >= scores[:, :1]).any(axis=1)
+        items = np.flatnonzero(is_open)
+        if not len(items):
+            return labels
+        ends = np.cumsum(lengths)
+        text_start, text_end = np.zeros(len(scores) + 1, dtype=bool), np.zeros(len(scores) + 1, dtype=bool)
+        text_start[(ends - lengths)[lengths > 0]] = text_end[ends[lengths > 0] - 1] = True
+        starts_run = text_start[items] | ~is_open[items - 1]
+        ends_run = np.append(starts_run[1:], True)
+        scores = scores[items]
+        scores[starts_run & ~text_start[items]] += self.steps[0] - self.first
+        scores[ends_run & ~text_end[items]] += self.steps[:, 0] - self.last
+        labels[items] = self.decode(scores, np.diff(np.append(np.flatnonzero(starts_run), len(items))))
+        return labels
+
 
 def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
     top = values.max(axis=axis, keepdims=True)

@@ -2,9 +2,8 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers in their usual forms. A
 linear-chain conditional random field over the shapes of words adds what they miss: numbers without a
-country code, spelled-out addresses, passwords and keys. Personal data of these kinds always has a digit or
-an ``@`` in every word, so all other words are fixed to "none", and the chain falls into short runs that are
-decoded together.
+country code, spelled-out addresses, passwords and keys. It labels every word of a text. What a word says for
+each label depends on the word alone, so it is computed once for all places where the word stands.
 """
 
 from __future__ import annotations
@@ -12,6 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from hashlib import sha256
+from itertools import chain
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,14 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_SPECIAL = re.compile(r"[0-9@]")
-_WORD_END = re.compile(r"\s|\Z")
+_WORD = re.compile(r"\S+")
+_SIGNS = str.maketrans(digits + ascii_uppercase + ascii_lowercase, "9" * 10 + "A" * 26 + "a" * 26)
+# Shapes that say all about a word, unless it is a cue.
+_PLAIN_SHAPE = re.compile(r"[^0-9=:(\[{]{3,}")
+_SPELLED_AT = re.compile(r"(?<=\w)[(\[{]at[)\]}](?=\w)", re.IGNORECASE)
+_NAMES_SECRET = re.compile(r"(?:passw(?:or)?d|passphrase|pwd|secret|token|api_?key)[\"']?[=:]", re.IGNORECASE)
+# Words that only link the one before them to the next.
+_LINKS = frozenset(("=", ":", "is", "at"))
 _EDGES = "\"'()[]{}<>,;:!?."
 
 
@@ -75,25 +82,27 @@ def pattern_spans(text: str) -> list[Span]:
 
 def _shape(word: str) -> str:
     """``(713)`` becomes ``(999)``, ``Mail4`` ``Aaaa9``; non-ASCII letters count as small ones."""
-    word = re.sub(r"[0-9]", "9", word)
-    word = re.sub(r"[A-Z]", "A", word)
-    return re.sub(r"[^\W\d_A]", "a", word)
+    word = word.translate(_SIGNS)
+    return word if word.isascii() else re.sub(r"[^\W\d_A]", "a", word)
 
 
 def _word_features(word: str) -> list[str]:
-    word = word[:80]
+    word = _SPELLED_AT.sub("@", word[:80])
     shape = _shape(word)
     short = re.sub(r"(.)\1+", r"\1", shape)
-    digits = shape.count("9")
+    n_digits = shape.count("9")
+    # How many letters a word has says nothing: passwords are as long as other words.
+    shape = shape if n_digits else short
     bare = shape.strip(_EDGES)
-    mixed = len(bare) >= 12 and digits and ("a" in bare or "A" in bare)
+    mixed = len(bare) >= 12 and n_digits and ("a" in bare or "A" in bare)
     return [
         f"shape={shape[:24]}",
         f"bare={bare[:24]}",
         f"short={short[:16]}",
-        f"digits={min(digits, 20)}",
+        f"digits={min(n_digits, 20)}",
         f"length={min(len(word) // 4, 6)}",
         f"at={'@' in word}",
+        f"assigned={bool(re.search(_NAMES_SECRET.pattern + '.', word, re.IGNORECASE))}",
         f"mixed={bool(mixed)}",
         f"dots={min(word.count('.'), 4)}",
     ]
@@ -102,38 +111,24 @@ def _word_features(word: str) -> list[str]:
 def _near_features(side: str, word: str) -> list[str]:
     shape = re.sub(r"(.)\1+", r"\1", _shape(word[-16:] if side == "before" else word[:16]))
     cue = word.lower().strip(_EDGES + "=") if len(word) < 12 else ""
-    return [f"{side}={shape}", f"{side}:{cue}"]
+    return [f"{side}={shape}", f"{side}:{cue}", f"{side} names={bool(_NAMES_SECRET.search(word[-16:]))}"]
 
 
-def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of neighbouring words that have a digit or an ``@``, as places in the text."""
-    run: list[tuple[int, int]] = []
-    match = _SPECIAL.search(text)
-    while match:
-        start, floor = match.start(), run[-1][1] if run else 0
-        while start > floor and not text[start - 1].isspace():
-            start -= 1
-        end = _WORD_END.search(text, match.end()).start()
-        if run and text[run[-1][1] : start].strip():
-            yield run
-            run = []
-        run.append((start, end))
-        match = _SPECIAL.search(text, end)
-    if run:
-        yield run
-
-
-def _run_features(text: str, run: list[tuple[int, int]]) -> list[list[str]]:
-    words = [text[a:b] for a, b in run]
-    before = text[max(0, run[0][0] - 60) : run[0][0]].split()
-    after = text[run[-1][1] : run[-1][1] + 60].split()
-    around = [before[-1] if before else "", *words, after[0] if after else ""]
-    if len(before) > 1 and before[-1] in ("=", ":", "is", "at"):
-        around[0] = before[-2] + before[-1]
-    return [
-        [*_word_features(word), *_near_features("before", around[i]), *_near_features("after", around[i + 2])]
-        for i, word in enumerate(words)
-    ]
+def _before_features(word: str) -> list[str]:
+    return _near_features("before", word)
+
+
+def _after_features(word: str) -> list[str]:
+    return _near_features("after", word)
+
+
+def _words_before(words: list[str]) -> list[str]:
+    """The word before each; a link comes with the word before it."""
+    return ["", *(one + two if two in _LINKS else two for one, two in zip(["", *words], words[:-1]))][: len(words)]
+
+
+def _words_after(words: list[str]) -> list[str]:
+    return [*words[1:], ""][: len(words)]
 
 
 def train_pii_model(examples: list[str] = EXAMPLES) -> ChainModel:
@@ -150,40 +145,86 @@ def train_pii_model(examples: list[str] = EXAMPLES) -> ChainModel:
                     text += marked
             if variant:
                 text = re.sub(r"[0-9]", lambda _: str(random.integers(10)), text)
-            for run in _runs(text):
-                sequences.append(_run_features(text, run))
-                labels.append([next((label for a, b, label in spans if a < end and start < b), 0) for start, end in run])
+                # The same address with other brackets.
+                text = text.replace("(at)", ("(at)", "[at]", "{at}")[variant % 3])
+            words = text.split()
+            around = zip(words, _words_before(words), _words_after(words), strict=True)
+            sequences.append([_word_features(word) + _before_features(before) + _after_features(after) for word, before, after in around])
+            places = [match.span() for match in _WORD.finditer(text)]
+            labels.append([next((label for a, b, label in spans if a < end and start < b), 0) for start, end in places])
     return train_chain(sequences, labels, len(KINDS) + 1)
 
 
+class _Vocabulary(dict):
+    """A number for each word, and what words of this number say for each label of themselves and their neighbours.
+
+    A new word is scored when it is first looked up.
+    """
+
+    def __init__(self, model: ChainModel):
+        super().__init__()
+        self.model = model
+        self.cues = {name.partition(":")[2] for name in model.features if name.startswith(("before:", "after:"))}
+        self.rows: list[list[np.ndarray]] = []
+
+    def __missing__(self, word: str) -> int:
+        shape = _shape(word)
+        if shape != word and _PLAIN_SHAPE.fullmatch(shape) and word.lower().strip(_EDGES) not in self.cues:
+            place = self[shape]
+        else:
+            place = len(self.rows)
+            self.rows.append([self.model.score(features(word)) for features in (_word_features, _before_features, _after_features)])
+        self[word] = place
+        return place
+
+
+def _labels(model: ChainModel, texts: list[str]) -> list[np.ndarray]:
+    """The label of each word of each text."""
+    by_text = [text.split() for text in texts]
+    lengths = np.array([len(own) for own in by_text], dtype=np.int64)
+    words = list(chain.from_iterable(by_text))
+    if not words:
+        return [np.empty(0, np.int64) for _ in texts]
+    known = _Vocabulary(model)
+    own = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+    ends = np.cumsum(lengths)
+    starts, ends = (ends - lengths)[lengths > 0], ends[lengths > 0]
+    before, after = np.roll(own, 1), np.roll(own, -1)
+    before[starts] = after[ends - 1] = known[""]
+    linked = np.isin(own, [known[link] for link in _LINKS])
+    linked[starts] = linked[ends - 1] = False
+    for place in np.flatnonzero(linked):
+        before[place + 1] = known[words[place - 1] + words[place]]
+    rows = np.array(known.rows)
+    scores = rows[own, 0] + rows[before, 1] + rows[after, 2]
+    return np.split(model.decode_rare(scores, lengths), np.cumsum(lengths)[:-1])
+
+
+def _model_spans(text: str, labels: np.ndarray, by_pattern: list[Span]) -> Iterator[Span]:
+    """Neighbouring words with the same label, as spans that overlap no pattern match."""
+    places = [match.span() for match in _WORD.finditer(text)]
+    marked = np.flatnonzero(labels)
+    for group in np.split(marked, np.flatnonzero((np.diff(marked) > 1) | (np.diff(labels[marked]) != 0)) + 1):
+        label, first, last = labels[group[0]], places[group[0]][0], places[group[-1]][1]
+        inner = text[first:last]
+        if label == 1 + KINDS.index("secret") and "=" in inner:
+            first = text.index("=", first) + 1
+        first += len(text[first:last]) - len(text[first:last].lstrip("\"'<[{,;:!?."))
+        last -= len(text[first:last]) - len(text[first:last].rstrip("\"'>]},;:!?."))
+        kind = KINDS[label - 1]
+        if kind == "card" and not _passes_luhn(re.sub(r"[^0-9]", "", text[first:last])):
+            continue
+        if first < last and not any(a < last and first < b for _, a, b in by_pattern):
+            yield kind, first, last
+
+
 def find_spans(model: ChainModel, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
     """For each text the spans found by patterns, and those that the model adds beside them."""
-    by_pattern = [pattern_spans(text) for text in texts]
-    runs = [(row, run) for row, text in enumerate(texts) for run in _runs(text)]
-    added: list[list[Span]] = [[] for _ in texts]
-    if runs:
-        scores = np.array([model.score(item) for row, run in runs for item in _run_features(texts[row], run)])
-        lengths = np.array([len(run) for _, run in runs])
-        labels = model.decode(scores, lengths)
-        for (row, run), own in zip(runs, np.split(labels, np.cumsum(lengths)[:-1]), strict=True):
-            text, start = texts[row], 0
-            for place in range(1, len(run) + 1):
-                if place < len(run) and own[place] == own[start]:
-                    continue
-                if own[start]:
-                    first, last = run[start][0], run[place - 1][1]
-                    inner = text[first:last]
-                    if own[start] == 1 + KINDS.index("secret") and "=" in inner:
-                        first = text.index("=", first) + 1
-                    first += len(text[first:last]) - len(text[first:last].lstrip("\"'<[{,;:!?."))
-                    last -= len(text[first:last]) - len(text[first:last].rstrip("\"'>]},;:!?."))
-                    kind = KINDS[own[start] - 1]
-                    if kind == "card" and not _passes_luhn(re.sub(r"[^0-9]", "", text[first:last])):
-                        kind = None
-                    if kind and first < last and not any(a < last and first < b for _, a, b in by_pattern[row]):
-                        added[row].append((kind, first, last))
-                start = place
-    return list(zip(by_pattern, added, strict=True))
+    found = []
+    for text, labels in zip(texts, _labels(model, texts), strict=True):
+        by_pattern = pattern_spans(text)
+        found.append((by_pattern, list(_model_spans(text, labels, by_pattern)) if labels.any() else []))
+    return found
 
 
 def _joined(spans: list[Span]) -> str:
