@@ -92,6 +92,19 @@ def test_model_finds_personal_data_without_digits(pii_model):
         assert [(kind, text[start:end]) for kind, start, end in base + more] == expected
 
 
+def test_neighbours_of_pattern_matches_are_found(pii_model):
+    # Made-up numbers and addresses.
+    cases = {
+        "+1 713 555 8702\n713-555-8703": ["+1 713 555 8702", "713-555-8703"],
+        "713-555-8703\n+1 713 555 8702\n713-555-8704": ["+1 713 555 8702", "713-555-8703", "713-555-8704"],
+        "kim@example.org root@localhost": ["kim@example.org", "root@localhost"],
+        "It runs on 10.20.30.40:8080 inside.": ["10.20.30.40"],
+    }
+    for text, expected in cases.items():
+        [(base, more)] = find_spans(pii_model, [text])
+        assert sorted(text[start:end] for _, start, end in base + more) == expected
+
+
 def test_every_marked_span_is_trained_on(monkeypatch):
     seen = []
     monkeypatch.setattr(pii, "train_chain", lambda sequences, labels, n_labels: seen.append(labels))

@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable, Iterator
 from hashlib import sha256
 from itertools import chain
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import ascii_lowercase, ascii_uppercase, digits, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,7 @@ _SPELLED_AT = re.compile(r"(?<=\w)[(\[{]at[)\]}](?=\w)", re.IGNORECASE)
 _NAMES_SECRET = re.compile(r"(?:passw(?:or)?d|passphrase|pwd|secret|token|api_?key)[\"']?[=:]", re.IGNORECASE)
 # Words that only link the one before them to the next.
 _LINKS = frozenset(("=", ":", "is", "at"))
+_PART_ENDS = re.compile(r"[\s,;|]|\Z")
 _EDGES = "\"'()[]{}<>,;:!?."
 
 
@@ -200,22 +201,50 @@ def _labels(model: ChainModel, texts: list[str]) -> list[np.ndarray]:
     return np.split(model.decode_rare(scores, lengths), np.cumsum(lengths)[:-1])
 
 
+def _matched_parts(text: str, by_pattern: list[Span]) -> list[tuple[int, int]]:
+    """Where patterns matched, with what hangs on to the matches, such as a port; by place, without overlaps."""
+    parts, done = [], 0
+    for _, start, end in by_pattern:
+        if end > done:
+            start = max(start, done)
+            while start > done and not _PART_ENDS.match(text, start - 1, start):
+                start -= 1
+            done = _PART_ENDS.search(text, end).start()
+            parts.append((start, done))
+    return parts
+
+
 def _model_spans(text: str, labels: np.ndarray, by_pattern: list[Span]) -> Iterator[Span]:
-    """Neighbouring words with the same label, as spans that overlap no pattern match."""
+    """Neighbouring words with the same label, as spans; pattern matches are cut out of them."""
     places = [match.span() for match in _WORD.finditer(text)]
+    matched = _matched_parts(text, by_pattern)
     marked = np.flatnonzero(labels)
+    at = 0
     for group in np.split(marked, np.flatnonzero((np.diff(marked) > 1) | (np.diff(labels[marked]) != 0)) + 1):
-        label, first, last = labels[group[0]], places[group[0]][0], places[group[-1]][1]
-        inner = text[first:last]
-        if label == 1 + KINDS.index("secret") and "=" in inner:
-            first = text.index("=", first) + 1
-        first += len(text[first:last]) - len(text[first:last].lstrip("\"'<[{,;:!?."))
-        last -= len(text[first:last]) - len(text[first:last].rstrip("\"'>]},;:!?."))
-        kind = KINDS[label - 1]
-        if kind == "card" and not _passes_luhn(re.sub(r"[^0-9]", "", text[first:last])):
-            continue
-        if first < last and not any(a < last and first < b for _, a, b in by_pattern):
-            yield kind, first, last
+        kind, first, last = KINDS[labels[group[0]] - 1], places[group[0]][0], places[group[-1]][1]
+        while at < len(matched) and matched[at][1] <= first:
+            at += 1
+        while at < len(matched) and matched[at][0] < last:
+            yield from _trimmed(text, kind, first, matched[at][0])
+            first = matched[at][1]
+            if first >= last:
+                break
+            at += 1
+        yield from _trimmed(text, kind, first, last)
+
+
+def _trimmed(text: str, kind: str, first: int, last: int) -> Iterator[Span]:
+    """The span without signs around it, if anything is left that can be of its kind."""
+    inner = text[first:last] if first < last else ""
+    if kind == "secret" and "=" in inner:
+        first = text.index("=", first) + 1
+    inner = text[first:last] if inner else ""
+    first += len(inner) - len(inner.lstrip("\"'<[{,;:!?.|" + whitespace))
+    last -= len(inner) - len(inner.rstrip("\"'>]},;:!?.|" + whitespace))
+    if kind == "card" and not _passes_luhn(re.sub(r"[^0-9]", "", inner)):
+        return
+    if first < last and any(map(str.isalnum, inner)):
+        yield kind, first, last
 
 
 def find_spans(model: ChainModel, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
