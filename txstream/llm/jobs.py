@@ -17,6 +17,7 @@ from txstream.llm.near_duplicates import near_duplicate_components
 from txstream.llm.passages import repeated_passages
 from txstream.llm.pii import find_personal_data, train_pii_model
 from txstream.llm.quality import QualityModel, fit_quality, held_out, score_documents
+from txstream.llm.resampling import importance_sample
 from txstream.llm.warc import archive_pages
 from txstream.session import new_run_dir
 from txstream.sources.tables import read_table
@@ -74,3 +75,8 @@ def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the web pages below the shared folder, and return what the archives say about each."""
     return archive_pages(read_table(spark, tables_dir, "pages"), new_run_dir(spark, "archives"))
+
+
+def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight, score and rank of each document in a sample that resembles the benchmark."""
+    return importance_sample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
