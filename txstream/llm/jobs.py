@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from txstream.llm.decontamination import contaminated_documents
 from txstream.llm.line_rules import judge_documents
 from txstream.llm.main_text import extract_main_text, train_main_text_model
+from txstream.llm.minhash import minhash_components
 from txstream.llm.mixing import mix_sources
 from txstream.llm.near_duplicates import near_duplicate_components
 from txstream.llm.passages import repeated_passages
@@ -80,3 +81,8 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weight, score and rank of each document in a sample that resembles the benchmark."""
     return importance_sample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def minhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, by MinHash, and which document of it stays."""
+    return minhash_components(read_table(spark, tables_dir, "documents"))
