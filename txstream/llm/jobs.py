@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txstream.llm.decontamination import contaminated_documents
+from txstream.llm.filter_audit import audit_filters, document_stream
 from txstream.llm.line_rules import judge_documents
 from txstream.llm.main_text import extract_main_text, train_main_text_model
 from txstream.llm.minhash import minhash_components
@@ -21,7 +22,7 @@ from txstream.llm.quality import QualityModel, fit_quality, held_out, score_docu
 from txstream.llm.resampling import importance_sample
 from txstream.llm.warc import archive_pages
 from txstream.session import new_run_dir
-from txstream.sources.tables import read_table
+from txstream.sources.tables import read_table, table_path
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,3 +87,9 @@ def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 def minhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, by MinHash, and which document of it stays."""
     return minhash_components(read_table(spark, tables_dir, "documents"))
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each quality filter removes from each source, in every order of the filters."""
+    docs, n_docs = document_stream(spark, table_path(tables_dir, "documents"))
+    return audit_filters(docs, read_table(spark, tables_dir, "labels"), n_docs)
