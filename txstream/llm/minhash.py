@@ -10,7 +10,8 @@ when the Jaccard similarity of their sets reaches a threshold.
    only nodes of different components are compared.
 3. Signatures are compared in batches of 64 minima. After each batch a pair is dropped if, given the matches so
    far, the posterior probability of a sufficient similarity is below ``MISS``.
-4. Pairs that survive all batches are verified exactly, on their full sets.
+4. Pairs that survive all batches are verified exactly: first by a bound on the difference of the two sets, from
+   whether an odd number of shingles falls on each of 512 bits; then on the full sets.
 
 A pair at the threshold shares no band with probability 3e-7; every other link is found.
 """
@@ -39,6 +40,8 @@ BATCH = 64
 KEPT_BITS = 4
 BATCHES = HASHES // BATCH
 
+PARITY_BITS = 512
+
 # Shingles hashed at once, to bound working memory for long texts.
 BLOCK = 512
 
@@ -48,6 +51,7 @@ _SHIFTS = _random.integers(0, 2**32, size=(HASHES, 1), dtype=np.uint32)
 _IN_BAND = _random.integers(1, 2**63, size=BAND_ROWS, dtype=np.uint64) | np.uint64(1)
 
 _SIGNS = [f"signs{i}" for i in range(BATCHES * KEPT_BITS)]
+_PARITY = [f"parity{i}" for i in range(PARITY_BITS // 64)]
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -81,6 +85,11 @@ def _signs(least: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8), axis=-1).view(np.int64).ravel()
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    odd = np.bincount((shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sketch(size: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,12 +100,12 @@ def _sketch(size: int) -> Callable:
                     nodes.append(_node(shingles) if len(shingles) else None)
                     least = minima(shingles)
                     bands.append(_bands(least))
-                    signs.append(_signs(least))
-                columns = np.array(signs).reshape(-1, len(_SIGNS))
+                    signs.append(np.concatenate([_signs(least), _parity(shingles)]))
+                columns = np.array(signs).reshape(-1, len(_SIGNS + _PARITY))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(bands, pa.list_(pa.int64()))]
-                    + [pa.array(columns[:, i]) for i in range(len(_SIGNS))],
-                    names=["doc_id", "n_shingles", "node", "bands", *_SIGNS],
+                    + [pa.array(columns[:, i]) for i in range(columns.shape[1])],
+                    names=["doc_id", "n_shingles", "node", "bands", *_SIGNS, *_PARITY],
                 )
 
     return run
@@ -134,7 +143,7 @@ def matches_needed(percent: int, miss: float = MISS) -> list[int]:
 
 
 def _plausible(a: str, b: str, percent: int) -> Column:
-    """Whether a pair stays in after every batch. Spark stops at the first condition that fails."""
+    """Whether a pair stays in after every batch and can't differ too much. Spark stops at the first condition that fails."""
     sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     stays = F.least(*sizes) * 100 >= F.greatest(*sizes) * percent
     matches = F.lit(0)
@@ -144,7 +153,10 @@ def _plausible(a: str, b: str, percent: int) -> Column:
             differs = differs.bitwiseOR(F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}")))
         matches = matches + BATCH - F.bit_count(differs)
         stays = stays & (matches >= needed)
-    return stays
+    difference = F.lit(0)
+    for name in _PARITY:
+        difference = difference + F.bit_count(F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}")))
+    return stays & (difference * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -219,7 +231,7 @@ def minhash_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int
     columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signs = ", ".join(f"{name} long" for name in _SIGNS)
+    signs = ", ".join(f"{name} long" for name in _SIGNS + _PARITY)
     sketches = stored(docs.mapInArrow(_sketch(size), f"doc_id long, n_shingles long, node long, bands array<long>, {signs}"), "minhash-sketches")
     nodes = stored(sketches.where("node is not null").dropDuplicates(["node"]), "minhash-nodes")
     groups = similar_nodes(nodes, docs, size, percent)
