@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from txstream.llm import pii
@@ -219,3 +220,19 @@ def test_sources_meet_their_targets(spark):
     assert (both.copies_x >= both.copies_y).all()
     assert mixed_documents(docs).count() == mix.copies.sum()
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_quality_fit_reads_whole_texts(spark):
+    """Only the ends of the labelled texts differ between the two fits."""
+    start = "the same plain words come first in every text of this test and say nothing about it " * 80
+    ends = {1: "Here a calm sentence ends, and another one begins. ", 0: "!!! 99 $$ >> 12 || ## "}
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+
+    def fit(told_apart: bool):
+        rows = [(i, start + ends[i % 2 if told_apart else 1] * 40) for i in range(60)]
+        return fit_quality(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+
+    good, bad = fit(True).scores(pa.array([start + ends[1] * 40, start + ends[0] * 40]))
+    assert good > 0.7 > bad
+    same = fit(False).scores(pa.array([start + ends[1] * 40, start + ends[0] * 40]))
+    assert abs(same[0] - 0.5) < 0.1

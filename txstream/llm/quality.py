@@ -11,10 +11,11 @@ Short pieces are compressed one by one, so that a text can't serve as its own di
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -22,14 +23,14 @@ from pyspark.sql import functions as F
 
 from txstream.llm.words import Words, text_slices
 
-# At most so many labelled texts of each kind are used, and so many characters of each.
+# At most so many labelled texts of each kind are used, each as a whole.
 SAMPLE_TEXTS = 3000
-SAMPLE_CHARS = 5000
 MIN_SCORE = 0.7
 
 PIECE_BYTES = 128
 DICTIONARY_BYTES = 65_536
-DICTIONARY_BYTES_PER_TEXT = 1000
+# A dictionary takes pieces of at least so many bytes from its texts.
+EXCERPT_BYTES = 64
 LEVEL = 3
 
 _SIGNS = np.arange(256, dtype=np.uint8)
@@ -95,35 +96,49 @@ def _logistic(inputs: np.ndarray, good: np.ndarray, share: np.ndarray) -> np.nda
     return weights
 
 
+def _excerpts(outline: bytes, room: int) -> bytes:
+    """Up to ``room`` bytes of an outline, in pieces from places spread evenly over it."""
+    if len(outline) <= room:
+        return outline
+    count = max(1, room // (2 * EXCERPT_BYTES))
+    size = room // count
+    return b"\n".join(outline[int(start) : int(start) + size] for start in np.linspace(0, len(outline) - size, count + 2)[1:-1])
+
+
+def _from_texts(sample: DataFrame, values: Callable[[pa.Array], pa.Array], kind: str) -> pd.DataFrame:
+    """``quality``, ``order`` and ``values`` of each text, computed in tasks; only these reach the driver."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                yield pa.RecordBatch.from_arrays([part["quality"], part["order"], values(part["text"])], names=["quality", "order", "values"])
+
+    return sample.mapInArrow(run, f"quality int, order long, values {kind}").toPandas().sort_values("order", ignore_index=True)
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> QualityModel:
     """Fit on ``labels`` (``doc_id``, ``quality`` 0 or 1) of ``docs`` (``doc_id``, ``text``).
 
-    At most ``sample_texts`` labels of each kind are used, chosen by a hash of ``doc_id``, and 5,000
-    characters of each text. Labels without a quality and ids without a text are ignored. Without labels
+    At most ``sample_texts`` labels of each kind are used, chosen by a hash of ``doc_id``, with their whole texts.
+    Half of them give the dictionaries an equal share each, from places spread over the text; the other half are
+    measured for the logistic fit. Labels without a quality and ids without a text are ignored. Without labels
     every score is 0.5; with one kind only, scores lean to it.
     """
     known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    order = F.xxhash64("doc_id")
     counts = dict(known.groupBy("quality").count().collect())
-    chosen = [known.where(F.col("quality") == q).orderBy(order, "doc_id").limit(sample_texts) for q in (0, 1)]
+    chosen = [known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts) for q in (0, 1)]
     sample = docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select(
-        "quality", order.alias("order"), F.substring(F.col("text").cast("string"), 1, SAMPLE_CHARS).alias("text")
+        F.col("quality").cast("int").alias("quality"), F.xxhash64("doc_id", "text").alias("order"), F.col("text").cast("string").alias("text")
     )
-    rows = sample.toPandas().sort_values(["order", "text"], ignore_index=True)
-    texts, good = pa.array(rows["text"], pa.string()), rows["quality"].to_numpy(dtype=float)
-    signs = outlines(texts)
-    # Every other text of each kind goes to its dictionary, the rest to the logistic fit.
-    turn = rows.groupby("quality").cumcount().to_numpy() % 2
-    held = [
-        b"\n".join(signs[i][:DICTIONARY_BYTES_PER_TEXT] for i in np.flatnonzero((good == kind) & (turn == 0)))[:DICTIONARY_BYTES]
-        for kind in (0, 1)
-    ]
+    room = max(EXCERPT_BYTES, 2 * DICTIONARY_BYTES // max(1, min(sample_texts, max(counts.values(), default=1))))
+    shown = _from_texts(sample.where("order % 2 = 0"), lambda texts: pa.array([_excerpts(o, room) for o in outlines(texts)], pa.binary()), "binary")
+    held = [b"\n".join(shown.loc[shown["quality"] == kind, "values"])[:DICTIONARY_BYTES] for kind in (0, 1)]
     model = QualityModel(*held, np.zeros(3))
-    rest = np.flatnonzero(turn == 1)
-    if len(rest):
-        kinds = good[rest]
+    measured = _from_texts(sample.where("order % 2 != 0"), lambda texts: pa.array(list(model.differences(texts)), pa.list_(pa.float64())), "array<double>")
+    if len(measured):
+        kinds = measured["quality"].to_numpy(dtype=float)
         share = np.array([counts[int(kind)] / (kinds == kind).sum() for kind in kinds])
-        model.weights = _logistic(model.differences(texts.take(pa.array(rest))), kinds, share / share.mean())
+        model.weights = _logistic(np.stack(measured["values"]), kinds, share / share.mean())
     return model
 
 
