@@ -26,7 +26,7 @@ from txstream.session import new_run_dir
 from txstream.sources.keyed_table import KeyedTable
 from txstream.sources.tables import read_messages, read_table, table_path
 from txstream.sources.topic import append_log, read_log_stream
-from txstream.streaming import jobs
+from txstream.streaming import jobs, running_state
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -56,9 +56,8 @@ def replay(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, DataFr
 def decoded_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Stream the topic into a typed table of accepted rows, and return the table.
 
-    What depends on arrival order is derived from this table: a batch can bring
-    messages that arrived before those of earlier batches, so no running state of
-    the stream could be right before the end.
+    A batch can bring messages that arrived before those of earlier batches, so
+    results that depend on the whole arrival order are derived from this table.
     """
     root, messages = replay(spark, tables_dir, name)
     run(lambda: jobs.decode_quarantine(messages, f"{root}/typed", f"{root}/quarantine", f"{root}/checkpoint", AVAILABLE_NOW))
@@ -218,12 +217,16 @@ RUNNING_COLUMNS = [
 
 def stream_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every accepted message, running totals per category, instant and month number."""
-    return running.running_totals(decoded_log(spark, tables_dir, "stream-running")).select(*RUNNING_COLUMNS)
+    root, messages = replay(spark, tables_dir, "stream-running")
+    run(lambda: running_state.keep_running_totals(messages, root, f"{root}/checkpoint", AVAILABLE_NOW))
+    return running_state.read_running_totals(spark, root).select(*RUNNING_COLUMNS)
 
 
 def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily totals with no lateness limit, counting the late messages each day received."""
-    return running.late_records(decoded_log(spark, tables_dir, "stream-late"))
+    root, messages = replay(spark, tables_dir, "stream-late")
+    run(lambda: running_state.keep_late_records(messages, root, f"{root}/checkpoint", AVAILABLE_NOW))
+    return running_state.read_late_records(spark, root)
 
 
 def stream_dedup_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
