@@ -137,3 +137,10 @@ def test_documents_that_are_no_objects_are_copied(spark):
     docs = [("a", "[1,2]"), ("b", "7"), ("c", "no json"), ("d", None)]
     copied = reindex(spark.createDataFrame(docs, "doc_id string, source_json string"), lambda field, value: value)
     assert sorted(map(tuple, copied.collect())) == docs
+
+
+def test_date_audit_of_other_values(spark):
+    dates = ["true", "[1]", '{"a": 1}', "5.0", "5e3", "17", "99999999999999999999999"]
+    docs = spark.createDataFrame([(str(i), f'{{"transactionDate": {date}}}') for i, date in enumerate(dates)], "doc_id string, source_json string")
+    got = {r["date_format"]: r["documents"] for r in documents.date_format_audit(docs).collect()}
+    assert got == {"other_value": 3, "other_number": 2, "epoch_millis": 2}

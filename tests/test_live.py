@@ -28,7 +28,12 @@ def test_tables_are_created_first_and_every_target_is_fed(spark, monkeypatch):
     sent, staged, indexed = [], {}, {}
     monkeypatch.setattr(JdbcTarget, "execute", lambda self, spark, statements: sent.extend(statements))
     monkeypatch.setattr(JdbcTarget, "stage", lambda self, df, staging: staged.update({self.name: df.select(*self.schema.names).collect()}))
-    monkeypatch.setattr(search_index, "post_bulk", lambda docs, url, index: indexed.update({r["doc_id"]: url for r in docs.collect()}))
+
+    def record(docs, url, index):
+        indexed.update({r["doc_id"]: url for r in docs.collect()})
+        return docs.limit(0)
+
+    monkeypatch.setattr(search_index, "post_bulk", record)
     root = new_run_dir(spark, "live")
     append_log(golden_stream(spark), f"{root}/log")
     settings = LiveSettings.from_environment(ENVIRONMENT)

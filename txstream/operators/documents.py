@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txstream.functions.time import epoch_millis, iso_utc_text, readable_text, wire_text
-from txstream.schema import COLUMN_OF, KEYED_TX_COLUMNS, WIRE_FIELDS
+from txstream.schema import COLUMN_OF, KEYED_TX_COLUMNS, WIRE_FIELDS, WIRE_NAMES
 
 _DEFAULT_NUMBERS = {"product_price": 0.0, "product_quantity": 0, "total_amount": 0.0}
 
@@ -143,11 +143,13 @@ def date_format_class(source_json: Column) -> Column:
     return (
         F.when(doc.isNull() | date.isNull(), F.lit("missing"))
         .when(F.is_variant_null(date), F.lit("null"))
-        .when(_is_integer(date), F.lit("epoch_millis"))
-        .when(kind.rlike(r"^(DOUBLE|FLOAT|DECIMAL)"), F.lit("other_number"))
+        # A number with a fraction of zero has the type of a short decimal; an integer has it only beyond 18 digits.
+        .when(_is_integer(date) & ~kind.rlike(r"^DECIMAL\((\d|1[0-8]),"), F.lit("epoch_millis"))
+        .when(_is_number(date), F.lit("other_number"))
         .when((kind == "STRING") & text.rlike(READABLE_DATE), F.lit("readable_text"))
         .when((kind == "STRING") & text.rlike(ISO_DATE), F.lit("iso_text"))
-        .otherwise(F.lit("other_text"))
+        .when(kind == "STRING", F.lit("other_text"))
+        .otherwise(F.lit("other_value"))
     )
 
 
@@ -158,7 +160,33 @@ def date_format_audit(docs: DataFrame) -> DataFrame:
     )
 
 
-def first_page(docs: DataFrame, size: int = 10) -> DataFrame:
+PAGE_SIZE = 10
+
+
+def in_order(docs: DataFrame) -> DataFrame:
+    """``docs`` sorted by id, with the part of the order that each fell into and its place there.
+
+    Parts are numbered as the sort is dealt to tasks, so the result has to be written before it is used.
+    """
+    part = F.spark_partition_id().cast("long")
+    place = F.monotonically_increasing_id() - F.shiftleft(part, 33)
+    return docs.select("doc_id", "source_json").orderBy("doc_id").select("*", part.alias("part"), place.alias("place"))
+
+
+def all_pages(ordered: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+    """Page and position, from 1, of every document of a written table made by ``in_order``.
+
+    Places are counted on from one part to the next; only the parts' sizes are brought together.
+    """
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ordered.groupBy("part").agg(F.count("*").alias("n"))
+    starts = sizes.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    number = F.col("start") + F.col("place")
+    page, position = F.floor(number / size) + 1, (number % size + 1).cast("int")
+    return ordered.join(starts, "part").select("doc_id", page.alias("page"), position.alias("position"), "source_json")
+
+
+def first_page(docs: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """A match-all search's first page: ``size`` whole documents, lowest ids first."""
     return docs.select("doc_id", "source_json").orderBy("doc_id").limit(size)
 
@@ -258,3 +286,35 @@ def reconcile(stored: DataFrame, docs: DataFrame) -> DataFrame:
         )
         .filter(F.col("status").isNotNull())
     )
+
+
+WHOLE_NUMBER_LIMIT = 2**31
+_NUMBER_FIELDS = ("productPrice", "totalAmount")
+
+
+def misfit_fields(source_json: Column) -> Column:
+    """The fields of a document that don't fit the index's field types, sorted; null if it is no JSON object.
+
+    Prices and amounts are numbers, a quantity is a whole number of 32 bits, the date is a whole number or ISO
+    text that names a real time, and the other fields of a sale are texts. Null, missing and unknown fields fit.
+    """
+    document = F.try_parse_json(source_json)
+
+    def fits(field: str) -> Column:
+        value = F.try_variant_get(document, f"$.{field}", "variant")
+        number, text = F.try_variant_get(value, "$", "double"), F.try_variant_get(value, "$", "string")
+        whole = _is_number(value) & (number == F.floor(number))
+        is_text = F.schema_of_variant(value) == "STRING"
+        if field in _NUMBER_FIELDS:
+            fit = _is_number(value)
+        elif field == "productQuantity":
+            fit = whole & (number >= -WHOLE_NUMBER_LIMIT) & (number < WHOLE_NUMBER_LIMIT)
+        elif field == "transactionDate":
+            real = F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss")).isNotNull()
+            fit = whole | (is_text & text.rlike(ISO_DATE) & real)
+        else:
+            fit = is_text
+        return value.isNull() | F.is_variant_null(value) | F.coalesce(fit, F.lit(False))
+
+    misfits = F.array_compact(F.array(*(F.when(~fits(field), F.lit(field)) for field in sorted(WIRE_NAMES))))
+    return F.when(F.schema_of_variant(document).startswith("OBJECT"), misfits)

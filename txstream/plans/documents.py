@@ -109,3 +109,33 @@ def index_table_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     """Ids missing from the table or the index, or differing between them."""
     start(spark)
     return documents.reconcile(read_table(spark, tables_dir, "stored_transactions"), _index(spark, tables_dir))
+
+
+def index_load_with_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the index into a new one with fixed field types; refused documents go to a table of dead letters.
+
+    Returns the outcome of each document. The source index is only read.
+    """
+    root = new_run_dir(spark, "typed-index")
+    misfits = documents.misfit_fields(F.col("source_json"))
+    judged = _index(spark, tables_dir).select("doc_id", "source_json", misfits.alias("misfits"))
+    judged = judged.select(
+        "doc_id",
+        "source_json",
+        F.when(F.size("misfits") == 0, "indexed").otherwise("refused").alias("outcome"),
+        F.coalesce("misfits", F.array().cast("array<string>")).alias("refused_fields"),
+        F.when(F.col("misfits").isNull(), "no JSON object").when(F.size("misfits") > 0, "field types").alias("reason"),
+    )
+    judged.write.parquet(f"{root}/outcomes")
+    judged = spark.read.schema(judged.schema).parquet(f"{root}/outcomes")
+    write_index(spark, f"{root}/index", judged.where("outcome = 'indexed'"))
+    judged.where("outcome = 'refused'").drop("outcome").write.parquet(f"{root}/dead_letters")
+    return judged.select("doc_id", "outcome", "refused_fields")
+
+
+def search_all_pages(spark: SparkSession, tables_dir: str, page_size: int = documents.PAGE_SIZE) -> DataFrame:
+    """Every document of a match-all search with its page and its place on it."""
+    path = new_run_dir(spark, "index-in-order")
+    ordered = documents.in_order(_index(spark, tables_dir))
+    ordered.write.parquet(path)
+    return documents.all_pages(spark.read.schema(ordered.schema).parquet(path), page_size)

@@ -66,6 +66,7 @@ def create_tables(spark: SparkSession, settings: LiveSettings) -> None:
 def start_live(messages: DataFrame, settings: LiveSettings, work_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Create the tables, then feed every target from one read of ``messages``.
 
+    Documents that the index refuses go to the table ``dead_letters`` below ``work_dir``.
     A batch that runs again after a failure changes nothing: upserts write the same rows, and the
     day totals and the stream's own totals record the batches they have.
     """
@@ -87,7 +88,7 @@ def start_live(messages: DataFrame, settings: LiveSettings, work_dir: str, trigg
                 changed = table.read().join(delta.select(*table.key), table.key, "left_semi")
                 settings.table(name).merge_batch(spark, changed, batch_id, "live")
             docs = documents.encode_documents(newest).withColumnRenamed("doc", "source_json")
-            search_index.post_bulk(docs, settings.index_url, settings.index)
+            write_batch_attempt(search_index.post_bulk(docs, settings.index_url, settings.index), f"{work_dir}/dead_letters", batch_id)
         finally:
             df.unpersist()
 
