@@ -20,6 +20,7 @@ STREAM_JOBS = {
     "stream_late_records": (streams.stream_late_records, ["transaction_date"], ()),
     "stream_dedup_deliveries": (streams.stream_dedup_deliveries, POSITION, ()),
     "stream_running_totals": (streams.stream_running_totals, POSITION, ()),
+    "stream_corrected_totals": (streams.stream_corrected_totals, ["transaction_date", "category"], ()),
     "stream_document_index": (streams.stream_document_index, ["doc_id"], ("source_json",)),
     "stream_category_total_as_coded": (streams.stream_category_total_as_coded, ["category"], ()),
     "stream_month_total_as_coded": (streams.stream_month_total_as_coded, ["month"], ()),
@@ -40,6 +41,7 @@ def test_stream_matches_reference_sql(spark, data_root, name):
     [
         "stream_transactions_upsert",
         "stream_running_totals",
+        "stream_corrected_totals",
         "stream_dedup_deliveries",
         "stream_late_records",
         "stream_day_total_as_coded",

@@ -24,9 +24,9 @@ from txstream.sources.batches import read_batches
 from txstream.sources.change_log import ChangeLogTable
 from txstream.session import new_run_dir
 from txstream.sources.keyed_table import KeyedTable
-from txstream.sources.tables import read_messages, read_table, table_path
+from txstream.sources.tables import read_messages, read_table, stream_table, table_path
 from txstream.sources.topic import append_log, read_log_stream
-from txstream.streaming import jobs, running_state
+from txstream.streaming import corrected_totals, jobs, running_state
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -229,6 +229,14 @@ def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running_state.read_late_records(spark, root)
 
 
+def stream_corrected_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals per day and category in which each transaction counts once, in its current version."""
+    root, messages = replay(spark, tables_dir, "stream-corrected")
+    stored = stream_table(spark, tables_dir, "stored_transactions")
+    run(lambda: corrected_totals.keep_corrected_totals(messages, stored, root, f"{root}/checkpoint", AVAILABLE_NOW))
+    return corrected_totals.read_corrected_totals(spark, root, "transaction_date", "category")
+
+
 def stream_dedup_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded stream without repeated deliveries of the same message."""
     root, messages = replay(spark, tables_dir, "stream-dedup")

@@ -13,7 +13,18 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir``; wall-clock timestamps are read as UTC."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+    return _in_utc(spark.read.parquet(table_path(tables_dir, name)))
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of ``tables_dir``, a file or folder, as a stream whose first batch takes all its files."""
+    path = table_path(tables_dir, name)
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", "3650d")
+    # A file stream takes a folder or a pattern; this pattern matches just ``path``, which may be one file.
+    return _in_utc(stream.parquet(f"{path[:-1]}[{path[-1]}]"))
+
+
+def _in_utc(df: DataFrame) -> DataFrame:
     ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)]
     if ntz:
         df = df.withColumns(
