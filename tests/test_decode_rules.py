@@ -10,6 +10,7 @@ from tests.messages import BASE, body, golden_stream, message_frame
 from txstream.operators import running, totals
 from txstream.operators.decode import classify_messages, decode_transactions
 from txstream.operators.latest import latest_transactions
+from txstream.operators.quality import format_drift
 
 
 def classify_one(spark, value):
@@ -212,3 +213,17 @@ def test_golden_latest_versions(spark):
         ("t5", 160.0),
         ("t6", 640.0),
     ]
+
+
+def test_json_types_of_a_day(spark):
+    made_up = [b'{"productPrice": 5, "x": 5.0}', b'{"productPrice": 1.0E14, "x": [1], "x": {"a": 1}}', b'{"productPrice": null, "x": true}', b"[1]", b"null"]
+    found = {(r.field, r.json_type): (r.messages, r.first_offset, r.is_new) for r in format_drift(classify_messages(message_frame(spark, made_up))).collect()}
+    assert {key: row for key, row in found.items() if key[0] in ("x", "productPrice")} == {
+        ("productPrice", "integer"): (1, 0, True),
+        ("productPrice", "decimal"): (1, 1, True),
+        ("productPrice", "null"): (1, 2, True),
+        ("x", "decimal"): (1, 0, True),
+        ("x", "object"): (1, 1, True),
+        ("x", "boolean"): (1, 2, True),
+    }
+    assert found["currency", "missing"] == (3, 0, True)

@@ -12,7 +12,7 @@ from txstream.operators import documents, reports
 from txstream.operators.decode import decode_transactions
 from txstream.operators.history import lost_sales, transaction_history
 from txstream.plans import documents as document_jobs
-from txstream.plans import merges, totals
+from txstream.plans import merges, streams, totals
 from txstream.schema import KEYED_TRANSACTION_SCHEMA, RETRY_TOPIC
 from txstream.session import new_run_dir
 from txstream.sources.bucketed_table import BucketedTransactions
@@ -130,3 +130,23 @@ def test_products_bought_together(spark):
     rows = {(r[0], r[1]): tuple(r[2:]) for r in reports.products_bought_together(tx, min_percent=50).collect()}
     assert rows == {("tea", "cup"): (2, pytest.approx(2 / 3), pytest.approx(4 / 3)), ("cup", "tea"): (2, 1.0, pytest.approx(4 / 3))}
     assert reports.products_bought_together(tx, min_percent=51).isEmpty()
+
+
+def test_refresh_writes_only_documents_that_changed(spark, data_root):
+    source = spark.createDataFrame(
+        [("same", '{"transactionDate": 1704067199999, "a": 1}'), ("moved", '{"transactionDate": 1704067200000}'), ("new", "{}"), ("odd", "not json")],
+        "doc_id string, source_json string",
+    )
+    copy = spark.createDataFrame(
+        [("same", '{"a": 1.0, "transactionDate": "2023-12-31T23:59:59"}'), ("moved", '{"transactionDate": "2023-12-31T23:59:59"}'), ("odd", "not JSON"), ("gone", "{}")],
+        source.schema,
+    )
+    found = {r.doc_id: r.change for r in documents.reindexed_changes(copy, source).collect()}
+    assert found == {"moved": "changed", "new": "added", "odd": "changed"}
+    # Over a whole run: the copy with the written documents is what a new copy would be.
+    tables_dir = f"{data_root}/sf0.001"
+    written = streams.refresh_reindexed_copy(spark, tables_dir)
+    old, _ = documents.reindex_iso_date(spark.read.parquet(f"{tables_dir}/index_docs.parquet").select("doc_id", "source_json"))
+    updated = old.join(written, "doc_id", "left_anti").unionByName(written.drop("change"))
+    assert written.count() > 0
+    assert documents.reindexed_changes(updated, streams.stream_document_index(spark, tables_dir)).count() == 0

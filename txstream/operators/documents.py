@@ -221,6 +221,23 @@ def index_repairs(stored: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def reindexed_changes(copy: DataFrame, source: DataFrame) -> DataFrame:
+    """What an index copied earlier with ISO dates lacks of ``source``: documents ``added`` or ``changed`` since.
+
+    Documents are compared field by field, as they would be written to the copy. Returns ``doc_id, change,
+    source_json``, the document as the copy should hold it.
+    """
+    wanted, _ = reindex_iso_date(source)
+    both = wanted.join(copy.select("doc_id", F.col("source_json").alias("_held"), F.lit(True).alias("_known")), "doc_id", "left")
+
+    def comparable(text: str) -> Column:
+        fields = _fields(F.col(text))
+        return F.struct(fields, F.when(fields.isNull(), F.col(text)))
+
+    change = F.when(F.col("_known").isNull(), "added").when(~comparable("source_json").eqNullSafe(comparable("_held")), "changed")
+    return both.select("doc_id", change.alias("change"), "source_json").where("change is not null")
+
+
 def apply_repairs(docs: DataFrame, repairs: DataFrame) -> DataFrame:
     """``docs`` after the writes and deletions of :func:`index_repairs`."""
     columns = ["doc_id", "doc_version", "source_json"]

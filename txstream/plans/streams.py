@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from txstream.operators import running, totals
 from txstream.operators.decode import accepted_rows, classify_messages, rejected_rows
-from txstream.operators.documents import json_number
+from txstream.operators.documents import json_number, reindex_iso_date, reindexed_changes
 from txstream.plans.common import start
 from txstream.plans.merges import open_sink_table
 from txstream.schema import DECODED_COLUMNS, INDEX_SCHEMA, REJECT_COLUMNS, SINK_TABLES
@@ -201,6 +201,22 @@ def stream_document_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index.read()
 
 
+def refresh_reindexed_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring a copy of the index with ISO dates up to date after the stream has changed the index.
+
+    Returns the documents that were written; the copy's other documents stay as they are.
+    """
+    source = stream_document_index(spark, tables_dir)
+    root = new_run_dir(spark, "refresh-copy")
+    seed, _ = reindex_iso_date(read_table(spark, tables_dir, "index_docs").select("doc_id", "source_json"))
+    copy = ChangeLogTable(spark, f"{root}/copy").create_if_absent(INDEX_SCHEMA, ["doc_id"], seed)
+    changes = reindexed_changes(copy.read(), source)
+    changes.write.parquet(f"{root}/changes")
+    changes = spark.read.schema(changes.schema).parquet(f"{root}/changes")
+    copy.write_batch(changes.withColumns({"msg_offset": F.lit(0), "topic_partition": F.lit(0)}), 0)
+    return changes
+
+
 RUNNING_COLUMNS = [
     "topic_partition",
     "msg_offset",

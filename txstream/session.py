@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 # partitions and pick broadcast joins from measured sizes.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # A JSON object that repeats a name is read with its last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
