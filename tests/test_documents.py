@@ -121,6 +121,14 @@ def test_reconciliation_field_by_field(spark):
     assert only_table["t1"] == "table_only"
 
 
+def test_a_text_is_not_the_number_it_spells(spark):
+    stored = _stored(spark).where("transaction_id = 't1'")
+    doc = json.loads(documents.encode_documents(stored).first()["doc"])
+    changed = doc | {"productPrice": str(doc["productPrice"]), "currency": 7, "paymentMethod": ["x"]}
+    docs = spark.createDataFrame([("t1", json.dumps(changed))], INDEX_SCHEMA)
+    assert [r["differing_fields"] for r in documents.reconcile(stored, docs).collect()] == [["currency", "payment_method", "product_price"]]
+
+
 def test_encode_documents_matches_reference(spark, data_root):
     from tests.compare import assert_same_rows
     from txstream.plans.documents import encode_documents

@@ -250,19 +250,16 @@ def reconcile(stored: DataFrame, docs: DataFrame) -> DataFrame:
     doc = F.try_parse_json(F.col("source_json"))
     fields = {}
     for wire, column, kind in WIRE_FIELDS:
-        if kind == "text":
-            fields[column] = F.try_variant_get(doc, f"$.{wire}", "string")
-        elif kind == "date":
-            raw = F.variant_get(doc, f"$.{wire}", "variant")
-            fields[column] = F.struct(
-                F.when(raw.isNull() | F.is_variant_null(raw), F.lit("null"))
-                .when(_is_number(raw), F.lit("number"))
-                .otherwise(F.lit("other"))
-                .alias("kind"),
-                F.try_variant_get(raw, "$", "double").alias("millis"),
-            )
-        else:
-            fields[column] = F.try_variant_get(doc, f"$.{wire}", "double")
+        raw = F.try_variant_get(doc, f"$.{wire}", "variant")
+        # A text that spells a number is no number, and the other way round.
+        fields[column] = F.struct(
+            F.when(raw.isNull() | F.is_variant_null(raw), "null")
+            .when(_is_number(raw), "number")
+            .when(F.schema_of_variant(raw) == "STRING", "text")
+            .otherwise("other")
+            .alias("kind"),
+            F.try_variant_get(raw, "$", "string" if kind == "text" else "double").alias("value"),
+        )
     index_side = docs.select(
         F.col("doc_id").alias("transaction_id"),
         F.lit(True).alias("_in_index"),
@@ -279,14 +276,10 @@ def reconcile(stored: DataFrame, docs: DataFrame) -> DataFrame:
         t = F.col(f"_t_{column}")
         d = F.col(f"_d_{column}")
         if column == "transaction_date":
-            same = F.when(d.getField("kind") == "null", t.isNull()).when(
-                d.getField("kind") == "number",
-                F.coalesce(epoch_millis(t).cast("double") == d.getField("millis"), F.lit(False)),
-            ).otherwise(F.lit(False))
-        elif column in ("product_price", "product_quantity", "total_amount"):
-            same = t.cast("double").eqNullSafe(d)
-        else:
-            same = t.eqNullSafe(d)
+            t = epoch_millis(t)
+        is_text = column not in ("transaction_date", "product_price", "product_quantity", "total_amount")
+        equal = (d["kind"] == ("text" if is_text else "number")) & (t.cast("string" if is_text else "double") == d["value"])
+        same = F.when(d["kind"] == "null", t.isNull()).otherwise(F.coalesce(equal, F.lit(False)))
         diffs.append(F.when(~same, F.lit(column)))
     differing = F.filter(F.array(*diffs), lambda x: x.isNotNull())
     status = (

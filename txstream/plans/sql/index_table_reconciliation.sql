@@ -1,19 +1,30 @@
 WITH d AS (
     SELECT doc_id,
-           source_json->>'$.customerId' AS customer_id,
-           source_json->>'$.transactionId' AS transaction_id,
+           CASE WHEN coalesce(json_type(source_json::JSON, '$.customerId'), 'NULL') IN ('NULL', 'VARCHAR')
+                THEN source_json->>'$.customerId' ELSE chr(1) END AS customer_id,
+           CASE WHEN coalesce(json_type(source_json::JSON, '$.transactionId'), 'NULL') IN ('NULL', 'VARCHAR')
+                THEN source_json->>'$.transactionId' ELSE chr(1) END AS transaction_id,
            json_type(source_json::JSON, '$.transactionDate') AS date_type,
            CASE WHEN json_type(source_json::JSON, '$.transactionDate') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
                 THEN CAST(source_json->>'$.transactionDate' AS DOUBLE) END AS date_millis,
-           source_json->>'$.productId' AS product_id,
-           source_json->>'$.productName' AS product_name,
-           source_json->>'$.productCategory' AS product_category,
-           try_cast(source_json->>'$.productPrice' AS DOUBLE) AS product_price,
-           try_cast(source_json->>'$.productQuantity' AS DOUBLE) AS product_quantity,
-           source_json->>'$.productBrand' AS product_brand,
-           source_json->>'$.currency' AS currency,
-           source_json->>'$.paymentMethod' AS payment_method,
-           try_cast(source_json->>'$.totalAmount' AS DOUBLE) AS total_amount
+           CASE WHEN coalesce(json_type(source_json::JSON, '$.productId'), 'NULL') IN ('NULL', 'VARCHAR')
+                THEN source_json->>'$.productId' ELSE chr(1) END AS product_id,
+           CASE WHEN coalesce(json_type(source_json::JSON, '$.productName'), 'NULL') IN ('NULL', 'VARCHAR')
+                THEN source_json->>'$.productName' ELSE chr(1) END AS product_name,
+           CASE WHEN coalesce(json_type(source_json::JSON, '$.productCategory'), 'NULL') IN ('NULL', 'VARCHAR')
+                THEN source_json->>'$.productCategory' ELSE chr(1) END AS product_category,
+           CASE WHEN coalesce(json_type(source_json::JSON, '$.productPrice'), 'NULL') IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE')
+                THEN try_cast(source_json->>'$.productPrice' AS DOUBLE) ELSE 'NaN'::DOUBLE END AS product_price,
+           CASE WHEN coalesce(json_type(source_json::JSON, '$.productQuantity'), 'NULL') IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE')
+                THEN try_cast(source_json->>'$.productQuantity' AS DOUBLE) ELSE 'NaN'::DOUBLE END AS product_quantity,
+           CASE WHEN coalesce(json_type(source_json::JSON, '$.productBrand'), 'NULL') IN ('NULL', 'VARCHAR')
+                THEN source_json->>'$.productBrand' ELSE chr(1) END AS product_brand,
+           CASE WHEN coalesce(json_type(source_json::JSON, '$.currency'), 'NULL') IN ('NULL', 'VARCHAR')
+                THEN source_json->>'$.currency' ELSE chr(1) END AS currency,
+           CASE WHEN coalesce(json_type(source_json::JSON, '$.paymentMethod'), 'NULL') IN ('NULL', 'VARCHAR')
+                THEN source_json->>'$.paymentMethod' ELSE chr(1) END AS payment_method,
+           CASE WHEN coalesce(json_type(source_json::JSON, '$.totalAmount'), 'NULL') IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE')
+                THEN try_cast(source_json->>'$.totalAmount' AS DOUBLE) ELSE 'NaN'::DOUBLE END AS total_amount
     FROM index_docs
 ), j AS (
     SELECT coalesce(t.transaction_id, d.doc_id) AS id, t.transaction_id IS NOT NULL AS in_table,

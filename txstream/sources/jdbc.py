@@ -20,9 +20,9 @@ from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, Strin
 
 from txstream.schema import MAX_TEXT_LENGTH, SINK_TABLES
 
-# Rows per JDBC batch and attempts per write.
+# Rows per JDBC batch; a failed write is tried again up to five times.
 BATCH_SIZE = 1000
-MAX_ATTEMPTS = 5
+MAX_ATTEMPTS = 6
 
 _SQL_TYPES = {
     StringType: f"VARCHAR({MAX_TEXT_LENGTH})",

@@ -24,8 +24,8 @@ from txstream.sources.batches import write_batch_attempt
 from txstream.sources.change_log import ChangeLogTable
 from txstream.sources.keyed_table import KeyedTable
 
-# Bounded retries of a failed sink write, as a JDBC sink retries a batch.
-WRITE_ATTEMPTS = 5
+# A failed sink write is tried again up to five times.
+WRITE_ATTEMPTS = 6
 RETRY_PAUSE_SECONDS = 0.2
 
 
