@@ -236,3 +236,13 @@ def test_quality_fit_reads_whole_texts(spark):
     assert good > 0.7 > bad
     same = fit(False).scores(pa.array([start + ends[1] * 40, start + ends[0] * 40]))
     assert abs(same[0] - 0.5) < 0.1
+
+
+def test_secrets_are_found_anywhere_in_long_words(pii_model):
+    """The page addresses and secrets are made up for the test."""
+    secret = "a8Kd93mZq0Lx72Vb"
+    path = "https://shop.example/" + "/".join(["lists", "of", "things"] * 9)
+    for text in (f"see {path}?page=2&token={secret} for more", f"{path}/x?a=b&password={secret}", f"{'long/' * 4000}?api_key={secret}&next=1 end"):
+        found = [text[start:end] for kind, start, end in find_spans(pii_model, [text])[0][1] if kind == "secret"]
+        assert len(found) == 1 and secret in found[0] and len(found[0]) < 40, found
+    assert find_spans(pii_model, [f"see {path}?page=2&order=name for more"]) == [([], [])]

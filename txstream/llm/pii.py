@@ -36,6 +36,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"\S+")
+# Longer words, such as addresses of web pages, are judged part by part.
+LONGEST_WORD = 80
+_PARTS = re.compile(r"[^/?&;,|]+")
 _SIGNS = str.maketrans(digits + ascii_uppercase + ascii_lowercase, "9" * 10 + "A" * 26 + "a" * 26)
 # Shapes that say all about a word, unless it is a cue.
 _PLAIN_SHAPE = re.compile(r"[^0-9=:(\[{]{3,}")
@@ -88,7 +91,7 @@ def _shape(word: str) -> str:
 
 
 def _word_features(word: str) -> list[str]:
-    word = _SPELLED_AT.sub("@", word[:80])
+    word = _SPELLED_AT.sub("@", word)
     shape = _shape(word)
     short = re.sub(r"(.)\1+", r"\1", shape)
     n_digits = shape.count("9")
@@ -179,9 +182,28 @@ class _Vocabulary(dict):
         return place
 
 
+def _words(text: str) -> list[str]:
+    words = text.split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [part for word in words for part in (_PARTS.findall(word) if len(word) > LONGEST_WORD else [word])]
+
+
+def _places(text: str) -> list[tuple[int, int]]:
+    """Where each of ``_words`` stands."""
+    places = [match.span() for match in _WORD.finditer(text)]
+    if max((end - start for start, end in places), default=0) <= LONGEST_WORD:
+        return places
+    return [
+        part
+        for start, end in places
+        for part in ([match.span() for match in _PARTS.finditer(text, start, end)] if end - start > LONGEST_WORD else [(start, end)])
+    ]
+
+
 def _labels(model: ChainModel, texts: list[str]) -> list[np.ndarray]:
     """The label of each word of each text."""
-    by_text = [text.split() for text in texts]
+    by_text = [_words(text) for text in texts]
     lengths = np.array([len(own) for own in by_text], dtype=np.int64)
     words = list(chain.from_iterable(by_text))
     if not words:
@@ -216,7 +238,7 @@ def _matched_parts(text: str, by_pattern: list[Span]) -> list[tuple[int, int]]:
 
 def _model_spans(text: str, labels: np.ndarray, by_pattern: list[Span]) -> Iterator[Span]:
     """Neighbouring words with the same label, as spans; pattern matches are cut out of them."""
-    places = [match.span() for match in _WORD.finditer(text)]
+    places = _places(text)
     matched = _matched_parts(text, by_pattern)
     marked = np.flatnonzero(labels)
     at = 0
