@@ -145,6 +145,14 @@ def test_leaks_are_found_reordered_and_clean_texts_left_alone(spark):
     assert sorted(r.doc_id for r in without_contaminated(docs, benchmark).collect()) == [3, 4, 5, 6]
 
 
+def test_item_ids_of_any_type(spark):
+    text = " ".join(prose(7000, 40))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    for kind, item_id in (("int", 7), ("string", "seven")):
+        benchmark = spark.createDataFrame([(item_id, text), (None, " ".join(prose(7001, 40)))], f"item_id {kind}, text string")
+        assert [r.item_id for r in contaminated_documents(docs, benchmark).collect()] == [item_id]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     benchmark = spark.createDataFrame([], "item_id long, text string")

@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from txstream.llm.words import Words, ngrams, text_slices
 
@@ -122,8 +123,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, min_coverage:
     items of fewer than five words. Repeated rows give repeated results. Other columns are ignored.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    item_type = benchmark.schema["item_id"].dataType.simpleString()
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {item_type}, coverage double, n_tiles long, n_words long"
+    item_type = benchmark.schema["item_id"].dataType
+    id_type = to_arrow_type(item_type)
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {item_type.simpleString()}, coverage double, n_tiles long, n_words long"
 
     def search(items: Items) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +136,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, min_coverage:
                     yield pa.RecordBatch.from_arrays(
                         [
                             part["doc_id"].take(pa.array(rows, pa.int64())),
-                            pa.array([items.ids[n] for n in numbers], pa.int64() if item_type == "bigint" else None),
+                            pa.array([items.ids[n] for n in numbers], id_type),
                             pa.array([c / int(items.lengths[n]) for c, n in zip(covered, numbers, strict=True)], pa.float64()),
                             pa.array(counts, pa.int64()),
                             pa.array(covered, pa.int64()),
