@@ -152,3 +152,31 @@ def test_date_audit_of_other_values(spark):
     docs = spark.createDataFrame([(str(i), f'{{"transactionDate": {date}}}') for i, date in enumerate(dates)], "doc_id string, source_json string")
     got = {r["date_format"]: r["documents"] for r in documents.date_format_audit(docs).collect()}
     assert got == {"other_value": 3, "other_number": 2, "epoch_millis": 2}
+
+
+def test_split_documents_drop_keep_and_number_with_unique_ids(spark):
+    # Made-up documents: a list of parts separated by commas stands for the split.
+    rows = [("a", "x"), ("a/1", "y"), ("b", "p,q"), ("b/2", "r"), ("gone", ""), ("none", None), ("b/2/0", "s"), ("c/1", "t,u")]
+    docs = spark.createDataFrame(rows, "doc_id string, source_json string")
+    out = documents.split_documents(docs, lambda text: F.when(text != "", F.split(text, ",")))
+    assert {tuple(r) for r in out.collect()} == {
+        ("a", "x"), ("a/1/0", "y"), ("b/1", "p"), ("b/2", "q"), ("b/2/0", "r"), ("b/2/0/0", "s"), ("c/1/1", "t"), ("c/1/2", "u"),
+    }
+
+
+def test_sale_documents_are_cut_into_product_and_sale(spark):
+    # Made-up documents: a sale, one without product fields, an empty object, and two that are no objects.
+    rows = [
+        ("1", '{"customerId":"c","productId":"p","productName":null,"totalAmount":2.5}'),
+        ("2", '{"customerId":"c"}'),
+        ("3", "{}"),
+        ("4", "[1]"),
+        ("5", None),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id string, source_json string")
+    out = {r.doc_id: json.loads(r.source_json) for r in documents.split_documents(docs, documents.product_and_sale_parts).collect()}
+    assert out == {
+        "1/1": {"productId": "p", "productName": None},
+        "1/2": {"customerId": "c", "productId": "p", "totalAmount": 2.5},
+        "2": {"customerId": "c"},
+    }

@@ -98,6 +98,43 @@ def reindex(docs: DataFrame, rewrite: Callable[[Column, Column], Column]) -> Dat
     return docs.select("doc_id", F.coalesce(rewritten, F.col("source_json")).alias("source_json"))
 
 
+def split_documents(docs: DataFrame, parts: Callable[[Column], Column]) -> DataFrame:
+    """Copy ``(doc_id, source_json)``, making none, one or several documents of each.
+
+    ``parts`` receives the document's JSON text and returns an array of JSON texts. An empty or null array
+    drops the document, and null parts are left out. A document that stays one keeps its id; the parts of
+    others are numbered, as ``<id>/1``, ``<id>/2``. An id that already ends in such a number and isn't split
+    gets ``/0``, so that different documents never meet under one id.
+    """
+    found = docs.select("doc_id", F.filter(parts(F.col("source_json")), lambda part: part.isNotNull()).alias("_parts"))
+    cut = found.select("doc_id", F.size("_parts").alias("_n"), F.posexplode("_parts").alias("_place", "source_json"))
+    new_id = (
+        F.when(F.col("_n") > 1, F.concat("doc_id", F.lit("/"), (F.col("_place") + 1).cast("string")))
+        .when(F.col("doc_id").rlike("/[0-9]+$"), F.concat("doc_id", F.lit("/0")))
+        .otherwise(F.col("doc_id"))
+    )
+    return cut.select(new_id.alias("doc_id"), "source_json")
+
+
+PRODUCT_FIELDS = ["productId", "productName", "productCategory", "productBrand", "productPrice"]
+
+
+def product_and_sale_parts(source_json: Column) -> Column:
+    """A sale document as two: its product, and the rest of the sale with the product's id.
+
+    Text that is not a JSON object gives none; a document without any product field gives the sale alone.
+    """
+    fields = _as_map(source_json)
+
+    def some(keep: Callable[[Column], Column]) -> Column:
+        kept = F.map_filter(fields, lambda name, _: keep(name))
+        return F.when(F.size(kept) > 0, F.to_json(kept))
+
+    product = some(lambda name: name.isin(PRODUCT_FIELDS))
+    sale = some(lambda name: ~name.isin(PRODUCT_FIELDS[1:]))
+    return F.when(fields.isNotNull(), F.array(product, sale))
+
+
 def _epoch_date_rewrite(formatter: Callable[[Column], Column]) -> Callable[[Column, Column], Column]:
     def rewrite(field: Column, value: Column) -> Column:
         millis = _as_millis(value)

@@ -9,7 +9,7 @@ their size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _POSITION = ["topic_name", "topic_partition"]
@@ -42,6 +42,53 @@ def before(messages: DataFrame, ends: DataFrame) -> DataFrame:
     return messages.join(limits, _POSITION).filter(F.col("msg_offset") < F.col("_end")).drop("_end")
 
 
+def backlog(messages: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
+    """Per partition of the log with unread offsets: ``from_offset`` and ``until_offset``, the second not included.
+
+    Reads only the least and greatest offset of each partition, not the messages.
+    """
+    mine = latest_commits(commits).filter(F.col("group_id") == F.lit(group_id)).drop("group_id")
+    ends = messages.groupBy(*_POSITION).agg(F.min("msg_offset").alias("_first"), F.max("msg_offset").alias("_last"))
+    start = F.greatest("_first", "committed_offset")  # Of a missing commit, greatest takes no notice.
+    return (
+        ends.join(mine, _POSITION, "left")
+        .select(*_POSITION, start.alias("from_offset"), (F.col("_last") + 1).alias("until_offset"))
+        .filter("from_offset < until_offset")
+    )
+
+
+def cut_backlog(unread: DataFrame, max_offsets: int) -> DataFrame:
+    """``unread`` ranges cut into batches of about ``max_offsets`` offsets, numbered by ``batch`` from 0.
+
+    Every batch takes the same share of each partition, so that all partitions are read up at the same
+    pace and end together. A batch exceeds ``max_offsets`` by one offset for each partition at most.
+    Offsets have gaps, so a batch can hold fewer messages than offsets.
+    """
+    width = F.col("until_offset") - F.col("from_offset")
+    batches = unread.agg(F.ceil(F.sum(width) / F.lit(max_offsets)).cast("long")).scalar()
+    numbered = unread.withColumn("batches", batches).select("*", F.explode(F.expr("sequence(0, batches - 1)")).alias("batch"))
+
+    def cut(batch: str) -> Column:
+        # As decimals: the product of two longs can exceed a long.
+        return F.expr(f"from_offset + cast(until_offset - from_offset as decimal(19, 0)) * ({batch}) div batches")
+
+    return numbered.select(
+        "batch", *_POSITION, cut("batch").alias("from_offset"), cut("batch + 1").alias("until_offset")
+    ).filter("from_offset < until_offset")
+
+
+def within(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Messages in ``ranges``, which hold one row per topic partition at most.
+
+    The widest bounds of all ranges go to the scan, so that files and row groups outside them are skipped.
+    """
+    low, high = ranges.agg(F.min("from_offset"), F.max("until_offset")).first()
+    near = messages.filter((F.col("msg_offset") >= F.lit(low)) & (F.col("msg_offset") < F.lit(high)))
+    inside = (F.col("msg_offset") >= F.col("_from")) & (F.col("msg_offset") < F.col("_until"))
+    limits = ranges.select(*_POSITION, F.col("from_offset").alias("_from"), F.col("until_offset").alias("_until"))
+    return near.join(F.broadcast(limits), _POSITION).filter(inside).drop("_from", "_until")
+
+
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Per group and partition of the log: commit, log end and unread messages.
 

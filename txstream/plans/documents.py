@@ -81,6 +81,12 @@ def reindex_with_rewrite(spark: SparkSession, tables_dir: str, rewrite=tidy_cate
     return table.read()
 
 
+def split_product_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the index with each sale cut in two, so that products can be searched without customers' data."""
+    start(spark)
+    return documents.split_documents(_index(spark, tables_dir), documents.product_and_sale_parts)
+
+
 def search_first_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First page of a match-all search: ten whole documents."""
     return documents.first_page(_index(spark, tables_dir))
