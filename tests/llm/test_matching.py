@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from txstream.llm.components import connected_components
-from txstream.llm.decontamination import contaminated_documents, tiles, without_contaminated
+from txstream.llm.decontamination import SEED_WORDS, contaminated_documents, tiles, without_contaminated
 from txstream.llm.frequency import COUNTER_BITS
 from txstream.llm.near_duplicates import near_duplicate_components, without_near_duplicates
 from txstream.llm.passages import _chunks, repeated_passages
@@ -73,6 +73,15 @@ def test_one_document_of_each_component_stays(spark):
     assert kept.where("doc_id is null").count() == 1
 
 
+def test_documents_may_have_any_other_columns(spark):
+    rows = near_duplicate_rows()
+    docs = spark.createDataFrame(rows, DOCS)
+    named = docs.selectExpr("*", "1 as id", "2 as copy_id", "3 as repeated_id", "4 as count")
+    kept = without_near_duplicates(named)
+    assert kept.columns == named.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in without_near_duplicates(docs).collect())
+
+
 def test_long_chain_is_one_component(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100), (None, 3), (200, 201)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
@@ -119,12 +128,48 @@ def test_very_common_passages_hide_no_rare_ones(spark):
 
 def test_tiles_never_overlap_and_take_the_longest_first():
     # Words 0-9 of the item stand at 20-29 of the text, words 5-14 at 0-9.
-    in_item = [*range(0, 6), *range(5, 11)]
-    in_text = [*range(20, 26), *range(0, 6)]
-    import numpy as np
-
-    found = tiles(np.array(in_item), np.array(in_text))
-    assert found == [(0, 20, 10), (10, 5, 5)]
+    item = np.random.default_rng(1).integers(1, 2**63, 15, dtype=np.uint64)
+    text = np.arange(1, 31, dtype=np.uint64)
+    text[20:30], text[0:10] = item[0:10], item[5:15]
+    assert tiles(item, text) == [(0, 20, 10), (10, 5, 5)]
+
+
+def plain_tiles(item, text):
+    """Greedy tiling by trying every place and size."""
+    used_item, used_text, found = set(), set(), []
+    while True:
+        best = (SEED_WORDS - 1, 0, 0)
+        for a in range(len(item)):
+            for b in range(len(text)):
+                size = 0
+                while (
+                    a + size < len(item) and b + size < len(text) and item[a + size] == text[b + size]
+                    and a + size not in used_item and b + size not in used_text
+                ):
+                    size += 1
+                if size > best[0]:
+                    best = (size, a, b)
+        size, a, b = best
+        if size < SEED_WORDS:
+            return found
+        found.append((a, b, size))
+        used_item.update(range(a, a + size))
+        used_text.update(range(b, b + size))
+
+
+def test_tiles_equal_a_plain_search():
+    draw = np.random.default_rng(5)
+    values = draw.integers(1, 2**63, 3, dtype=np.uint64)
+    for _ in range(60):
+        item, text = (values[draw.integers(0, draw.integers(1, 4), draw.integers(0, 40))] for _ in range(2))
+        assert tiles(item, text) == plain_tiles(item.tolist(), text.tolist())
+
+
+def test_a_million_equal_words_are_compared_in_bounded_memory(spark):
+    # Made-up texts: an item of 100 equal words, and a very long one of the same word.
+    docs = spark.createDataFrame([(1, "la " * 1_000_000), (2, "la la la la la la")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "la " * 100)], "item_id long, text string")
+    assert [tuple(r) for r in contaminated_documents(docs, benchmark).collect()] == [(1, 1, 1.0, 1, 100)]
 
 
 def test_leaks_are_found_reordered_and_clean_texts_left_alone(spark):

@@ -9,7 +9,6 @@ if the tiles cover enough of an item.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,83 +25,134 @@ MIN_COVERAGE = 0.5
 # Test items go to all tasks in blocks of about this many words (16 bytes each).
 BLOCK_WORDS = 2_000_000
 
+ROLLING_BASE = 0x9E3779B97F4A7C15
+GAP = np.uint64(0)
+
 
 class Items:
-    """A block of test items, with an index of their seeds."""
+    """A block of test items, with an index of the items that hold each seed."""
 
     def __init__(self, items: pd.DataFrame):
         words = Words(pa.array(items["text"], pa.string()), fold_case=True, punctuation=False)
         self.ids = items["item_id"].tolist()
+        self.hashes, self.rows = words.hashes, words.rows
         self.lengths = np.diff(words.rows)
-        seeds, item, place = [], [], []
-        for row, (first, last) in enumerate(zip(words.rows[:-1], words.rows[1:], strict=True)):
-            if last - first >= SEED_WORDS:
-                found = ngrams(words.hashes[first:last], SEED_WORDS)
+        seeds, item = [], []
+        for row, length in enumerate(self.lengths):
+            if length >= SEED_WORDS:
+                found = np.unique(ngrams(self.words(row), SEED_WORDS))
                 seeds.append(found)
                 item.append(np.full(len(found), row))
-                place.append(np.arange(len(found)))
         seeds = np.concatenate([*seeds, np.empty(0, np.uint64)])
         order = np.argsort(seeds, kind="stable")
         self.seeds = seeds[order]
         self.item = np.concatenate([*item, np.empty(0, np.int64)])[order].astype(np.int64)
-        self.place = np.concatenate([*place, np.empty(0, np.int64)])[order].astype(np.int64)
 
-    def shared(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Item, place in the item and place in the text of each shared seed."""
-        seeds = ngrams(hashes, SEED_WORDS) if len(hashes) >= SEED_WORDS else hashes[:0]
+    def words(self, row: int) -> np.ndarray:
+        return self.hashes[self.rows[row] : self.rows[row + 1]]
+
+    def shared(self, seeds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each item that shares one of a text's ``seeds``, with the places of all it shares.
+
+        A seed counts once for an item, however often the item repeats it.
+        """
         low, high = (np.searchsorted(self.seeds, seeds, side=side) for side in ("left", "right"))
         at = np.flatnonzero(high > low)
         counts = (high - low)[at]
-        entry = np.repeat(low[at] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        return self.item[entry], self.place[entry], np.repeat(at, counts)
-
-
-def tiles(in_item: np.ndarray, in_text: np.ndarray) -> list[tuple[int, int, int]]:
-    """Greedy tiling from the places of shared seeds: ``(place in item, place in text, words)``, longest first."""
-    shift = in_text - in_item
-    order = np.lexsort((in_item, shift))
-    item, shift = in_item[order], shift[order]
-    cut = np.flatnonzero((np.diff(item) != 1) | (np.diff(shift) != 0)) + 1
-    firsts, lasts = np.concatenate([[0], cut]), np.concatenate([cut, [len(item)]])
-    # A run of seeds on one diagonal is a match that can't be made longer.
-    waiting = [
-        (-int(last - first + SEED_WORDS - 1), int(item[first]), int(item[first] + shift[first]))
-        for first, last in zip(firsts, lasts, strict=True)
-    ]
-    heapq.heapify(waiting)
-    marked_item: set[int] = set()
-    marked_text: set[int] = set()
+        item = self.item[np.repeat(low[at] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+        order = np.argsort(item, kind="stable")
+        numbers, firsts = np.unique(item[order], return_index=True)
+        places = np.repeat(at, counts)[order]
+        return zip(numbers.tolist(), np.split(places, firsts[1:]), strict=False)
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, dtype=np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers)
+
+
+def _rolling(words: np.ndarray) -> Callable[[np.ndarray, int], np.ndarray]:
+    """Karp and Rabin's hash of the ``size`` words from each of some places on, whatever the size."""
+    powers = _powers(ROLLING_BASE, len(words))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers)])
+    # Moved to the same power, equal words have equal sums wherever they stand.
+    inverse = _powers(pow(ROLLING_BASE, -1, 1 << 64), len(words))
+    return lambda places, size: (sums[places + size] - sums[places]) * inverse[places]
+
+
+def _free_words(marked: np.ndarray) -> np.ndarray:
+    """How many words from each place on are not marked."""
+    places = np.arange(len(marked))
+    return np.minimum.accumulate(np.where(marked, places, len(marked))[::-1])[::-1] - places
+
+
+def tiles(item: np.ndarray, text: np.ndarray) -> list[tuple[int, int, int]]:
+    """Greedy tiling of two texts, given as hashes of their words: ``(place in item, place in text, words)``.
+
+    Longest first; of equally long matches, the first in the item, then the first in the text. Memory grows
+    with the length of the texts, however often they repeat themselves.
+    """
+    in_item, in_text = _rolling(item), _rolling(text)
+    marked_item, marked_text = np.zeros(len(item), dtype=bool), np.zeros(len(text), dtype=bool)
     found = []
-    while waiting:
-        size, a, b = heapq.heappop(waiting)
-        free = [a + i not in marked_item and b + i not in marked_text for i in range(-size)]
-        if all(free):
-            found.append((a, b, -size))
-            marked_item.update(range(a, a - size))
-            marked_text.update(range(b, b - size))
-            continue
-        start = None
-        for i, is_free in enumerate([*free, False]):
-            if is_free and start is None:
-                start = i
-            elif not is_free and start is not None:
-                if i - start >= SEED_WORDS:
-                    heapq.heappush(waiting, (start - i, a + start, b + start))
-                start = None
-    return found
+    longest = min(len(item), len(text))
+    while True:
+        free_item, free_text = _free_words(marked_item), _free_words(marked_text)
+
+        def match(size: int) -> tuple[int, int] | None:
+            a, b = np.flatnonzero(free_item >= size), np.flatnonzero(free_text >= size)
+            if not len(a) or not len(b):
+                return None
+            known, first = np.unique(in_item(a, size), return_index=True)
+            hashes = in_text(b, size)
+            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            same = np.flatnonzero(known[at] == hashes)
+            if not len(same):
+                return None
+            place = first[at[same]]
+            best = int(np.argmin(place))
+            return int(a[place[best]]), int(b[same[best]])
+
+        # Where a match of some size exists, so do all shorter ones.
+        size, best = SEED_WORDS - 1, None
+        while size < longest:
+            middle = (size + longest + 1) // 2
+            if (at := match(middle)) is None:
+                longest = middle - 1
+            else:
+                size, best = middle, at
+        if best is None:
+            return found
+        found.append((*best, size))
+        marked_item[best[0] : best[0] + size] = True
+        marked_text[best[1] : best[1] + size] = True
+
+
+def _covered(places: np.ndarray) -> np.ndarray:
+    """The places of all words in the seeds that start at ``places``."""
+    return np.unique(places[:, None] + np.arange(SEED_WORDS))
 
 
 def _matches(items: Items, part: pa.RecordBatch, min_coverage: float) -> Iterator[tuple[int, int, int, int]]:
     """Row, item, tiles and covered words of each contaminated text and item."""
     words = Words(part["text"], fold_case=True, punctuation=False)
     for row in range(part.num_rows):
-        item, in_item, in_text = items.shared(words.hashes[words.rows[row] : words.rows[row + 1]])
-        for number in np.unique(item):
-            own = item == number
-            found = tiles(in_item[own], in_text[own])
+        text = words.hashes[words.rows[row] : words.rows[row + 1]]
+        if len(text) < SEED_WORDS:
+            continue
+        seeds = ngrams(text, SEED_WORDS)
+        for number, places in items.shared(seeds):
+            item, least = items.words(number), min_coverage * items.lengths[number]
+            # Tiles lie within shared seeds, so these bound what tiles can cover.
+            if len(_covered(np.flatnonzero(np.isin(ngrams(item, SEED_WORDS), seeds[places])))) < least:
+                continue
+            near = _covered(places)
+            # Only words in shared seeds can match; a word that no text has stands for each gap between them.
+            found = tiles(item, np.insert(text[near], np.flatnonzero(np.diff(near) > 1) + 1, GAP))
             covered = sum(size for _, _, size in found)
-            if covered >= min_coverage * items.lengths[number]:
-                yield row, int(number), len(found), covered
+            if covered >= least:
+                yield row, number, len(found), covered
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[Items]:

@@ -276,15 +276,18 @@ def without_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent:
     with equal texts, of which one does.
     """
     found = stored(near_duplicate_components(docs, size, percent).select("doc_id", "component_id"), "near-duplicates")
-    copies = stored(found.where("doc_id != component_id").select(F.col("doc_id").alias("id")).distinct(), "near-duplicate-ids")
-    repeated = stored(found.groupBy(F.col("doc_id").alias("id")).count().where("count > 1").select("id"), "repeated-ids")
-    number = F.col("doc_id").cast("long")
-    originals = docs.join(_small_if_checked(copies), number == F.col("id"), "left_anti")
+    copies = _small_if_checked(
+        stored(found.where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct(), "near-duplicate-ids")
+    )
+    repeated = stored(found.groupBy(F.col("doc_id").alias("repeated_id")).count().where("count > 1").select("repeated_id"), "repeated-ids")
+    number = docs["doc_id"].cast("long")
+    # Columns are named by their table: the documents may have any others.
+    originals = docs.join(copies, number == copies["copy_id"], "left_anti")
     if repeated.isEmpty():
         return originals
     repeated = _small_if_checked(repeated)
-    single = originals.join(repeated, number.eqNullSafe(F.col("id")), "left_anti")
-    several = originals.join(repeated, number.eqNullSafe(F.col("id")), "left_semi")
+    single = originals.join(repeated, number.eqNullSafe(repeated["repeated_id"]), "left_anti")
+    several = originals.join(repeated, number.eqNullSafe(repeated["repeated_id"]), "left_semi")
     return (
         single.unionByName(several.where("doc_id is not null").dropDuplicates(["doc_id"]))
         .unionByName(several.where("doc_id is null").dropDuplicates(["text"]))
