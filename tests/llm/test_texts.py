@@ -13,7 +13,7 @@ import pytest
 from txstream.llm import pii
 from txstream.llm.chat import conversation_digests, format_conversations, parse_turns
 from txstream.llm.crf import ChainModel
-from txstream.llm.line_rules import clean_text, judge_documents
+from txstream.llm.line_rules import clean_text, judge_documents, line_failure
 from txstream.llm.main_text import extract_main_text, train_main_text_model
 from txstream.llm.mixing import mix_sources, mixed_documents
 from txstream.llm.pii import find_spans, mask_personal_data, pattern_spans, train_pii_model
@@ -188,6 +188,21 @@ def test_line_rules_count_and_judge(spark):
     assert clean_text(f"{menu}\n{prose}") == prose
 
 
+def test_subjects_of_boilerplate_are_no_boilerplate():
+    assert line_failure("JavaScript runs in the browser and Python does not.") is None
+    assert line_failure("She baked cookies and asked who holds the copyright.") is None
+    for notice in ("Please enable JavaScript to view this page.", "Copyright 2024 Example Press", "Sign in", "We use cookies."):
+        assert line_failure(notice) == "boilerplate"
+
+
+def test_lines_and_documents_count_words_alike(spark):
+    # A line of non-ASCII spaces between letters is one word.
+    good = "\n".join(" ".join(f"word{line}x{i}" for i in range(9)) for line in range(12))
+    rows = [(1, good + "\n" + "\u3000".join("#" * 120))]
+    found = judge_documents(spark.createDataFrame(rows, "doc_id long, text string")).first()
+    assert (found.n_words, found.n_lost_words, found.kept) == (109, 1, True)
+
+
 def test_archives_give_back_pages_and_revisits(spark):
     long = "é" * 600
     tricky = "WARC/1.1\r\nContent-Length: 5\r\n\r\n" * 50
@@ -222,6 +237,18 @@ def test_sources_meet_their_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_a_mix_of_documents_with_any_columns(spark):
+    # One id and text in two sources: each source gives its own.
+    rows = [(1, "a", "x y"), (1, "b", "x y"), (2, "b", "z " * 40), (3, None, "u v w"), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    named = docs.selectExpr("*", "1 as rows", "2 as copies", "3 as copy", "4 as content", "5 as share", "6 as number", "7 as document")
+    mixed = mixed_documents(named)
+    assert mixed.columns == [*(c for c in named.columns if c != "copy"), "copy"]
+    expected = {(r.doc_id, r.source): r.copies for r in mix_sources(docs).collect() if r.copies}
+    found = {(r.doc_id, r.source): r["count"] for r in mixed.groupBy("doc_id", "source").count().collect()}
+    assert found == expected
+
+
 def test_quality_fit_reads_whole_texts(spark):
     """Only the ends of the labelled texts differ between the two fits."""
     start = "the same plain words come first in every text of this test and say nothing about it " * 80

@@ -143,14 +143,21 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` as the mix takes them: rows left out, taken once, or repeated (numbered by ``copy`` from 1)."""
-    copies = mix_sources(docs, **settings).groupBy("content").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-    keyed = docs.withColumn("_content", F.xxhash64("doc_id", "text"))
-    number = F.row_number().over(Window.partitionBy("_content").orderBy(F.lit(0)))
+    """``docs`` as the mix takes them: rows left out, taken once, or repeated (numbered by ``copy`` from 1).
+
+    All columns stay, but a column ``copy`` that ``docs`` has already is replaced.
+    """
+    key = ["content", "source"]
+    mix = mix_sources(docs, **settings).groupBy(*key).agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+    mix = mix.where("copies > 0").withColumnRenamed("source", "mix_source")
+    # In a column of their own, the documents' columns can't clash with those of the mix.
+    keyed = docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("content"), F.col("source"))
+    joined = keyed.join(mix, "content").where(F.col("source").eqNullSafe(F.col("mix_source")))
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0)))
     share = F.floor(F.col("copies") / F.col("rows")) + (number <= F.col("copies") % F.col("rows")).cast("long")
-    joined = keyed.join(copies.where("copies > 0").withColumnRenamed("content", "_content"), "_content")
+    columns = [F.col("document")[name].alias(name) for name in docs.columns if name.lower() != "copy"]
     return (
-        joined.withColumn("_share", share)
-        .where("_share > 0")
-        .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_share").cast("int"))).alias("copy"))
+        joined.withColumn("share", share)
+        .where("share > 0")
+        .select(*columns, F.explode(F.sequence(F.lit(1), F.col("share").cast("int"))).alias("copy"))
     )
