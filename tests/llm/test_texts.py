@@ -14,7 +14,7 @@ from txstream.llm import pii
 from txstream.llm.chat import conversation_digests, format_conversations, parse_turns
 from txstream.llm.crf import ChainModel
 from txstream.llm.line_rules import clean_text, judge_documents, line_failure
-from txstream.llm.main_text import extract_main_text, train_main_text_model
+from txstream.llm.main_text import extract_main_text, main_texts, train_main_text_model
 from txstream.llm.mixing import mix_sources, mixed_documents
 from txstream.llm.pii import find_spans, mask_personal_data, pattern_spans, train_pii_model
 from txstream.llm.pii_examples import EXAMPLES
@@ -138,6 +138,18 @@ def test_main_text_leaves_out_what_surrounds_an_article(spark):
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: (text, len(text))}
 
 
+@pytest.mark.parametrize("name", ["id='disqus_thread'", "class='replies'", "id='discussion-list'", "class='taboola-feed'", "class='fb-comments'"])
+def test_comments_and_adverts_are_known_by_common_names(name):
+    # Made-up pages in layouts that the model was not trained on.
+    model = train_main_text_model()
+    said = "I was there and it was lovely. You should all go and see it."
+    article = "<h2>Rain</h2><p>It rained and rained, all day long in town.</p><p>Then it stopped, and people came out.</p>"
+    block = f"<div {name}><div><p>{said}</p></div><div><p>{said}</p></div></div>"
+    text = "Rain It rained and rained, all day long in town. Then it stopped, and people came out."
+    pages = [f"<body><section>{article}</section>{block}</body>", f"<body><div><div class='body'>{article}{block}</div></div><footer>Town</footer></body>"]
+    assert main_texts(model, pages) == [text, text]
+
+
 def test_quality_is_learned_from_labels(spark):
     draw = random.Random(5)
     word = lambda: "".join(draw.choice("aeioustrn") for _ in range(draw.randint(2, 8)))

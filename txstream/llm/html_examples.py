@@ -24,4 +24,18 @@ PAGES = """
 <body><div class="x">*{p}</div><div class="y">*{p}</div></body>
 <body><article><h1>*{p}</h1><p>*{w}</p><p>*{w}</p><p>*{w}</p></article><section id="responses"><h3>{w}</h3><article class="comment"><p>{p}</p></article><article class="comment reply"><p>{p}</p></article></section></body>
 <body><div class="alert warning">{p}</div><article class="post"><p>*{p}</p><aside>{p}</aside><p>*{p}</p><div class="tags"><a>{w}</a></div><form class="search"><p>{p}</p></form></article></body>
+<body><header><p>{w}</p></header><section><h2>*{w}</h2><p>*{p}</p><p>*{p}</p></section><section><h2>*{w}</h2><p>*{p}</p></section><footer>{w}</footer></body>
+<body><section><h1>*{w}</h1><p>*{p}</p><p>*{p}</p></section><div class="comments"><div><p>{p}</p></div><div><p>{p}</p></div></div></body>
 """.strip().split("\n")
+
+# Common names of blocks with comments, adverts, notices and links to other pages.
+BESIDE_NAMES = (
+    "comments comment disqus thread replies reply discussion responses respond feedback reviews guestbook "
+    "ads advert adsbygoogle taboola outbrain promoted sponsored partner gdpr consent newsletter related recommended trending"
+).split()
+# ``{n}`` stands for such a name: inside the element that holds the article, and after it.
+BESIDE_PAGES = """
+<body><div><div class="body"><h2>*{w}</h2><p>*{p}</p><p>*{p}</p><div class="{n}"><div><p>{p}</p></div><div><p>{p}</p></div></div></div></div><footer>{w}</footer></body>
+<body><article><p>*{p}</p><div id="{n}"><p>{p}</p></div><p>*{p}</p></article><div class="{n}"><p>{p}</p><p>{p}</p></div></body>
+""".strip().split("\n")
+PAGES += [page.replace("{n}", name) for page in BESIDE_PAGES for name in BESIDE_NAMES]
