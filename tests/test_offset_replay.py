@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from txstream.operators.offsets import backlog, cut_backlog
+from txstream.operators.offsets import backlog, cut_backlog, cut_by_messages
 from txstream.plans.offsets import replay_unread_sales, resume_from_committed_offsets
 from txstream.session import new_run_dir
 from txstream.sources.offset_replay import read_progress, replay_unread
@@ -38,6 +38,23 @@ def test_batches_are_bounded_and_cover_the_backlog_once(spark):
             assert [start for _, start, _ in ranges] == ends[:-1] and ends[-1] == high
 
 
+def test_gaps_between_offsets_make_no_batches(spark):
+    # Made-up log: three blocks of ten messages, far apart.
+    far = [("t", p, block * 10**15 + o) for p in (0, 1) for block in range(3) for o in range(10)]
+    log = spark.createDataFrame(far, LOG)
+    handed = {}
+
+    def process(batch, number):
+        handed[number] = [(r.topic_partition, r.msg_offset) for r in batch.collect()]
+
+    replay_unread(log, made_up_commits(spark).limit(0), "g", new_run_dir(spark, "test-replay"), process, 20)
+    assert sorted(handed) == [0, 1, 2]
+    assert all(len(messages) <= 22 for messages in handed.values())
+    assert sorted(m for messages in handed.values() for m in messages) == sorted(row[1:] for row in far)
+    whole = cut_by_messages(backlog(log, made_up_commits(spark).limit(0), "g"), log, 60).collect()
+    assert sorted(tuple(r) for r in whole) == [(0, "t", p, 0, 2 * 10**15 + 10) for p in (0, 1)]
+
+
 def test_a_stopped_replay_goes_on_after_its_last_commit(spark):
     root, handed = new_run_dir(spark, "test-replay"), {}
 

@@ -77,6 +77,31 @@ def cut_backlog(unread: DataFrame, max_offsets: int) -> DataFrame:
     ).filter("from_offset < until_offset")
 
 
+def cut_by_messages(unread: DataFrame, messages: DataFrame, max_messages: int) -> DataFrame:
+    """``unread`` ranges cut as :func:`cut_backlog` does, but into batches of about ``max_messages`` messages.
+
+    Gaps between offsets, however wide, add no batches. The cuts are approximate quantiles of each partition's
+    offsets, off by a hundredth of a batch at most. Messages are counted only where the offsets exceed one batch.
+    """
+    width = (F.col("until_offset") - F.col("from_offset")).cast("decimal(20, 0)")
+    if (unread.agg(F.sum(width)).first()[0] or 0) <= max_messages:
+        return cut_backlog(unread, max_messages)
+    waiting = within(messages, unread)
+    batches = -(-waiting.count() // max_messages)
+    shares = [number / batches for number in range(1, batches + 1)]
+    quantiles = F.percentile_approx("msg_offset", shares, max(10_000, 100 * batches))
+    ends = waiting.groupBy(*_POSITION).agg(quantiles.alias("_ends"))
+    inner = F.transform(F.slice("_ends", 1, batches - 1), lambda last: last + 1)
+    cuts = unread.join(ends, _POSITION).withColumn("_cuts", F.concat(F.array("from_offset"), inner, F.array("until_offset")))
+    numbered = cuts.withColumn("batch", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(batches - 1).cast("long"))))
+    return numbered.select(
+        "batch",
+        *_POSITION,
+        F.expr("_cuts[cast(batch as int)]").alias("from_offset"),
+        F.expr("_cuts[cast(batch as int) + 1]").alias("until_offset"),
+    ).filter("from_offset < until_offset")
+
+
 def within(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     """Messages in ``ranges``, which hold one row per topic partition at most.
 

@@ -15,7 +15,7 @@ from txstream.sources.offset_replay import replay_unread
 from txstream.sources.tables import read_messages, read_table
 
 DEFAULT_GROUP = "sales-analytics"
-# Offsets in one batch of a replay: some hundred GB of sales messages.
+# Messages in one batch of a replay: some hundred GB of sales.
 MAX_OFFSETS = 1_000_000_000
 
 

@@ -34,6 +34,7 @@ def replay_unread(
 ) -> DataFrame:
     """Hand all messages that ``group_id`` has not read to ``process``, about ``max_offsets`` at a time.
 
+    Only offsets that hold a message count, so gaps in the log make no batches of their own.
     ``process(batch, number)`` gets numbers that count up from 0, also over restarts with the same ``root``.
     A batch whose commit is missing is handed out again under its number, perhaps with more messages: what
     ``process`` writes under a number must replace what stood there. The end of the log is fixed when the
@@ -46,7 +47,7 @@ def replay_unread(
     last = finished.agg(F.max("batch")).first()[0]
     first = 0 if last is None else last + 1
 
-    plan = offsets.cut_backlog(offsets.backlog(messages, known, group_id), max_offsets)
+    plan = offsets.cut_by_messages(offsets.backlog(messages, known, group_id), messages, max_offsets)
     path = write_batch_attempt(plan, f"{root}/plans", first)
     plan = spark.read.schema(plan.schema).parquet(path)
     batches = plan.agg(F.max("batch")).first()[0]
