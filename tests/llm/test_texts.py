@@ -200,6 +200,15 @@ def test_line_rules_count_and_judge(spark):
     assert clean_text(f"{menu}\n{prose}") == prose
 
 
+def test_lines_that_break_a_rule_are_taken_out(spark):
+    # Made-up text: prose with a menu, a notice and an empty line.
+    prose = [" ".join(f"word{line}x{i}" for i in range(9)) for line in range(12)]
+    text = "\n".join(["Home | News | Sport", *prose[:6], "", "Please enable JavaScript to view this page.", *prose[6:]])
+    found = judge_documents(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.clean_text for r in found] == ["\n".join([*prose[:6], "", *prose[6:]]), ""]
+    assert (found[0].n_words, found[0].n_lost_words, found[0].kept) == (108 + 5 + 7, 12, True)
+
+
 def test_subjects_of_boilerplate_are_no_boilerplate():
     assert line_failure("JavaScript runs in the browser and Python does not.") is None
     assert line_failure("She baked cookies and asked who holds the copyright.") is None
