@@ -5,8 +5,12 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_frame
+from tests.messages import body, message_frame
 from txstream.plans import streams
 from txstream.plans.reference_sql import reference_sql
+from txstream.session import new_run_dir
+from txstream.sources.topic import append_log
+from txstream.streaming import jobs
 
 POSITION = ["topic_partition", "msg_offset"]
 
@@ -95,3 +99,14 @@ def test_later_batches_may_hold_earlier_messages(spark, data_root, name, monkeyp
     monkeypatch.setattr(streams, "read_log_stream", lambda spark, path: read_log_stream(spark, root, max_files=1))
     job, key, json_columns = STREAM_JOBS[name]
     assert_same_rows(job(spark, tables_dir), duckdb_frame(tables_dir, reference_sql(name)), key, json_columns)
+
+
+def test_seen_deliveries_are_kept_on_disk_in_small_parts(spark, monkeypatch):
+    root, started = new_run_dir(spark, "test-dedup"), []
+    append_log(message_frame(spark, [body(), body(), body(transactionId="t2")], keys=[b"k", b"k", b"k"]), f"{root}/sale_messages.parquet")
+    dedup = jobs.dedup_deliveries
+    monkeypatch.setattr(jobs, "dedup_deliveries", lambda *args: started.append(dedup(*args)) or started[0])
+    assert sorted(r.msg_offset for r in streams.stream_dedup_deliveries(spark, root).collect()) == [0, 2]
+    state = started[0].lastProgress["stateOperators"][0]
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+    assert state["numShufflePartitions"] == 4 * spark.sparkContext.defaultParallelism

@@ -29,18 +29,20 @@ from txstream.sources.topic import append_log, read_log_stream
 from txstream.streaming import corrected_totals, jobs, running_state
 
 AVAILABLE_NOW = {"availableNow": True}
+# Deliveries are sorted as whole rows, so a task gets a quarter of a core's share of a batch at a time.
+DEDUP_PARTITIONS_PER_CORE = 4
 
 
 @contextmanager
-def state_partitions(spark: SparkSession):
-    """Start queries with one state partition per core of the cluster.
+def state_partitions(spark: SparkSession, per_core: int = 1):
+    """Start queries with ``per_core`` state partitions for each core of the cluster.
 
     A stateful query fixes its number of state partitions when it first
     starts, from ``spark.sql.shuffle.partitions``; the query keeps its own copy,
     so the caller's setting is restored as soon as the query has started.
     """
     previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    spark.conf.set("spark.sql.shuffle.partitions", str(per_core * spark.sparkContext.defaultParallelism))
     try:
         yield
     finally:
@@ -64,20 +66,20 @@ def decoded_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_batches(spark, f"{root}/typed", DECODED_COLUMNS, accepted_rows(classify_messages(messages)).schema)
 
 
-def run(query) -> None:
+def run(query, per_core: int = 1) -> None:
     """Wait for an ``availableNow`` query to finish, and surface its failure."""
     if callable(query):
-        query = start_query(query)
+        query = start_query(query, per_core)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def start_query(starter):
-    """Start a query (``starter()``) with one state partition per core."""
+def start_query(starter, per_core: int = 1):
+    """Start a query (``starter()``) with ``per_core`` state partitions for each core."""
     spark = SparkSession.getActiveSession()
-    with state_partitions(spark):
+    with state_partitions(spark, per_core):
         return starter()
 
 
@@ -256,7 +258,7 @@ def stream_corrected_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedup_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded stream without repeated deliveries of the same message."""
     root, messages = replay(spark, tables_dir, "stream-dedup")
-    run(lambda: jobs.dedup_deliveries(messages, f"{root}/out", f"{root}/checkpoint", AVAILABLE_NOW))
+    run(lambda: jobs.dedup_deliveries(messages, f"{root}/out", f"{root}/checkpoint", AVAILABLE_NOW), DEDUP_PARTITIONS_PER_CORE)
     digests = [StructField("key_digest", StringType()), StructField("value_digest", StringType())]
     schema = StructType([*digests, *accepted_rows(classify_messages(messages)).schema.fields])
     return jobs.first_deliveries(read_batches(spark, f"{root}/out", schema.names, schema)).select(*DECODED_COLUMNS)

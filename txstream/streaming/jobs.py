@@ -23,6 +23,7 @@ from txstream.schema import DECODED_COLUMNS, KEYED_TX_COLUMNS
 from txstream.sources.batches import write_batch_attempt
 from txstream.sources.change_log import ChangeLogTable
 from txstream.sources.keyed_table import KeyedTable
+from txstream.streaming.running_state import state_on_disk
 
 # A failed sink write is tried again up to five times.
 WRITE_ATTEMPTS = 6
@@ -165,9 +166,9 @@ def document_index(messages: DataFrame, index: ChangeLogTable, checkpoint: str,
 def dedup_deliveries(messages: DataFrame, out_root: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Keep the first delivery of each message: equal key and body, earliest arrival.
 
-    The state holds the earliest row of each delivery, and a batch writes those it
-    changed. A later batch can bring an earlier delivery, so readers take the
-    earliest of what was written (:func:`first_deliveries`).
+    The state holds the earliest row of each delivery, on disk since it grows with the
+    log, and a batch writes those it changed. A later batch can bring an earlier
+    delivery, so readers take the earliest of what was written (:func:`first_deliveries`).
     """
     rows = accepted_rows(classify_messages(messages), keep_message_columns=True).select(
         *DECODED_COLUMNS,
@@ -178,7 +179,8 @@ def dedup_deliveries(messages: DataFrame, out_root: str, checkpoint: str, trigge
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch_attempt(df, out_root, batch_id)
 
-    return _start(first_deliveries(rows), batch, checkpoint, trigger, output_mode="update")
+    with state_on_disk(messages.sparkSession):
+        return _start(first_deliveries(rows), batch, checkpoint, trigger, output_mode="update")
 
 
 def first_deliveries(rows: DataFrame) -> DataFrame:
