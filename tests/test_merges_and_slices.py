@@ -155,6 +155,34 @@ def test_change_log_replay_and_compaction_keep_the_table(spark):
     assert table.base.state()["folded_through"] == 2
 
 
+def test_folded_change_log_is_read_as_it_is(spark):
+    from txstream.schema import INDEX_SCHEMA
+    from txstream.sources.change_log import ChangeLogTable
+
+    def change(*rows):
+        return spark.createDataFrame(list(rows), "doc_id string, source_json string, msg_offset long, topic_partition int")
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    seed = spark.createDataFrame([("a", "old"), ("b", None), (None, "no id")], "doc_id string, source_json string")
+    table = ChangeLogTable(spark, new_run_dir(spark, "test-folded")).create_if_absent(INDEX_SCHEMA, ["doc_id"], seed)
+    table.write_batch(change(("a", "new", 5, 0), (None, None, 6, 0)), 0)
+    table.write_batch(change(("a", "earlier", 4, 1)).limit(0), 1)
+    merged = {("a", "new"), ("b", None), (None, None)}
+    assert "Aggregate" in plan(table.read())
+    assert {tuple(r) for r in table.read().collect()} == merged
+    table.compact()
+    assert "Aggregate" not in plan(table.read())
+    assert table.read().count() == 3 and {tuple(r) for r in table.read().collect()} == merged
+    version = table.base.latest_commit().version
+    table.compact()
+    assert table.base.latest_commit().version == version
+    # A message that arrived before the folded one changes nothing; a later one does.
+    table.write_batch(change(("a", "earlier", 4, 1), ("b", "later", 7, 0)), 2)
+    assert {tuple(r) for r in table.read().collect()} == {("a", "new"), ("b", "later"), (None, None)}
+
+
 def test_ledger_keeps_contiguous_batches_as_one_range():
     from txstream.sources.keyed_table import _ledger_add, _ledger_has
 

@@ -26,19 +26,26 @@ def write_batch_attempt(df: DataFrame, root: str, batch_id) -> str:
     return path
 
 
+def latest_attempts(spark: SparkSession, root: str, after: int = -1) -> dict[int, str]:
+    """The folder of the latest attempt of each batch below ``root`` with an id above ``after``."""
+    fs, path = _fs(spark, root)
+    chosen = {}
+    for folder in [status.getPath() for status in fs.listStatus(path)] if fs.exists(path) else []:
+        batch = int(folder.getName().removeprefix("batch="))
+        if batch > after:
+            # An attempt counts once its job has committed; names sort by time.
+            attempts = [a.getPath() for a in fs.listStatus(folder) if fs.exists(_child(spark, a.getPath(), "_SUCCESS"))]
+            if attempts:
+                chosen[batch] = max(attempts, key=lambda attempt: attempt.getName()).toString()
+    return chosen
+
+
 def read_batches(spark: SparkSession, root: str, columns: list[str], schema: StructType) -> DataFrame:
     """All batches below ``root``, one attempt (the latest) per batch; no rows if nothing was written."""
-    fs, path = _fs(spark, root)
-    batches = fs.listStatus(path) if fs.exists(path) else []
-    chosen = []
-    for batch in batches:
-        # An attempt counts once its job has committed; names sort by time.
-        attempts = [a.getPath() for a in fs.listStatus(batch.getPath()) if fs.exists(_child(spark, a.getPath(), "_SUCCESS"))]
-        if attempts:
-            chosen.append(max(attempts, key=lambda attempt: attempt.getName()).toString())
+    chosen = latest_attempts(spark, root)
     if not chosen:
         return spark.createDataFrame([], schema).select(*columns)
-    return spark.read.schema(schema).parquet(*chosen).select(*columns)
+    return spark.read.schema(schema).parquet(*chosen.values()).select(*columns)
 
 
 def _child(spark: SparkSession, folder, name: str):

@@ -7,7 +7,8 @@ changes no key's newest row, so a replay is harmless. Reading reduces the base a
 aggregation per key: the row with the highest (offset, partition) wins, in
 whichever batch it came. :meth:`compact` folds the changes into a new base
 version, with the arrival order of each row, and records the last folded batch so
-that reads skip the folded folders.
+that reads skip the folded folders; with no later batch, the base is the table and is
+read as it is.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from txstream.sources.batches import write_batch_attempt
-from txstream.sources.keyed_table import KeyedTable, _fs
+from txstream.sources.batches import latest_attempts, write_batch_attempt
+from txstream.sources.keyed_table import KeyedTable
 
 
 # Arrival of the row that a base version holds; null for rows that no message brought.
@@ -48,36 +49,30 @@ class ChangeLogTable:
         """Record one batch's rows; they must carry ``msg_offset`` and ``topic_partition``."""
         write_batch_attempt(rows.select(*self.base.schema.names), f"{self.root}/changes", batch_id)
 
-    def _changes(self) -> DataFrame | None:
-        fs, path = _fs(self.spark, f"{self.root}/changes")
-        if not fs.exists(path) or len(fs.listStatus(path)) == 0:
-            return None
+    def _pending(self) -> dict[int, str]:
+        """The folders of the recorded batches that are not folded into the base yet, by batch id."""
         folded = int(self.base.state().get("folded_through", -1))
-        changes = self.spark.read.parquet(f"{self.root}/changes")
-        return changes.filter(F.col("batch") > folded)
-
-    def _newest(self) -> DataFrame:
-        """For each key, the row of the base and the changes that arrived last, with its arrival."""
-        names = self.base.schema.names
-        changes = self._changes()
-        if changes is None:
-            return self.base.read().select(*names)
-        values = [c for c in names if c not in self.key]
+        return latest_attempts(self.spark, f"{self.root}/changes", after=folded)
+
+    def _newest(self, pending: dict[int, str]) -> DataFrame:
+        """For each key, the row of the base and the pending batches that arrived last, with its arrival."""
+        schema = self.base.schema
+        base = self.base.read().select(*schema.names)
+        if not pending:
+            return base
+        values = [c for c in schema.names if c not in self.key]
         arrival = F.struct(F.coalesce("msg_offset", F.lit(-1)), F.coalesce("topic_partition", F.lit(-1)))
-        rows = self.base.read().select(*names).unionByName(changes.select(*names))
+        rows = base.unionByName(self.spark.read.schema(schema).parquet(*pending.values()))
         newest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), arrival).alias("_row"))
-        return newest.select(*self.key, "_row.*").select(*names)
+        return newest.select(*self.key, "_row.*").select(*schema.names)
 
     def read(self) -> DataFrame:
         """The current table: the newest row of each key."""
-        return self._newest().drop(*(f.name for f in _ARRIVAL))
+        return self._newest(self._pending()).drop(*(f.name for f in _ARRIVAL))
 
     def compact(self) -> None:
         """Fold every recorded batch into a new base version."""
-        changes = self._changes()
-        if changes is None:
-            return
-        last = changes.agg(F.max("batch")).first()[0]
-        if last is None:
-            return
-        self.base.commit(self._newest(), "compact", int(last), {"folded_through": int(last)})
+        pending = self._pending()
+        if pending:
+            last = max(pending)
+            self.base.commit(self._newest(pending), "compact", last, {"folded_through": last})
