@@ -16,6 +16,7 @@ from txstream.plans import merges, streams, totals
 from txstream.schema import KEYED_TRANSACTION_SCHEMA, RETRY_TOPIC
 from txstream.session import new_run_dir
 from txstream.sources.bucketed_table import BucketedTransactions
+from txstream.sources.change_log import ChangeLogTable
 from txstream.sources.tables import read_table
 
 
@@ -150,3 +151,21 @@ def test_refresh_writes_only_documents_that_changed(spark, data_root):
     updated = old.join(written, "doc_id", "left_anti").unionByName(written.drop("change"))
     assert written.count() > 0
     assert documents.reindexed_changes(updated, streams.stream_document_index(spark, tables_dir)).count() == 0
+
+
+def test_refresh_compares_once_and_writes_once(spark, data_root):
+    texts = ['{"a": 1, "b": null}', '{"b": null, "a": 1.0}', '{"a": 1}', "1", "2", None, "[1", ""]
+    pairs = [(f"{i}-{j}", held, now) for i, held in enumerate(texts) for j, now in enumerate(texts)]
+    copy = spark.createDataFrame([(i, held) for i, held, _ in pairs], "doc_id string, source_json string")
+    source = spark.createDataFrame([(i, now) for i, _, now in pairs] + [("0-2", texts[2]), (None, "{}")], copy.schema)
+    changes = documents.reindexed_changes(copy, source)
+    in_line = {f"{i}-{i}" for i in range(len(texts))} | {"0-1", "1-0"}
+    expected = [(i, "changed") for i, _, _ in pairs if i not in in_line] + [("0-2", "changed"), (None, "added")]
+    assert sorted(map(str, ((r.doc_id, r.change) for r in changes.collect()))) == sorted(map(str, expected))
+    assert changes._jdf.queryExecution().optimizedPlan().toString().count("map_entries(") == 2
+
+    written = streams.refresh_reindexed_copy(spark, f"{data_root}/sf0.001")
+    roots = {path.partition("/changes/batch=0/")[0] for path in written.inputFiles()}
+    assert len(roots) == 1
+    copied = {r.doc_id: r.source_json for r in ChangeLogTable(spark, roots.pop()).read().collect()}
+    assert written.count() > 0 and all(copied[r.doc_id] == r.source_json for r in written.collect())

refresh_reindexed_copy: changed documents are compared once and written once

Symptom: the job parsed both texts of a document up to four times to compare them, wrote the changed documents to a folder of their own, and read them back only to write them to the copy.
Evidence: on 80,000 messages it read 439,697 rows and took 3,184 CPU seconds a GB; tasks of the comparing stage took 12 s.
Fix: equal texts are not parsed, others are compared in one filter, and the result is read from the rows recorded in the copy's change log.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1830 -> 1410 s, shuffle 3.59 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 4.71 GB, longest task 41 -> 41 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 7959 -> 5847 s, shuffle 21.66 -> 20.89 GB, spill 0.00 -> 0.00 GB, read 34.51 -> 28.42 GB, longest task 46 -> 50 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1757 -> 1338 s, shuffle 3.59 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 4.71 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -266,13 +266,12 @@ def reindexed_changes(copy: DataFrame, source: DataFrame) -> DataFrame:
     """
     wanted, _ = reindex_iso_date(source)
     both = wanted.join(copy.select("doc_id", F.col("source_json").alias("_held"), F.lit(True).alias("_known")), "doc_id", "left")
-
-    def comparable(text: str) -> Column:
-        fields = _fields(F.col(text))
-        return F.struct(fields, F.when(fields.isNull(), F.col(text)))
-
-    change = F.when(F.col("_known").isNull(), "added").when(~comparable("source_json").eqNullSafe(comparable("_held")), "changed")
-    return both.select("doc_id", change.alias("change"), "source_json").where("change is not null")
+    added = F.col("_known").isNull()
+    # Most documents are still written as they were; only others are parsed. Text that is no JSON object has no fields.
+    same_fields = F.coalesce(_fields(F.col("source_json")) == _fields(F.col("_held")), F.lit(False))
+    in_line = F.col("source_json").eqNullSafe(F.col("_held")) | same_fields
+    change = F.when(added, "added").otherwise("changed")
+    return both.where(added | ~in_line).select("doc_id", change.alias("change"), "source_json")
 
 
 def apply_repairs(docs: DataFrame, repairs: DataFrame) -> DataFrame:

@@ -213,10 +213,9 @@ def refresh_reindexed_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     seed, _ = reindex_iso_date(read_table(spark, tables_dir, "index_docs").select("doc_id", "source_json"))
     copy = ChangeLogTable(spark, f"{root}/copy").create_if_absent(INDEX_SCHEMA, ["doc_id"], seed)
     changes = reindexed_changes(copy.read(), source)
-    changes.write.parquet(f"{root}/changes")
-    changes = spark.read.schema(changes.schema).parquet(f"{root}/changes")
-    copy.write_batch(changes.withColumns({"msg_offset": F.lit(0), "topic_partition": F.lit(0)}), 0)
-    return changes
+    arrival = {"msg_offset": F.lit(0).cast("long"), "topic_partition": F.lit(0)}
+    written = copy.write_batch(changes.withColumns(arrival), 0, keep=("change",))
+    return spark.read.schema(changes.schema).parquet(written)
 
 
 RUNNING_COLUMNS = [

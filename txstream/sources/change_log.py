@@ -45,9 +45,12 @@ class ChangeLogTable:
     def key(self) -> list[str]:
         return self.base.key
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Record one batch's rows; they must carry ``msg_offset`` and ``topic_partition``."""
-        write_batch_attempt(rows.select(*self.base.schema.names), f"{self.root}/changes", batch_id)
+    def write_batch(self, rows: DataFrame, batch_id: int, keep: tuple[str, ...] = ()) -> str:
+        """Record one batch's rows, which must carry ``msg_offset`` and ``topic_partition``; returns its folder.
+
+        Columns named in ``keep`` are written too, for those who read the folder; the table leaves them out.
+        """
+        return write_batch_attempt(rows.select(*self.base.schema.names, *keep), f"{self.root}/changes", batch_id)
 
     def _pending(self) -> dict[int, str]:
         """The folders of the recorded batches that are not folded into the base yet, by batch id."""
