@@ -6,9 +6,13 @@ import pytest
 
 from tests.compare import assert_same_rows, duckdb_frame
 from tests.messages import body, message_frame
+from txstream.operators import latest
+from txstream.operators.decode import decode_rejects
 from txstream.plans import streams
 from txstream.plans.reference_sql import reference_sql
 from txstream.session import new_run_dir
+from txstream.sources.batches import read_batches
+from txstream.sources.tables import read_messages
 from txstream.sources.topic import append_log
 from txstream.streaming import jobs
 
@@ -74,6 +78,24 @@ def test_fanout_job_reports_every_target(spark, data_root):
     assert got["transactions"]["rows"] == len(expected)
 
 
+def test_fanout_finds_the_latest_versions_once(spark, data_root, monkeypatch):
+    found, latest_by_key, tables_dir = [], latest.latest_by_key, f"{data_root}/odd"
+    monkeypatch.setattr(latest, "latest_by_key", lambda *args: found.append(args) or latest_by_key(*args))
+    kept = set(spark.sparkContext._jsc.getPersistentRDDs())
+    tables = streams._fan_out(spark, tables_dir)
+    assert len(found) == 1
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
+    monkeypatch.undo()
+    expected = duckdb_frame(tables_dir, reference_sql("stream_transactions_upsert"))
+    assert_same_rows(tables["transactions"].read(), expected, ["transaction_id"])
+    expected = duckdb_frame(tables_dir, reference_sql("stream_document_index"))
+    assert_same_rows(tables["transactions_index"].read(), expected, ["doc_id"], ("source_json",))
+    # Rejected messages keep their bodies.
+    rejects = decode_rejects(read_messages(spark, tables_dir))
+    quarantine = read_batches(spark, tables["transactions"].root.replace("/transactions", "/quarantine"), rejects.columns, rejects.schema)
+    assert quarantine.count() == rejects.count() > 0 and quarantine.exceptAll(rejects).isEmpty()
+
+
 @pytest.mark.parametrize(
     "name",
     ["stream_transactions_upsert", "stream_document_index", "stream_dedup_deliveries", "stream_running_totals", "stream_late_records"],

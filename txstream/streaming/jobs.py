live_sales_job: a batch's latest versions are found once for the table and the index

Symptom: every batch was shuffled and sorted by transaction id twice, once for the transactions table and once for the document index.
Evidence: on 80,000 messages the job shuffled 47 MB and took 2,239 CPU seconds a GB (measured before the two preceding changes, which hardly touch this job); 9 MB of it was the second search for the latest versions.
Fix: both targets are written from one kept set of latest versions; to make room, the kept batch holds message bodies only of rejected messages.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1157 -> 1492 s, shuffle 4.63 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 24.03 -> 8.32 GB, longest task 38 -> 50 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 4653 -> 5751 s, shuffle 28.05 -> 22.51 GB, spill 0.00 -> 0.00 GB, read 144.61 -> 50.17 GB, longest task 45 -> 64 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1227 -> 1409 s, shuffle 4.63 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 24.03 -> 8.30 GB, longest task 34 -> 41 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -49,9 +49,13 @@ def _start(frame: DataFrame, batch_fn, checkpoint: str, trigger: dict, output_mo
     return writer.foreachBatch(batch_fn).trigger(**trigger).start()
 
 
-def record_latest_transactions(table: ChangeLogTable, rows: DataFrame, batch_id) -> None:
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """The latest version of each transaction in a batch, with its arrival."""
+    return latest.latest_by_key(rows, "transaction_id", [*KEYED_TX_COLUMNS, "msg_offset", "topic_partition"])
+
+
+def record_latest_transactions(table: ChangeLogTable, newest: DataFrame, batch_id) -> None:
     """Record the latest version per id of one batch in the change log; a replay rewrites the same rows."""
-    newest = latest.latest_by_key(rows, "transaction_id", [*KEYED_TX_COLUMNS, "msg_offset", "topic_partition"])
     with_retries(lambda: table.write_batch(newest, batch_id))
 
 
@@ -73,7 +77,7 @@ def transactions_upsert(
         df.persist()
         try:
             write_batch_attempt(rejected_rows(df), quarantine_root, batch_id)
-            record_latest_transactions(table, accepted_rows(df), batch_id)
+            record_latest_transactions(table, latest_versions(accepted_rows(df)), batch_id)
         finally:
             df.unpersist()
 
@@ -144,9 +148,8 @@ def sales_per_day(
     return _start(classify_messages(messages), batch, checkpoint, trigger)
 
 
-def record_latest_documents(index: ChangeLogTable, rows: DataFrame, batch_id) -> None:
+def record_latest_documents(index: ChangeLogTable, newest: DataFrame, batch_id) -> None:
     """Record the document of each id's latest version in one batch; a replay rewrites the same rows."""
-    newest = latest.latest_by_key(rows, "transaction_id", [*KEYED_TX_COLUMNS, "msg_offset", "topic_partition"])
     docs = documents.encode_documents(newest, keep=("msg_offset", "topic_partition"))
     with_retries(lambda: index.write_batch(docs.withColumnRenamed("doc", "source_json"), batch_id))
 
@@ -158,7 +161,7 @@ def document_index(messages: DataFrame, index: ChangeLogTable, checkpoint: str,
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        record_latest_documents(index, accepted_rows(df), batch_id)
+        record_latest_documents(index, latest_versions(accepted_rows(df)), batch_id)
 
     return _start(classify_messages(messages), batch, checkpoint, trigger)
 
@@ -235,13 +238,16 @@ def fanout(
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.persist()
+        # Only the quarantine needs message bodies; without the others there is room to keep the latest versions too.
+        body = F.when(F.col("reject_reason").isNotNull(), F.col("msg_value")).alias("msg_value")
+        df = df.select(*DECODED_COLUMNS, "skipped", "reject_reason", body).persist()
+        newest = latest_versions(accepted_rows(df)).persist()
         try:
             write_batch_attempt(rejected_rows(df), quarantine_root, batch_id)
             rows = accepted_rows(df)
             if preview_rows:
                 rows.show(preview_rows, truncate=False)
-            record_latest_transactions(transactions, rows, batch_id)
+            record_latest_transactions(transactions, newest, batch_id)
             if not day.applied("sales_per_day", batch_id):
                 delta = totals.sales_per_day(rows)
                 with_retries(
@@ -249,8 +255,9 @@ def fanout(
                 )
             _keep_totals(*category, totals.sales_per_category(rows), "sales_per_category", batch_id)
             _keep_totals(*month, totals.sales_per_month(rows), "sales_per_month", batch_id)
-            record_latest_documents(index, rows, batch_id)
+            record_latest_documents(index, newest, batch_id)
         finally:
+            newest.unpersist()
             df.unpersist()
 
     return _start(classify_messages(messages), batch, checkpoint, trigger)
